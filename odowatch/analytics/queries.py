@@ -16,7 +16,7 @@ from odowatch.analytics import (
 )
 from odowatch.defaults import RUN_DATE
 from odowatch.functions.periods import Period
-from odowatch.plans.queries import read_logs
+from odowatch.plans.logs import read_logs
 from odowatch.sources.schemas import REPORT_RUNS, USER_EXTRACTS
 from odowatch.sources.tables import ParquetSource
 from odowatch.workspace import new_folder

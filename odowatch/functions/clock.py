@@ -4,7 +4,7 @@ Logs carry no time zone. Spark's ``date_trunc`` and ``unix_micros`` would read t
 session's zone and move those that fall into a daylight-saving gap; these expressions do not.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def instant(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def duration(length: timedelta) -> Column:
+    """An interval literal."""
+    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+
+
 def micros_between(earlier: Column, later: Column) -> Column:
     """Whole microseconds from ``earlier`` to ``later``."""
     return F.call_function("div", later - earlier, F.expr("INTERVAL '0.000001' SECOND"))
@@ -41,9 +46,9 @@ def time_slice(moment: Column, seconds: int) -> Column:
     return F.call_function("div", micros, F.lit(seconds * MICROS_PER_SECOND))
 
 
-def hour_start(day: Column, hour: Column) -> Column:
-    """First instant of an hour of a day."""
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour)
+def hour_start(moment: Column) -> Column:
+    """``moment`` cut down to the hour."""
+    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
 def week_start(day: Column) -> Column:

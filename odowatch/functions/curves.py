@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # An odometer can gain this much between two logs at one instant, and this much more per hour.
 SLACK_KM = 10
 TOP_SPEED_KMH = 200
+# The app's odometer gains or loses at most this share of the distance driven.
+MAX_DRIFT = 0.05
 
 
 def reachable_km(hours: Column) -> Column:

@@ -85,7 +85,7 @@ class DailyCounts:
         batch = F.lit(batch_no).cast("bigint")
         counts = dated(logs).groupBy(*self.KEYS).agg(*log_counts())
         changes = counts.withColumns({"first_batch": batch, "last_batch": batch})
-        self.table.upsert_days(batch_no, changes, self._add_up)
+        self.table.upsert(batch_no, changes, self._add_up)
 
     def read(self) -> DataFrame:
         """The counts, and whether the latest batch inserted, updated or kept each row."""

@@ -95,4 +95,5 @@ def read_published(
     for report in reports:
         written = read_csv(spark, report.path, schema, display.LABELS)
         rows = rows.unionByName(written.withColumn("report", F.lit(report.kind.name)))
-    return rows
+    # A published type is never null, so an empty field there is the empty type.
+    return rows.fillna("", "event_type")

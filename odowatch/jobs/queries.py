@@ -26,7 +26,8 @@ from odowatch.jobs.publishing import (
 )
 from odowatch.jobs.validation import check_sources
 from odowatch.plans import display
-from odowatch.plans.queries import read_logs, user_profiles
+from odowatch.plans.logs import read_logs
+from odowatch.plans.queries import user_profiles
 from odowatch.session import run_together
 from odowatch.sources import schemas
 from odowatch.sources.csv_files import read_records

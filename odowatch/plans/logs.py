@@ -1,10 +1,12 @@
 """Flagged logs: the input of every report and analysis."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odowatch.functions.counts import log_counts
 from odowatch.functions.flags import STANDARD_RULE, ExceptionRule, filled_event_type
+from odowatch.functions.periods import Period
+from odowatch.sources.tables import ParquetSource
 
 
 def flag_logs(history: DataFrame, rule: ExceptionRule = STANDARD_RULE) -> DataFrame:
@@ -20,6 +22,11 @@ def flag_logs(history: DataFrame, rule: ExceptionRule = STANDARD_RULE) -> DataFr
     )
 
 
+def read_logs(spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
+    """The logs of ``periods``, or all logs, from a Parquet folder, flagged by the standard rule."""
+    return flag_logs(ParquetSource(spark, data_dir).history(*periods))
+
+
 def identified(logs: DataFrame) -> DataFrame:
     """The logs that name a user."""
     return logs.where(F.isnotnull("user_id"))

@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odowatch.defaults import RUN_DATE
 from odowatch.functions.periods import Period
-from odowatch.plans.logs import flag_logs
+from odowatch.plans.logs import read_logs
 from odowatch.plans.profiles import build_profiles
 from odowatch.plans.report import exception_details, exception_report
 from odowatch.sources.tables import ParquetSource
 
 
-def read_logs(spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
-    """The logs of ``periods``, or all logs, flagged by the standard rule."""
-    return flag_logs(ParquetSource(spark, data_dir).history(*periods))
-
-
 def trailing_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each active user's exceptions on the run date and the eight days before, by event type."""
     logs = read_logs(spark, data_dir, Period.trailing(run_date))

@@ -12,9 +12,9 @@ from odowatch.defaults import RUN_DATE
 from odowatch.functions.formats import percent
 from odowatch.functions.periods import LOOKBACK_DAYS, Period
 from odowatch.plans import display
-from odowatch.plans.logs import count_per_user, identified
+from odowatch.plans.logs import count_per_user, identified, read_logs
 from odowatch.plans.profiles import with_contacts
-from odowatch.plans.queries import read_logs, trailing_report, user_profiles
+from odowatch.plans.queries import trailing_report, user_profiles
 from odowatch.plans.report import figures, tally
 from odowatch.sources.schemas import LOG_COLUMNS
 from odowatch.sources.tables import ParquetSource

@@ -74,6 +74,18 @@ class _BatchTable:
         self.finished = Ledger(spark, f"{path}/batches")
         self._data = f"{path}/data"
 
+    def is_new(self) -> bool:
+        """Whether no batch is finished yet."""
+        return not self.finished.entries()
+
+    def same_days(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``batch`` has; all rows if they are not kept by day."""
+        if not self.partitions or self.is_new():
+            return stored
+        day = F.col(*self.partitions)
+        days = {row[0] for row in batch.select(day).distinct().collect()}
+        return stored.where(day.isin(days - {None}) | (day.isNull() & (None in days)))
+
 
 class AppendTable(_BatchTable):
     """A table to which numbered batches are added, each in partitions of its own."""
@@ -102,7 +114,7 @@ class MergeTable(_BatchTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self.finished.entries():
+        if self.is_new():
             return no_rows(self.spark, self.schema)
         return read_stored(self.spark, self._data, self.schema)
 
@@ -115,26 +127,23 @@ class MergeTable(_BatchTable):
         if batch_id in self.finished:
             return
         changed = update(self.read()).select(*self.schema.names)
-        if self.finished.entries():
+        if self.is_new():
+            self._publish(batch_id, changed)
+        else:
             changed.write.parquet(self._staged.folder, mode="overwrite")
             self._staged.record(batch_id)
             self._publish_staged()
-        else:
-            self._publish(batch_id, changed)
 
-    def upsert_days(
+    def upsert(
         self, batch_id: object, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Merge a batch into a table kept by ``log_date``; other days are not read or written.
+        """Merge ``changes``, which have the table's columns. Other days are not read or written.
 
         ``combine`` reduces the changes and the stored rows of their days to one row per key.
         """
-
-        def update(stored: DataFrame) -> DataFrame:
-            touched = days_in(changes) if self.finished.entries() else []
-            return combine(changes.unionByName(stored.where(F.col("log_date").isin(touched))))
-
-        self.merge(batch_id, update)
+        self.merge(
+            batch_id, lambda stored: combine(changes.unionByName(self.same_days(stored, changes)))
+        )
 
     @property
     def _staged(self) -> Ledger:

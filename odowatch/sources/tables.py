@@ -62,7 +62,7 @@ class ParquetSource:
             logs = logs.where(reduce(or_, (period.covers_day(DAY_PARTITION) for period in periods)))
         return logs.select(*schemas.HISTORY.schema.names)
 
-    def history_stream(self, files_per_batch: int = 10_000) -> DataFrame:
+    def history_stream(self, files_per_batch: int) -> DataFrame:
         """The log table as a stream of its present files and those added later."""
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{self.folder}/{{{schemas.HISTORY.name}.parquet}}"
