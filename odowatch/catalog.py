@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +36,9 @@ QUERIES = _defined_in(
     odowatch.models.queries,
     odowatch.plans.steps,
 )
+
+
+def date_parameters(name: str) -> list[str]:
+    """The names of the dates that a query takes, in order."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.annotation is date]
