@@ -15,6 +15,8 @@ from odowatch.sources.schemas import EXTRACT_LINES, LOG_COLUMNS, LOG_SCHEMA
 from odowatch.sources.stored import days_in, read_stored, replace_partitions
 from odowatch.workspace import materialize
 
+VALID, QUARANTINED = "valid", "quarantined"
+
 _INGESTED_SCHEMA = StructType([*EXTRACT_LINES.schema, *LOG_SCHEMA]).add("reject_reason", "string")
 _ARCHIVE_SCHEMA = StructType([*LOG_SCHEMA]).add("extract_date", "date").add("log_date", "date")
 
@@ -28,11 +30,16 @@ def ingest(lines: DataFrame, path: str) -> None:
     is_valid = F.isnull("reject_reason")
     rows = parse_lines(lines).withColumns(
         {
-            "status": F.when(is_valid, "valid").otherwise("quarantined"),
+            "status": F.when(is_valid, VALID).otherwise(QUARANTINED),
             "line_text": F.when(~is_valid, F.col("line_text")),
         }
     )
-    replace_partitions(rows, path, ["status", "extract_date"])
+    covered = [
+        f"status={status}/extract_date={day}"
+        for day in days_in(lines, "extract_date")
+        for status in (VALID, QUARANTINED)
+    ]
+    replace_partitions(rows, path, ["status", "extract_date"], covered)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:

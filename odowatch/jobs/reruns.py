@@ -5,7 +5,6 @@ Both write typed reports to a Parquet table partitioned by ``run_date``.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from odowatch.jobs.publishing import DAILY, publish_report
 from odowatch.plans.logs import flag_logs
 from odowatch.plans.profiles import build_profiles
 from odowatch.plans.report import daily_reports, trailing_reports
-from odowatch.sources import files
 from odowatch.sources.schemas import SUCCESSFUL_OUTCOME
 from odowatch.sources.stored import Ledger, read_stored, replace_partitions
 from odowatch.sources.tables import Source
@@ -85,9 +83,4 @@ def catch_up(
 
 def _replace_run_dates(reports: DataFrame, run_dates: Sequence[date], path: str) -> None:
     """Make ``reports`` the table's only rows for ``run_dates``, also for dates that have none."""
-    parts = partial(files.names_after, reports.sparkSession, stem="part-")
-    before = {folder: parts(folder) for folder in (f"{path}/run_date={day}" for day in run_dates)}
-    replace_partitions(reports, path, ["run_date"])
-    for folder, earlier_parts in before.items():
-        if earlier_parts and parts(folder) == earlier_parts:
-            reports.where(F.lit(False)).drop("run_date").write.parquet(folder, mode="overwrite")
+    replace_partitions(reports, path, ["run_date"], (f"run_date={day}" for day in run_dates))

@@ -1,8 +1,9 @@
 """Unusual user days, which point to device defects that no rule describes yet.
 
 A day is measured by signals that grow as it gets stranger. Each is scored by how few of all days
-reach its value, and the scores add up (empirical tail probabilities; Li et al., TKDE 2022).
-Exceptions are no signal, because the report already shows them.
+reach its value (empirical tail probabilities; Li et al., TKDE 2022). The day's score is the root of
+the summed squares, so that one extreme signal outweighs several mild ones. Exceptions are no
+signal, because the report already shows them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,12 +30,12 @@ def measure_days(logs: DataFrame) -> DataFrame:
     - ``rare_types``: the mean surprise, in nats, of the logs' types within the whole fleet.
     - ``repetition``: the chance that two of the logs have the same type.
     - ``span_hours``: the time from the first log to the last.
-    - ``clock_ahead``: the share of logs dated after their arrival.
+    - ``clock_ahead``: the most hours by which a log is dated after its arrival.
     - ``missing_readings``: the share of logs without a physical reading.
     - ``excess_distance``: the spread of the physical readings over what a truck could drive.
     - ``odometer_gap_km``: how much the difference between the two odometers varies.
     """
-    created = F.col("create_date")
+    created, received = F.col("create_date"), F.col("received_at")
     km = F.when(is_good(), F.col("physical_odometer_km"))
     ranges = {"at": created, "km": km, "gap": km - F.when(is_good("odometer_km"), F.col("odometer_km"))}
     per_type = (
@@ -42,7 +43,7 @@ def measure_days(logs: DataFrame) -> DataFrame:
         .groupBy(*_DAY, "event_type")
         .agg(
             F.count("*").alias("logs"),
-            F.count_if(created > F.col("received_at")).alias("ahead"),
+            F.max(F.when(created > received, hours_between(received, created))).alias("ahead"),
             F.count_if(is_missing()).alias("missing"),
             *(F.min(value).alias(f"least_{name}") for name, value in ranges.items()),
             *(F.max(value).alias(f"most_{name}") for name, value in ranges.items()),
@@ -65,7 +66,7 @@ def measure_days(logs: DataFrame) -> DataFrame:
             (F.sum(of_type * F.col("surprise")) / of_day).alias("rare_types"),
             (F.sum(of_type * (of_type - 1)) / (of_day * of_day)).alias("repetition"),
             span_hours.alias("span_hours"),
-            (F.sum("ahead") / of_day).alias("clock_ahead"),
+            F.coalesce(F.max("ahead"), F.lit(0.0)).alias("clock_ahead"),
             (F.sum("missing") / of_day).alias("missing_readings"),
             (spread("km") / reachable_km(span_hours)).alias("excess_distance"),
             spread("gap").alias("odometer_gap_km"),
@@ -76,7 +77,7 @@ def measure_days(logs: DataFrame) -> DataFrame:
 def score_days(logs: DataFrame) -> DataFrame:
     """Every user's day with its ``score``, the ``main_signal`` behind it, and all signals.
 
-    A signal that only one day in 1,000 reaches adds 3 to the score.
+    A signal that only one day in 1,000 reaches gives a score of 3 by itself.
     """
     days = checkpoint(measure_days(logs))
     signals = [name for name in days.columns if name not in _DAY]
@@ -93,7 +94,7 @@ def score_days(logs: DataFrame) -> DataFrame:
     strongest = F.array_position("scores", F.array_max("scores")).cast("int")
     return days.withColumn("scores", scores).select(
         *_DAY,
-        sum(F.col("scores")[at] for at in range(len(signals))).alias("score"),
+        F.aggregate("scores", F.lit(0.0), lambda score, part: F.hypot(score, part)).alias("score"),
         F.element_at(F.lit(signals), strongest).alias("main_signal"),
         *signals,
     )

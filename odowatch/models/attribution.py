@@ -72,7 +72,8 @@ def _witnesses(readings: DataFrame) -> DataFrame:
     gap = km - F.col("odometer_km")
 
     def cell(km_shift: float, gap_shift: float) -> Column:
-        return F.xxhash64(F.rint(km / CELL_KM + km_shift) + 0.0, F.rint(gap / CELL_GAP_KM + gap_shift) + 0.0)
+        column, row = F.floor(km / CELL_KM + km_shift), F.floor(gap / CELL_GAP_KM + gap_shift)
+        return F.xxhash64(column, row)
 
     around = F.array(*(cell(x, y) for x in (-0.5, 0.5) for y in (-0.5, 0.5)))
     is_owned = F.isnotnull("owner")

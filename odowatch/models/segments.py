@@ -1,37 +1,83 @@
-"""Segments of users whose odometers fail in the same way."""
+"""Segments of users whose odometers fail in the same way.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+Most users are healthy and a few are extreme, so k-means often settles badly from a single start,
+and MLlib's takes no starting centres. Many starts are tried on a coarse grid of the users, and the
+best one is then iterated over all users on the cluster.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odowatch.functions.flags import is_missing
 from odowatch.plans.logs import identified
 from odowatch.workspace import checkpoint
 
+SHARES = ("zero_share", "negative_share", "missing_share")
+# The shares add up to at most 1, so the grid has under 24,000 cells for any number of users.
+GRID_STEPS = 50
+STARTS = 20
+MAX_ITERATIONS = 100
+SETTLED_SHIFT = 1e-3
+
 
 def fault_segments(logs: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each user's shares of zero, negative and missing readings, and their k-means segment.
 
-    Users with equal shares are one weighted point. Segments are numbered from the healthiest.
+    Segments are numbered from the healthiest. There are fewer if users hardly differ.
     """
-    conditions = {
-        "zero_share": F.col("is_exception") & ~F.col("is_under_zero"),
-        "negative_share": F.col("is_under_zero"),
-        "missing_share": is_missing(),
-    }
-    names = list(conditions)
-    shares = ((F.count_if(holds) / F.count("*")).alias(name) for name, holds in conditions.items())
+    is_negative = F.col("is_under_zero")
+    failures = (F.col("is_exception") & ~is_negative, is_negative, is_missing())
+    shares = ((F.count_if(fails) / F.count("*")).alias(n) for n, fails in zip(SHARES, failures))
     users = checkpoint(identified(logs).groupBy("user_id").agg(*shares))
-    if users.isEmpty():
+
+    largest = users.agg(F.max(F.expr(" + ".join(SHARES)))).scalar()
+    cell = F.array(*(F.floor(GRID_STEPS * F.try_divide(name, largest)) for name in SHARES))
+    points, weights = _group_means(users, cell)
+    if not len(points):
         return users.withColumn("segment", F.lit(0).cast("bigint"))
 
-    points = VectorAssembler(inputCols=names, outputCol="features").transform(
-        users.groupBy(*names).count().sortWithinPartitions(*names)
-    )
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    distances = F.array(
-        *(sum((F.col(name) - at) ** 2 for name, at in zip(names, centre)) for centre in centres)
+    random = np.random.default_rng(seed)
+    starts = (_fit_grid(points, weights, segments, random) for _ in range(STARTS))
+    centres = min(starts, key=lambda start: weights @ _distances(points, start).min(axis=1))
+    for _ in range(MAX_ITERATIONS):
+        earlier, (centres, _) = centres, _group_means(users, _nearest(centres))
+        if np.sqrt(_distances(centres, earlier).min(axis=1).max()) <= SETTLED_SHIFT * points.max():
+            break
+    return users.withColumn("segment", _nearest(centres))
+
+
+def _group_means(users: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The mean shares and the size of each group of users, healthiest first."""
+    groups = users.groupBy(group).agg(F.array(*map(F.mean, SHARES)), F.count("*")).collect()
+    groups.sort(key=lambda row: (round(sum(row[1]), 12), row[0]))
+    return np.array([row[1] for row in groups]), np.array([row[2] for row in groups])
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The position of the centre that is nearest to a user."""
+    squares = (
+        " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(SHARES, centre))
+        for centre in centres.tolist()
     )
-    return users.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
+    distances = F.expr(f"array({', '.join(squares)})")
+    return F.array_position(distances, F.array_min(distances)) - 1
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+
+def _fit_grid(
+    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
+) -> np.ndarray:
+    """Weighted k-means over the grid cells, from one random start."""
+    centres = random.permutation(points)[:segments]
+    for _ in range(MAX_ITERATIONS):
+        nearest = _distances(points, centres).argmin(axis=1)
+        members = (nearest == segment for segment in np.unique(nearest))
+        means = np.array([np.average(points[mine], 0, weights[mine]) for mine in members])
+        if np.array_equal(means, centres):
+            break
+        centres = means
+    return centres

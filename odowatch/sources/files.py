@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, location = _locate(spark, path)

@@ -5,9 +5,10 @@ only after its write. A table has one writer at a time. Its rows lie in ``<path>
 Parquet reader can use them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,26 @@ from pyspark.sql.types import LongType, StructField, StructType
 from odowatch.sources import files
 
 
-def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partitions: Sequence[str], covered: Iterable[str] = ()
+) -> None:
     """Replace the partitions that ``rows`` has, or the whole table if it is not partitioned.
 
+    The ``covered`` partitions, such as ``run_date=2024-01-20``, are emptied if they get no rows.
     Rebalancing spreads a large partition over many tasks and keeps a small one in one file.
     """
+    spark = rows.sparkSession
+    parts = partial(files.names_after, spark, stem="part-")
+    before = {folder: parts(folder) for folder in (f"{path}/{name}" for name in covered)}
+
     writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
     mode = "dynamic" if partitions else "static"
     writer.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite")
 
+    for folder, earlier_parts in before.items():
+        if earlier_parts and parts(folder) == earlier_parts:
+            no_rows(spark, rows.drop(*partitions).schema).write.parquet(folder, mode="overwrite")
+
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``; empty if nothing was written yet."""

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from odowatch.functions.periods import Period
-from odowatch.sources import schemas
+from odowatch.sources import files, schemas
 from odowatch.sources.schemas import Table
 
 # A log table may be partitioned by the day of create_date under this name.
@@ -64,11 +64,14 @@ class ParquetSource:
 
     def history_stream(self, files_per_batch: int) -> DataFrame:
         """The log table as a stream of its present files and those added later."""
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = f"{self.folder}/{{{schemas.HISTORY.name}.parquet}}"
+        path = self._path(schemas.HISTORY)
+        if files.is_file(self.spark, path):
+            # A file stream refuses the path of a single file, but takes a pattern that matches one.
+            path = f"{self.folder}/{{{schemas.HISTORY.name}.parquet}}"
         reader = self.spark.readStream.schema(schemas.HISTORY.schema)
-        logs = reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-        return logs.select(*schemas.HISTORY.schema.names)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
+            path, recursiveFileLookup=True
+        )
 
     def require_schema(self, table: Table) -> None:
         """Refuse a table whose files hold other columns or types than the declared ones."""

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from odowatch.operators.skew import HOT_KEY_ROWS_SETTING
 from odowatch.session import build_session
-from tests import awkward
+from tests import awkward, fleet
 from tests.support import session_settings, write_tables
 
 
@@ -45,6 +45,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def fleet_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("fleet"), **fleet.TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,14 +1,18 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +24,7 @@ from odowatch.catalog import QUERIES
 from odowatch.plans.logs import flag_logs
 from odowatch.sources import schemas
 from odowatch.sources.schemas import Table
+from odowatch.sources.stored import Ledger
 
 TABLES = {
     "history": schemas.HISTORY,
@@ -101,6 +106,36 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_same_value, found_row, wanted_row)), f"{found_row} != {wanted_row}"
 
 
+def csv_text(folder: Path | str) -> str:
+    """The parts of a CSV joined into one text with a single header."""
+    parts = [part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*"))]
+    return parts[0] + "".join(part.partition("\n")[2] for part in parts[1:])
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files below ``folder``. A rewritten file never keeps its name."""
+    return set(Path(folder).rglob("part-*"))
+
+
+class Stop(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stop_before_record(skip: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to die just as it is about to record work, after ``skip`` records."""
+    record, calls = Ledger.record, itertools.count()
+
+    def record_or_stop(ledger: Ledger, unit: object) -> None:
+        if next(calls) >= skip:
+            raise Stop("stopped by the test")
+        record(ledger, unit)
+
+    with patch.object(Ledger, "record", record_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in settings}
