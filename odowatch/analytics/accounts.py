@@ -36,23 +36,20 @@ def cube(logs: DataFrame, users: DataFrame) -> DataFrame:
     ``total_level`` adds 4, 2 and 1 for each of the three that is summed over. A user has a single
     account, so once each user has one row per subtotal, distinct users are a plain count.
     """
-    kind, week = "event_type", "week_start"
+    user, kind, week = "user_id", "event_type", "week_start"
     per_user = (
         dated(logs)
-        .groupBy("user_id", kind, week_start(F.col("log_date")).alias(week))
+        .groupBy(user, kind, week_start(F.col("log_date")).alias(week))
         .agg(*log_counts())
-        .groupingSets(
-            [["user_id", kind, week], ["user_id", kind], ["user_id", week], ["user_id"]],
-            *("user_id", kind, week),
-        )
+        .groupingSets([[user, kind, week], [user, kind], [user, week], [user]], user, kind, week)
         .agg(F.grouping_id().alias("level"), *sums(*COUNT_COLUMNS))
     )
     subtotal = ["level", kind, week]
+    total_level = (F.col("level") + 4 * F.grouping("account_id")).alias("total_level")
     return (
-        per_user.join(memberships(users), "user_id", "left")
+        per_user.join(memberships(users), user, "left")
         .groupingSets([["account_id", *subtotal], subtotal], "account_id", *subtotal)
-        .agg(F.grouping("account_id").alias("all_accounts"), *sums(*COUNT_COLUMNS), _affected_users())
-        .withColumn("total_level", F.col("level") + 4 * F.col("all_accounts"))
+        .agg(total_level, *sums(*COUNT_COLUMNS), _affected_users())
         .select("total_level", "account_id", kind, week, *COUNT_COLUMNS, "affected_users")
     )
 
@@ -60,8 +57,8 @@ def cube(logs: DataFrame, users: DataFrame) -> DataFrame:
 def top_users(logs: DataFrame, users: DataFrame, places: int = 5) -> DataFrame:
     """Each account's users with the most exceptions, and each one's most frequent exception type.
 
-    Ties go to the smaller user id and the earlier type. Spark keeps only ``places`` rows per account
-    in every task before it shuffles, so a large account is never sorted whole.
+    Ties go to the smaller user id and the earlier type. Spark keeps only ``places`` rows per
+    account in every task before it shuffles, so a large account is never sorted whole.
     """
     exception_type = F.when(F.col("is_exception"), F.col("event_type")).alias("event_type")
     most_frequent = F.min(F.struct(-F.col("exceptions"), "event_type"))["event_type"]
@@ -108,8 +105,10 @@ def credit_at_log_time(logs: DataFrame, users: DataFrame, user_extracts: DataFra
     )
 
 
-def spikes(logs: DataFrame, users: DataFrame, factor: int = 3, min_exceptions: int = 5) -> DataFrame:
-    """The days on which an account's exception rate tops ``factor`` times that of the eight before."""
+def spikes(
+    logs: DataFrame, users: DataFrame, factor: int = 3, min_exceptions: int = 5
+) -> DataFrame:
+    """The account days whose exception rate tops ``factor`` times that of the eight before."""
     prior_days = (
         Window.partitionBy("account_id")
         .orderBy(F.unix_date("log_date"))
@@ -129,7 +128,7 @@ def spikes(logs: DataFrame, users: DataFrame, factor: int = 3, min_exceptions: i
 
 
 def rank_among_peers(logs: DataFrame, users: DataFrame) -> DataFrame:
-    """Each user's exception rate, its rank within the account, and the account's exact quantiles."""
+    """Each user's exception rate, its rank in the account, and the account's exact quantiles."""
     rate = "exception_rate"
     rates = checkpoint(
         count_per_user(logs)

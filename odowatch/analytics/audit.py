@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odowatch.functions.counts import log_counts, sum_if
+from odowatch.functions.counts import log_counts, sum_if, sums
 from odowatch.functions.flags import STANDARD_RULE, ExceptionRule, is_missing
-from odowatch.operators.skew import join_lookup
 from odowatch.plans.logs import dated, identified
 from odowatch.plans.profiles import memberships
 from odowatch.sources.schemas import LOG_COLUMNS, SUCCESSFUL_OUTCOME
@@ -73,30 +72,33 @@ def restatements(logs: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def sample_exceptions(logs: DataFrame, users: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+def sample_exceptions(
+    logs: DataFrame, users: DataFrame, size: int = 20, seed: int = 0
+) -> DataFrame:
     """A uniform sample of up to ``size`` exceptions per account, weighted up to all of them.
 
     Every row draws a waiting time from a hash of its values, and the shortest win. The same seed
     therefore gives the same sample however the input is partitioned or tasks are retried.
     """
     fields = ("user_id", "event_type", "create_date", "physical_odometer_km")
-    exceptions = (
-        identified(logs)
-        .where("is_exception")
-        .join(memberships(users), "user_id")
-        .groupBy("account_id", *fields)
-        .agg(F.count("*").alias("copies"))
-    )
+    members = memberships(users)
+    per_log = identified(logs).where("is_exception").groupBy(*fields)
+    exceptions = per_log.agg(F.count("*").alias("copies"))
     waits = _shortest_waits(F.xxhash64(F.lit(seed), *fields), F.col("copies"), size)
     shortest_first = Window.partitionBy("account_id").orderBy("wait", *fields)
     drawn = (
-        exceptions.withColumn("wait", F.explode(waits))
+        exceptions.join(members, "user_id")
+        .withColumn("wait", F.explode_outer(waits))
         .withColumn("sample_no", F.row_number().over(shortest_first))
         .where(F.col("sample_no") <= size)
     )
     population = F.sum("copies")
-    weights = exceptions.groupBy("account_id").agg(
-        (population / F.least(population, F.lit(size))).alias("weight")
+    weights = (
+        exceptions.groupBy("user_id")
+        .agg(*sums("copies"))
+        .join(members, "user_id")
+        .groupBy("account_id")
+        .agg((population / F.least(population, F.lit(size))).alias("weight"))
     )
     return drawn.join(weights, "account_id").select(
         "account_id", F.col("sample_no").cast("bigint"), *fields, "weight"

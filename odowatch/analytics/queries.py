@@ -8,6 +8,7 @@ from odowatch.analytics import (
     accounts,
     activity,
     audit,
+    effects,
     event_types,
     faults,
     identity,
@@ -126,7 +127,7 @@ def exception_onset_transitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_type_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's and the event type's separate shares in exceptions."""
-    return event_types.fit_effects(read_logs(spark, data_dir))
+    return effects.fit_effects(read_logs(spark, data_dir))
 
 
 def exception_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def store_user_sketches(logs: DataFrame, users: DataFrame, path: str) -> None:
 
 
 def estimate_active_users(spark: SparkSession, path: str) -> DataFrame:
-    """Each account's users on its days with logs and in their trailing periods, from the sketches."""
+    """Each account's daily and trailing users on its days with logs, from the sketches alone."""
     sketches = read_stored(spark, path, StructType.fromDDL(_USER_SKETCH_SCHEMA))
     covered = sketches.select(
         "account_id",

@@ -244,7 +244,7 @@ _FITTING_STEPS = ", ".join(
     for step in range(1, 11)
 )
 USER_TYPE_EFFECTS = f"""
-    WITH cells AS MATERIALIZED (SELECT user_id, event_type, {COUNTS} FROM {IDENTIFIED} GROUP BY ALL),
+    WITH cells AS (SELECT user_id, event_type, {COUNTS} FROM {IDENTIFIED} GROUP BY ALL),
     types_0 AS (SELECT DISTINCT event_type, 1::DOUBLE AS factor FROM cells),
     {_FITTING_STEPS}
     SELECT 'user' AS kind, user_id, NULL::VARCHAR AS event_type, factor FROM users_10
@@ -299,7 +299,7 @@ ODOMETER_REPAIR = f"""
 DAILY_DISTANCE_COMPARISON = f"""
     WITH days AS (
         SELECT user_id, log_date, count(*) AS readings,
-               list_sort(list({{moment: create_date, km: physical_odometer_km, app: odometer_km}})) s
+               list_sort(list({{t: create_date, km: physical_odometer_km, app: odometer_km}})) s
         FROM {DATED} WHERE is_good AND isfinite(odometer_km) AND odometer_km > 0 GROUP BY ALL
     )
     SELECT user_id, log_date, readings, s[-1].km - s[1].km AS physical_km,

@@ -88,7 +88,7 @@ def _directory(spark: SparkSession, args: Namespace) -> None:
     """Merge saved user snapshots into the directory, and rebuild the users' versions."""
     user_extracts = ParquetSource(spark, args.data).read(schemas.USER_EXTRACTS)
     UserDirectory(spark, f"{args.output}/directory").merge(user_extracts)
-    store_user_versions(user_extracts, f"{args.output}/versions")
+    store_user_versions(user_extracts, args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +136,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *options: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=options, help=purpose, description=purpose)
         added.add_argument("--output", required=True, help="folder of the results")
         added.set_defaults(run=run)
         return added

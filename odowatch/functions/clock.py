@@ -17,7 +17,7 @@ EPOCH = date(1970, 1, 1)
 
 def instant(moment: date | datetime) -> Column:
     """A wall-clock literal. A date stands for its first instant."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def duration(length: timedelta) -> Column:

@@ -9,15 +9,15 @@ COUNT_COLUMNS = ("logs", "exceptions", "under_zero")
 def log_counts() -> list[Column]:
     """Aggregates over flagged logs: all of them, the exceptions, and those below zero."""
     return [
-        F.count("*").alias("logs"),
-        F.count_if("is_exception").alias("exceptions"),
-        F.count_if("is_under_zero").alias("under_zero"),
+        F.expr("count(*) AS logs"),
+        F.expr("count_if(is_exception) AS exceptions"),
+        F.expr("count_if(is_under_zero) AS under_zero"),
     ]
 
 
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up each column under its own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
 def sum_if(condition: Column, amount: Column) -> Column:

@@ -1,6 +1,5 @@
 """What makes a log an exception, and what makes a reading usable."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -20,8 +19,7 @@ def filled_event_type() -> Column:
 
 def is_good(reading: str = "physical_odometer_km") -> Column:
     """Whether a reading is finite and above zero. Spark orders NaN above infinity."""
-    km = F.col(reading)
-    return km.isNotNull() & (km > 0) & (km < math.inf)
+    return F.expr(f"{reading} IS NOT NULL AND {reading} > 0 AND {reading} < double('infinity')")
 
 
 def is_missing(reading: str = "physical_odometer_km") -> Column:
@@ -45,12 +43,16 @@ class ExceptionRule:
 
     def is_exception(self) -> Column:
         """Whether the log is an exception."""
-        km = F.col("physical_odometer_km")
-        return km.isNotNull() & (km <= self.threshold_km) & self.is_eligible()
+        return self._eligible_with(f"physical_odometer_km <= {self.threshold_km}D")
 
     def is_under_zero(self) -> Column:
         """Whether the log is an exception with a negative reading. -0.0 is zero."""
-        return self.is_exception() & (F.col("physical_odometer_km") < 0)
+        if self.threshold_km < 0:
+            return self.is_exception()
+        return self._eligible_with("physical_odometer_km < 0")
+
+    def _eligible_with(self, reading_test: str) -> Column:
+        return F.expr(f"physical_odometer_km IS NOT NULL AND {reading_test}") & self.is_eligible()
 
 
 STANDARD_RULE = ExceptionRule()

@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odowatch.functions.periods import look_up_day
-from odowatch.sources.stored import MergeTable, days_in
+from odowatch.functions.literals import look_up_day
+from odowatch.sources.stored import MergeTable, days_in, read_stored
 
 USER_DETAILS = ("first_name", "last_name", "email", "account_id")
 
@@ -21,7 +21,7 @@ class UserDirectory:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = MergeTable(spark, folder, self.SCHEMA, [])
+        self.table = MergeTable(spark, folder, self.SCHEMA)
 
     def merge(self, user_extracts: DataFrame) -> None:
         """Merge one or more full snapshots: insert new users, update known ones, mark absent ones.
@@ -35,10 +35,7 @@ class UserDirectory:
             F.col("extract_date").alias("first_seen"),
             F.col("extract_date").alias("last_seen"),
         )
-        self.table.merge(
-            uuid.uuid4().hex,
-            lambda stored: _latest_sightings(stored.drop("is_deleted").unionByName(sightings)),
-        )
+        self.table.upsert(uuid.uuid4().hex, sightings, _latest_sightings)
 
     def read(self) -> DataFrame:
         """The directory."""
@@ -84,8 +81,8 @@ def user_versions(user_extracts: DataFrame) -> DataFrame:
     )
 
 
-def store_user_versions(user_extracts: DataFrame, path: str) -> DataFrame:
-    """Replace the version table at ``path``, and return it."""
-    versions = user_versions(user_extracts)
+def store_user_versions(user_extracts: DataFrame, folder: str) -> DataFrame:
+    """Replace the table ``versions`` in ``folder``, and return it."""
+    versions, path = user_versions(user_extracts), f"{folder}/versions"
     versions.write.parquet(path, mode="overwrite")
-    return versions.sparkSession.read.schema(versions.schema).parquet(path)
+    return read_stored(versions.sparkSession, path, versions.schema)

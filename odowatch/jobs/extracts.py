@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from odowatch.functions.counts import log_counts
 from odowatch.functions.flags import STANDARD_RULE, ExceptionRule
-from odowatch.functions.periods import LOOKBACK_DAYS, look_up_day
+from odowatch.functions.literals import look_up_day
+from odowatch.functions.periods import LOOKBACK_DAYS
 from odowatch.plans.logs import flag_logs, identified
 from odowatch.sources.extract_lines import parse_lines, valid_logs
 from odowatch.sources.schemas import EXTRACT_LINES, LOG_COLUMNS, LOG_SCHEMA

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from odowatch.functions.clock import instant
 from odowatch.functions.counts import COUNT_COLUMNS, log_counts, sums
+from odowatch.functions.periods import Period
 from odowatch.plans.logs import dated
+from odowatch.plans.report import report_from_counts
 from odowatch.session import run_together
 from odowatch.sources.schemas import HISTORY
 from odowatch.sources.stored import AppendTable, MergeTable
@@ -21,10 +23,8 @@ def arrival_batches(history: DataFrame, cutoffs: Sequence[date | datetime]) -> d
 
     The numbers of earlier batches stay the same when cutoffs are added at the end.
     """
-    batches = {}
-    for batch_no, (since, until) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        batches[batch_no] = received_between(history, since, until)
-    return batches
+    spans = enumerate(pairwise([None, *cutoffs, None]), start=1)
+    return {batch_no: received_between(history, *span) for batch_no, span in spans}
 
 
 def received_between(
@@ -44,8 +44,8 @@ class LogStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType([*HISTORY.schema]).add("log_date", "date")
         with_reason = StructType([*schema]).add("reason", "string")
-        self.logs = AppendTable(spark, f"{folder}/logs", schema, ["log_date"])
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", with_reason, [])
+        self.logs = AppendTable(spark, f"{folder}/logs", schema, day="log_date")
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", with_reason)
 
     def load(self, batch_no: int, history: DataFrame) -> None:
         """Store a batch of raw logs unchanged. Parts of it that were loaded before are skipped."""
@@ -78,7 +78,7 @@ class DailyCounts:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = MergeTable(spark, folder, self.SCHEMA, ["log_date"])
+        self.table = MergeTable(spark, folder, self.SCHEMA, day="log_date")
 
     def merge(self, batch_no: int, logs: DataFrame) -> None:
         """Add a batch of flagged logs to the counts, unless it was added before."""
@@ -97,6 +97,10 @@ class DailyCounts:
         )
         return self.table.read().select(*self.KEYS, *COUNT_COLUMNS, action.alias("merge_action"))
 
+    def report(self, period: Period, profiles: DataFrame) -> DataFrame:
+        """The typed report over ``period``, without reading a log."""
+        return report_from_counts(self.table.read(period.days()), profiles)
+
     def _add_up(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self.KEYS).agg(
             *sums(*COUNT_COLUMNS),

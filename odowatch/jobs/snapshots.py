@@ -14,8 +14,13 @@ ACCOUNTS = Table("account.csv", schemas.ACCOUNTS.schema)
 
 
 def take_extract(rows: DataFrame, snapshot: Table) -> DataFrame:
-    """Read a snapshot's columns once and number the rows. Later changes at the source miss it."""
-    return with_row_index(rows.select(*snapshot.schema.names))
+    """Read a snapshot's columns once and number the rows. Later changes at the source miss it.
+
+    A period's logs fill a few input splits and are sprinkled over all others. Rebalancing gives
+    the costly CSV writing even tasks, and the snapshot even files.
+    """
+    columns = snapshot.schema.names
+    return with_row_index(rows.select(*columns).hint("rebalance", *columns))
 
 
 def save_snapshot(extract: DataFrame, snapshot: Table, folder: str) -> None:

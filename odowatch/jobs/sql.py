@@ -142,7 +142,10 @@ DAILY_COUNTS_UPSERT = f"""
     FROM {DATED} GROUP BY ALL
 """
 
+STORED_COUNTS_REPORT = report(TRAILING_LOGS)
+
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
+_TIMESTAMP = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?"
 EXTRACT_INGEST = rf"""
     WITH split AS (
         SELECT *, regexp_full_match(line_text, '{",".join([_FIELD] * 6)}') AS is_whole,
@@ -154,8 +157,8 @@ EXTRACT_INGEST = rf"""
     ), typed AS (
         SELECT *,
             try_cast(regexp_extract(f[2], '^(-?\d+)(\.0)?$', 1) AS BIGINT) AS id,
-            if(regexp_full_match(f[4], '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?')
-               AND f[4] >= '0001', try_cast(f[4] AS TIMESTAMP), NULL) AS created,
+            if(regexp_full_match(f[4], '{_TIMESTAMP}') AND f[4] >= '0001',
+               try_cast(f[4] AS TIMESTAMP), NULL) AS created,
             try_cast(regexp_extract(f[5], '^-?\d+(\.\d+)?$') AS DOUBLE) AS physical,
             try_cast(regexp_extract(f[6], '^-?\d+(\.\d+)?$') AS DOUBLE) AS app
         FROM fields

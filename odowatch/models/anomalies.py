@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from odowatch.functions.clock import hours_between
 from odowatch.functions.curves import reachable_km
 from odowatch.functions.flags import is_good, is_missing
+from odowatch.functions.literals import number_array
 from odowatch.operators.skew import join_lookup
 from odowatch.plans.logs import dated
-from odowatch.workspace import checkpoint
+from odowatch.workspace import checkpoint, materialize
 
 # Signals are compared in steps of about 5%, so a signal has under 15,000 steps whatever its values.
 STEPS_PER_E_FOLD = 20
@@ -37,7 +38,8 @@ def measure_days(logs: DataFrame) -> DataFrame:
     """
     created, received = F.col("create_date"), F.col("received_at")
     km = F.when(is_good(), F.col("physical_odometer_km"))
-    ranges = {"at": created, "km": km, "gap": km - F.when(is_good("odometer_km"), F.col("odometer_km"))}
+    app_km = F.when(is_good("odometer_km"), F.col("odometer_km"))
+    ranges = {"at": created, "km": km, "gap": km - app_km}
     per_type = (
         dated(logs)
         .groupBy(*_DAY, "event_type")
@@ -51,7 +53,7 @@ def measure_days(logs: DataFrame) -> DataFrame:
     )
     fleet = dated(logs).groupBy("event_type").count()
     surprise = -F.log(F.col("count") / fleet.agg(F.sum("count")).scalar())
-    surprises = fleet.select("event_type", surprise.alias("surprise"))
+    surprises = materialize(fleet.select("event_type", surprise.alias("surprise")))
 
     def spread(name: str) -> Column:
         return F.coalesce(F.max(f"most_{name}") - F.min(f"least_{name}"), F.lit(0.0))
@@ -84,8 +86,9 @@ def score_days(logs: DataFrame) -> DataFrame:
     steps = days.select(*(_step(name).alias(name) for name in signals))
     histograms = steps.unpivot([], signals, "signal", "step").groupBy("signal", "step").count()
     of_signal = Window.partitionBy("signal")
-    reaching = F.sum("count").over(of_signal.orderBy(F.desc("step")))
-    rarities = histograms.select("signal", "step", F.log10(F.sum("count").over(of_signal) / reaching))
+    from_the_top = of_signal.orderBy(F.desc("step"))
+    share_reaching = F.sum("count").over(from_the_top) / F.sum("count").over(of_signal)
+    rarities = histograms.select("signal", "step", F.log10(1 / share_reaching))
 
     by_step = {name: {0: 0.0} for name in signals}
     for signal, step, rarity in rarities.collect():
@@ -106,5 +109,4 @@ def _step(signal: str) -> Column:
 
 
 def _as_array(by_step: dict[int, float]) -> Column:
-    values = (f"{by_step.get(step, 0.0)!r}D" for step in range(max(by_step) + 1))
-    return F.expr(f"array({', '.join(values)})")
+    return number_array(by_step.get(step, 0.0) for step in range(max(by_step) + 1))

@@ -1,32 +1,37 @@
 """The likely user behind logs that were filed under the shared profile, or under no user.
 
-A vehicle is known by its physical reading together with the gap to the app's reading; both change
-slowly. Logs are put on a grid of the two. An ownerless log looks, in the four grid cells around it,
-at the owned logs just before and after it in time. One of them is a witness if the odometer could
-have run from one log to the other within a single working shift.
-
-Each log meets only its neighbours in time, so the work stays linear however crowded a cell is.
+Someone who drives without logging in leaves a hole in their own odometer curve. So each user's
+curve is cut into *stretches*, from the start of one working day to the start of the next. An
+ownerless log fits a stretch if its time and reading lie inside, and if the gap between its two
+odometers is the one that the user's app shows at that reading. Where a curve ends, it is extended
+by one shift; a log there must also fall into the user's usual working hours.
+
+Stretches and logs meet on a grid of reading and gap. Each log is tried against the stretch that
+began last before it in its cell, so the work stays linear however crowded a cell is.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odowatch.functions.clock import hours_between
+from odowatch.functions.clock import EPOCH, duration, hours_between, instant
 from odowatch.functions.curves import MAX_DRIFT, reachable_km
 from odowatch.functions.flags import is_good
-from odowatch.operators.skew import join_lookup
+from odowatch.operators.skew import repeat_rows
 from odowatch.operators.timeline import with_neighbours
 from odowatch.sources.schemas import LOG_COLUMNS
+from odowatch.workspace import materialize
 
 # First and last name of the profile that devices use when nobody has logged in.
 SHARED_PROFILE_NAME = ("Unidentified", "Driver")
-# Hours-of-service rules end a shift this long after it began.
-SHIFT_HOURS = 14
-# A log sees at least half a cell in every direction.
-CELL_KM, CELL_GAP_KM = 600, 20
-READING_NOISE_KM = 0.5
 
-_READING = ("create_date", "physical_odometer_km", "odometer_km")
+GAP_NOISE_KM = 0.6
+LONGEST_STRETCH_KM = 5_000
+SHIFT_KM, SHIFT_HOURS = 1_000, 14
+LONGEST_REST = timedelta(days=14)
+CELL_KM, CELL_GAP_KM = 100, 4
 
 
 def shared_profiles(users: DataFrame) -> DataFrame:
@@ -36,68 +41,136 @@ def shared_profiles(users: DataFrame) -> DataFrame:
     return users.where(is_shared).select(F.col("id").alias("user_id"))
 
 
-def attribute_logs(logs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Every ownerless log with its ``likely_user_id``, and the ``hours_apart`` from that user's log.
+def attribute_logs(history: DataFrame, shared: DataFrame) -> DataFrame:
+    """Every ownerless log with its ``likely_user_id``, and whether it is ``in_usual_hours``.
 
-    ``basis`` is ``between`` if the user has witnesses on both sides, ``adjacent`` if on one, and
-    ``contested`` if several users have one, of whom the nearest in time is named. Without a user it
-    is ``no_match``, or ``unusable`` for a log that lacks a time or a good reading of each odometer.
+    ``basis`` is ``between`` if the user's own logs enclose it and ``adjacent`` if it extends their
+    curve. Otherwise it is ``no_match``, or ``unusable`` without a time and two good readings.
     """
-    marked = logs.join(shared.withColumn("is_shared", F.lit(True)), "user_id", "left")
-    owned = marked.withColumn("owner", F.when(F.isnull("is_shared"), F.col("user_id")))
-    is_usable = F.isnotnull("create_date") & is_good() & is_good("odometer_km")
-
-    nearest = F.min(F.struct("hours_apart", "owner"))
-    basis = (
-        F.when(F.min("owner") != F.max("owner"), "contested")
-        .when(F.min("direction") != F.max("direction"), "between")
-        .otherwise("adjacent")
-    )
-    verdicts = (
-        _witnesses(owned.where(is_usable).select("owner", *_READING))
-        .groupBy(*_READING)
-        .agg(nearest.alias("nearest"), basis.alias("basis"))
-    )
-    return join_lookup(owned.where(F.isnull("owner")), verdicts, _READING).select(
+    # Once their size is known, the few shared profiles are broadcast and the log is not shuffled.
+    shared = materialize(shared.withColumn("is_shared", F.lit(True)))
+    logs = history.join(shared, "user_id", "left").withColumn("point", _point())
+    is_owned = F.isnotnull("user_id") & F.isnull("is_shared")
+    is_usable = F.isnotnull("point")
+
+    stretches = materialize(_stretches(logs.where(is_owned & is_usable)))
+    own_cell = _cell(F.floor(F.col("point.km") / CELL_KM), _gap_row(F.col("point.gap")))
+    ownerless = logs.where(~is_owned).select(
         *LOG_COLUMNS,
-        F.col("nearest.owner").alias("likely_user_id"),
-        "nearest.hours_apart",
-        F.coalesce("basis", F.when(is_usable, "no_match").otherwise("unusable")).alias("basis"),
+        F.when(is_usable, own_cell).otherwise(F.xxhash64(*LOG_COLUMNS)).alias("cell"),
+        F.coalesce("create_date", instant(EPOCH)).alias("at"),
     )
+    grid = ownerless.unionByName(_on_grid(stretches), allowMissingColumns=True)
+    grid = grid.withColumn("is_log", F.isnull("stretch"))
+    paired = with_neighbours(grid, ["cell"], ["at", "is_log", "stretch"], ["stretch"])
+    verdict = _verdict(_point(), F.col("previous_stretch"))
+    return repeat_rows(paired.where("is_log").select(*LOG_COLUMNS, *verdict, "copies"), "copies")
 
 
-def _witnesses(readings: DataFrame) -> DataFrame:
-    """One row per ownerless reading and owned neighbour that it continues, or that continues it."""
+def _point() -> Column:
+    """A log's time, physical reading and gap to the app's reading; null if it lacks any."""
     km = F.col("physical_odometer_km")
-    gap = km - F.col("odometer_km")
-
-    def cell(km_shift: float, gap_shift: float) -> Column:
-        column, row = F.floor(km / CELL_KM + km_shift), F.floor(gap / CELL_GAP_KM + gap_shift)
-        return F.xxhash64(column, row)
-
-    around = F.array(*(cell(x, y) for x in (-0.5, 0.5) for y in (-0.5, 0.5)))
-    is_owned = F.isnotnull("owner")
-    sighting = F.struct("owner", F.col("create_date").alias("at"), km.alias("km"), gap.alias("gap"))
-    placed = readings.select(
-        F.explode(F.when(is_owned, F.array(cell(0, 0))).otherwise(around)).alias("cell"),
-        *_READING,
-        F.when(is_owned, sighting).alias("sighting"),
-        F.coalesce("owner", F.lit(0)).alias("tie_break"),
-    )
-    sides = (
-        with_neighbours(placed, ["cell"], [*_READING, "tie_break"], ["sighting"])
-        .where(F.isnull("sighting"))
-        .selectExpr(
-            *_READING, "stack(2, -1, previous_sighting, 1, next_sighting) AS (direction, other)"
+    is_usable = F.isnotnull("create_date") & is_good() & is_good("odometer_km")
+    return F.when(is_usable, _make_point(F.col("create_date"), km, km - F.col("odometer_km")))
+
+
+def _make_point(at: Column, km: Column, gap: Column) -> Column:
+    return F.struct(at.alias("at"), km.alias("km"), gap.alias("gap"))
+
+
+def _continues(start: Column, end: Column) -> Column:
+    """Whether one vehicle can have run from one point to the other."""
+    driven = end["km"] - start["km"]
+    most = F.least(reachable_km(hours_between(start["at"], end["at"])), F.lit(LONGEST_STRETCH_KM))
+    is_steady = F.abs(end["gap"] - start["gap"]) <= GAP_NOISE_KM + MAX_DRIFT * driven
+    return F.coalesce(driven.between(0, most) & is_steady, F.lit(False))
+
+
+def _stretches(owned: DataFrame) -> DataFrame:
+    """Each user's stretches. Days whose first or last reading is wild are bridged."""
+    first, last = F.col("first"), F.col("last")
+    of_user = Window.partitionBy("user_id")
+    in_time = of_user.orderBy("first")
+    shift, driven = (F.sum(last[name] - first[name]).over(of_user) for name in ("gap", "km"))
+    midday = (_clock_angle(first["at"]) + _clock_angle(last["at"])) / 2
+    days = (
+        owned.groupBy("user_id", F.col("create_date").cast("date"))
+        .agg(F.min("point").alias("first"), F.max("point").alias("last"))
+        .where(_continues(first, last))
+        .withColumns(
+            {
+                "before": F.lag(last).over(in_time),
+                "after": F.lead(first).over(in_time),
+                "drift": F.when(driven >= CELL_KM, shift / driven).otherwise(0.0),
+                "mid_shift": F.atan2(*(F.sum(f(midday)).over(of_user) for f in (F.sin, F.cos))),
+            }
         )
     )
-    hours = F.col("direction") * hours_between(F.col("create_date"), F.col("other.at"))
-    driven = F.col("direction") * (F.col("other.km") - km)
-    is_witness = (
-        (hours <= SHIFT_HOURS)
-        & driven.between(0, reachable_km(hours))
-        & (F.abs(F.col("other.gap") - gap) <= READING_NOISE_KM + MAX_DRIFT * driven)
+
+    def stretch(start: Column, end: Column, basis: str) -> Column:
+        ends = start.alias("start"), end.alias("end")
+        return F.struct("user_id", *ends, "mid_shift", F.lit(basis).alias("basis"))
+
+    def beyond(point: Column, direction: int) -> Column:
+        further = direction * SHIFT_KM
+        at = point["at"] + duration(direction * LONGEST_REST)
+        return _make_point(at, point["km"] + further, point["gap"] + further * F.col("drift"))
+
+    goes_on = _continues(last, F.col("after"))
+    stretches = F.array(
+        stretch(first, F.when(goes_on, F.col("after")).otherwise(last), "between"),
+        F.when(~_continues(F.col("before"), first), stretch(beyond(first, -1), first, "adjacent")),
+        F.when(~goes_on, stretch(last, beyond(last, 1), "adjacent")),
+    )
+    return days.select(F.explode(stretches).alias("stretch")).dropna()
+
+
+def _on_grid(stretches: DataFrame) -> DataFrame:
+    """One row for each cell that a stretch, widened by the noise, passes through."""
+    stretch, column = F.col("stretch"), F.col("column")
+    columns = F.sequence(*(F.floor(stretch[end]["km"] / CELL_KM) for end in ("start", "end")))
+    gaps = _gap_at(stretch, column * float(CELL_KM)), _gap_at(stretch, (column + 1.0) * CELL_KM)
+    low, high = F.least(*gaps) - GAP_NOISE_KM, F.greatest(*gaps) + GAP_NOISE_KM
+    return (
+        stretches.withColumn("column", F.explode_outer(columns))
+        .withColumn("row", F.explode_outer(F.sequence(_gap_row(low), _gap_row(high))))
+        .select(stretch, _cell(column, F.col("row")).alias("cell"), "stretch.start.at")
     )
-    return sides.where(is_witness).select(
-        *_READING, "direction", "other.owner", hours.alias("hours_apart")
+
+
+def _verdict(point: Column, stretch: Column) -> list[Column]:
+    hours_off = F.acos(F.cos(_clock_angle(point["at"]) - stretch["mid_shift"])) * 24 / math.tau
+    in_usual_hours = hours_off <= SHIFT_HOURS / 2
+    fits = (
+        (point["at"] <= stretch["end"]["at"])
+        & point["km"].between(stretch["start"]["km"], stretch["end"]["km"])
+        & (F.abs(point["gap"] - _gap_at(stretch, point["km"])) <= GAP_NOISE_KM)
+        & (in_usual_hours | (stretch["basis"] == "between"))
     )
+    basis = F.when(fits, stretch["basis"]).when(point.isNull(), "unusable").otherwise("no_match")
+    return [
+        F.when(fits, stretch["user_id"]).alias("likely_user_id"),
+        F.when(fits, in_usual_hours).alias("in_usual_hours"),
+        basis.alias("basis"),
+    ]
+
+
+def _gap_at(stretch: Column, km: Column) -> Column:
+    """The gap between the odometers at a reading, or at the nearer end if it lies outside."""
+    start, end = stretch["start"], stretch["end"]
+    progress = F.try_divide(km - start["km"], end["km"] - start["km"])
+    inside = F.least(F.greatest(progress, F.lit(0.0)), F.lit(1.0))
+    return start["gap"] + inside * (end["gap"] - start["gap"])
+
+
+def _clock_angle(at: Column) -> Column:
+    """The time of day on a circle, where the hours of a night shift lie together."""
+    return (F.hour(at) + F.minute(at) / 60) * math.tau / 24
+
+
+def _gap_row(gap: Column) -> Column:
+    return F.floor(gap / CELL_GAP_KM)
+
+
+def _cell(column: Column, row: Column) -> Column:
+    return F.xxhash64(column, row)

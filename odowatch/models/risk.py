@@ -100,9 +100,10 @@ def fit_risk(examples: DataFrame, features: Sequence[str], outcome: str) -> Colu
     if positives in (0, total):
         log_odds = F.lit(math.log((positives + 1) / (total - positives + 1)))
     else:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        labelled = examples.withColumn("label", F.col(outcome).cast("double"))
         regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3)
-        model = regression.fit(vectors.withColumn("label", F.col(outcome).cast("double")))
+        model = regression.fit(assembler.transform(labelled))
         terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
         log_odds = sum(terms, F.lit(model.intercept))
     return F.round(1 / (1 + F.exp(-log_odds)), RISK_DECIMALS).alias("risk")

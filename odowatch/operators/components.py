@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odowatch.operators.skew import join_lookup
-from odowatch.workspace import materialize
+from odowatch.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplify(edges))
     steps = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)))
+        leaders = checkpoint(_choose_leaders(edges, seed=len(steps)))
         steps.append(leaders)
         edges = materialize(_simplify(_follow(_follow(edges, "node", leaders), "peer", leaders)))
 

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odowatch.functions.literals import number_array
 from odowatch.workspace import checkpoint
 
 ROW_INDEX = "row_index"
@@ -51,5 +52,4 @@ def _per_partition(placed: DataFrame, *aggregates: Column) -> list[tuple[int, ..
 
 def _sum_before(per_partition: Sequence[int]) -> Column:
     """The sum of the values of the partitions before a row's own."""
-    sums = ", ".join(f"{total}L" for total in accumulate(per_partition, initial=0))
-    return F.expr(f"array({sums})[_part]")
+    return number_array(accumulate(per_partition, initial=0), "bigint")[F.col("_part")]

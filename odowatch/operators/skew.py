@@ -32,7 +32,7 @@ def join_lookup(
     the same keys breaks. Null-safe equality hashes differently, so this join has its own shuffle.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

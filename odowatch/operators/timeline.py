@@ -45,7 +45,7 @@ def with_neighbours(
         .withColumn("_slice", time_slice(F.col(order[0]), _slice_seconds(max(hot.values()))))
         .repartition(*keys, "_slice")
     )
-    # With copies in the order, both readers of the slices need the same columns and share a shuffle.
+    # Ordering by copies too makes both readers of the slices need, and share, the same shuffle.
     stitched = _across_slices(sliced, keys, [*order, "copies"], [*next_order, "copies"], values)
     return ordinary.unionByName(stitched.select(*ordinary.columns))
 

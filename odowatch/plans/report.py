@@ -58,6 +58,16 @@ def exception_report(logs: DataFrame, profiles: DataFrame) -> DataFrame:
     return _report(tally(identified(logs), ["user_id"]), ["user_id"], profiles)
 
 
+def report_from_counts(counts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The report over the logs that ``counts`` sums up by user, event type and anything else."""
+    tallies = counts.selectExpr(
+        "user_id",
+        "stack(2, event_type, under_zero, exceptions - under_zero, NULL, 0L, logs - exceptions)"
+        " AS (event_type, under_zero, other_logs)",
+    ).where("under_zero + other_logs > 0")
+    return _report(add_tallies(tallies, ["user_id"]), ["user_id"], profiles)
+
+
 def trailing_reports(logs: DataFrame, profiles: DataFrame, run_dates: Period) -> DataFrame:
     """The trailing report of every run date. Daily tallies, not logs, are repeated for each."""
     keys = ["run_date", "user_id"]

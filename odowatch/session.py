@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

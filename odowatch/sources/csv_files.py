@@ -32,7 +32,9 @@ _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV at ``path`` with ``rows``, which carry a row index."""
+    """Write ``rows``, which carry a row index, in place of any earlier CSV at ``path``."""
+    if not path.endswith(".csv"):
+        raise ValueError(f"{path} is not the name of a CSV")
     fields = [
         reading_text(rows[name]).alias(name) if kind == "double" else rows[name]
         for name, kind in rows.dtypes
@@ -68,7 +70,7 @@ def read_csv(
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed text of each record of a CSV. The header is ``record_no`` 0."""
-    first_part = "part-" + files.names_after(spark, path, "part-")[0]
+    first_part = files.part_files(spark, path)[0]
     records = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("part"),
         F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("line", "record_text"),

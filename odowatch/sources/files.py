@@ -1,5 +1,7 @@
 """Marker files and folder listings, on any file system that the session can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,10 +29,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def names_after(spark: SparkSession, folder: str, stem: str) -> list[str]:
-    """What follows ``stem`` in the names of the folder's entries that begin with it, sorted."""
+def names(spark: SparkSession, folder: str, stem: str) -> Iterator[str]:
+    """The names of the folder's entries that begin with ``stem``, fetched as they are needed."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name.removeprefix(stem) for name in names if name.startswith(stem))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return (name for entry in entries if (name := entry.getPath().getName()).startswith(stem))
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the data files that Spark wrote into the folder, in order."""
+    return sorted(names(spark, folder, "part-"))

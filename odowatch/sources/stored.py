@@ -1,59 +1,71 @@
 """Plain partitioned Parquet tables that take each batch exactly once, whenever a job is stopped.
 
 Every write replaces whole partitions, so repeating it is harmless, and a batch is recorded as done
-only after its write. A table has one writer at a time. Its rows lie in ``<path>/data``, where any
+only after its write. A table has one writer at a time. Its rows lie in ``<folder>/data``, where any
 Parquet reader can use them.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from odowatch.sources import files
 
+# The name that Spark gives the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet readers skip names that begin with an underscore.
+_DONE = "_done-"
+
 
 def replace_partitions(
     rows: DataFrame, path: str, partitions: Sequence[str], covered: Iterable[str] = ()
 ) -> None:
-    """Replace the partitions that ``rows`` has, or the whole table if it is not partitioned.
+    """Replace the partitions that ``rows`` has, and leave the others.
 
     The ``covered`` partitions, such as ``run_date=2024-01-20``, are emptied if they get no rows.
     Rebalancing spreads a large partition over many tasks and keeps a small one in one file.
     """
+    if not partitions:
+        raise ValueError(f"{path} must be partitioned, or all of it would be replaced")
     spark = rows.sparkSession
-    parts = partial(files.names_after, spark, stem="part-")
+    parts = partial(files.part_files, spark)
     before = {folder: parts(folder) for folder in (f"{path}/{name}" for name in covered)}
 
     writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
-    mode = "dynamic" if partitions else "static"
-    writer.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
     for folder, earlier_parts in before.items():
         if earlier_parts and parts(folder) == earlier_parts:
             no_rows(spark, rows.drop(*partitions).schema).write.parquet(folder, mode="overwrite")
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``; empty if nothing was written yet."""
-    if not files.exists(spark, path):
+def read_stored(
+    spark: SparkSession, path: str, schema: StructType, only: Iterable[str] | None = None
+) -> DataFrame:
+    """The Parquet table at ``path``, or ``only`` some partitions. Empty if nothing is there yet."""
+    wanted = [path] if only is None else [f"{path}/{name}" for name in only]
+    present = [folder for folder in wanted if files.exists(spark, folder)]
+    if not present:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def days_in(rows: DataFrame, column: str = "log_date") -> list[date]:
-    """The distinct dates of a column, in order. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*present).select(*schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from any plan that uses it."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
+def days_in(rows: DataFrame, column: str = "log_date") -> list[date | None]:
+    """The distinct values of a date column, in order. The calendar bounds their number."""
+    days = (row[0] for row in rows.select(column).distinct().collect())
+    return sorted(days, key=lambda day: day or date.min)
 
 
 @dataclass(frozen=True)
@@ -65,38 +77,53 @@ class Ledger:
 
     def entries(self) -> list[str]:
         """The names of all finished units."""
-        return files.names_after(self.spark, self.folder, "_done-")
+        return sorted(name.removeprefix(_DONE) for name in self._markers())
+
+    def is_empty(self) -> bool:
+        """Whether no unit is finished."""
+        return not any(self._markers())
 
     def record(self, unit: object) -> None:
         """Note that ``unit`` is finished."""
-        files.touch(self.spark, f"{self.folder}/_done-{unit}")
+        files.touch(self.spark, f"{self.folder}/{_DONE}{unit}")
 
     def __contains__(self, unit: object) -> bool:
-        return files.exists(self.spark, f"{self.folder}/_done-{unit}")
+        return files.exists(self.spark, f"{self.folder}/{_DONE}{unit}")
+
+    def _markers(self) -> Iterator[str]:
+        return files.names(self.spark, self.folder, _DONE)
 
 
 class _BatchTable:
+    """A table in ``folder`` with a ledger of its batches, partitioned by ``day`` if given."""
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partitions: Sequence[str]
+        self, spark: SparkSession, folder: str, schema: StructType | str, day: str | None = None
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partitions = tuple(partitions)
-        self.finished = Ledger(spark, f"{path}/batches")
-        self._data = f"{path}/data"
+        self.day = day
+        self.finished = Ledger(spark, f"{folder}/batches")
+        self._data = f"{folder}/data"
 
     def is_new(self) -> bool:
         """Whether no batch is finished yet."""
-        return not self.finished.entries()
+        return self.finished.is_empty()
 
-    def same_days(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``batch`` has; all rows if they are not kept by day."""
-        if not self.partitions or self.is_new():
-            return stored
-        day = F.col(*self.partitions)
-        days = {row[0] for row in batch.select(day).distinct().collect()}
-        return stored.where(day.isin(days - {None}) | (day.isNull() & (None in days)))
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """All rows, or those of some ``days``; the folders of other days are not even listed."""
+        return self._read(self.schema, days)
+
+    def read_days_of(self, batch: DataFrame) -> DataFrame:
+        """The rows that ``batch`` can affect: those of its days, if the table is kept by day."""
+        return self.read(days_in(batch, self.day) if self.day and not self.is_new() else None)
+
+    def _read(self, schema: StructType, days: Iterable[date | None] | None) -> DataFrame:
+        if self.is_new():
+            return no_rows(self.spark, schema)
+        only = None if days is None else [f"{self.day}={day or _NULL_PARTITION}" for day in days]
+        return read_stored(self.spark, self._data, schema, only)
 
 
 class AppendTable(_BatchTable):
@@ -107,38 +134,33 @@ class AppendTable(_BatchTable):
         if batch_no in self.finished:
             return
         numbered = rows.select(*self.schema.names, F.lit(batch_no).alias("batch_no"))
-        replace_partitions(numbered, self._data, [*self.partitions, "batch_no"])
+        partitions = [self.day, "batch_no"] if self.day else ["batch_no"]
+        replace_partitions(numbered, self._data, partitions)
         self.finished.record(batch_no)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches, with their ``batch_no``."""
-        schema = StructType([*self.schema, StructField("batch_no", LongType())])
-        batches = [int(batch_no) for batch_no in self.finished.entries()]
-        return read_stored(self.spark, self._data, schema).where(F.col("batch_no").isin(batches))
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows of finished batches, with their ``batch_no``."""
+        rows = self._read(StructType([*self.schema]).add("batch_no", "long"), days)
+        return rows.where(f"batch_no IN ({', '.join(self.finished.entries()) or 'NULL'})")
 
 
 class MergeTable(_BatchTable):
-    """A table whose partitions are recomputed from their own rows and a batch.
+    """A table whose days are recomputed from their own rows and a batch.
 
     Computing them twice would count the batch twice. They are therefore staged beside the table
-    first, and a merge that stopped while replacing partitions is finished from the staged rows.
+    first, and a merge that stopped while replacing them is finished from the staged rows.
     """
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if self.is_new():
-            return no_rows(self.spark, self.schema)
-        return read_stored(self.spark, self._data, self.schema)
-
-    def merge(self, batch_id: object, update: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, batch_id: object, update: Callable[[], DataFrame]) -> None:
         """Apply a batch, unless it was applied before.
 
-        ``update`` takes the stored rows and returns all rows of the partitions that change.
+        ``update`` reads the table and returns all rows of the days that change, or all rows if the
+        table is not kept by day.
         """
         self._publish_staged()
         if batch_id in self.finished:
             return
-        changed = update(self.read()).select(*self.schema.names)
+        changed = update().select(*self.schema.names)
         if self.is_new():
             self._publish(batch_id, changed)
         else:
@@ -149,17 +171,16 @@ class MergeTable(_BatchTable):
     def upsert(
         self, batch_id: object, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Merge ``changes``, which have the table's columns. Other days are not read or written.
+        """Merge ``changes``. ``combine`` reduces them and the stored rows to one row per key."""
 
-        ``combine`` reduces the changes and the stored rows of their days to one row per key.
-        """
-        self.merge(
-            batch_id, lambda stored: combine(changes.unionByName(self.same_days(stored, changes)))
-        )
+        def update() -> DataFrame:
+            return combine(changes.unionByName(self.read_days_of(changes).select(*changes.columns)))
+
+        self.merge(batch_id, update)
 
     @property
     def _staged(self) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/staged")
+        return Ledger(self.spark, f"{self.folder}/staged")
 
     def _publish_staged(self) -> None:
         for batch_id in self._staged.entries():
@@ -167,5 +188,8 @@ class MergeTable(_BatchTable):
                 self._publish(batch_id, read_stored(self.spark, self._staged.folder, self.schema))
 
     def _publish(self, batch_id: object, rows: DataFrame) -> None:
-        replace_partitions(rows, self._data, self.partitions)
+        if self.day:
+            replace_partitions(rows, self._data, [self.day])
+        else:
+            rows.write.parquet(self._data, mode="overwrite")
         self.finished.record(batch_id)

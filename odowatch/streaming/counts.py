@@ -31,7 +31,7 @@ class DailyReports(TableJob):
 
     @cached_property
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/report", self._SCHEMA, ["log_date"])
+        return MergeTable(self.spark, f"{self.folder}/report", self._SCHEMA, day="log_date")
 
     def read(self) -> DataFrame:
         """One row per day, user and exception type; a day without exceptions has one bare row."""
@@ -42,8 +42,8 @@ class DailyReports(TableJob):
         return logs.select(*self._KEYS, "event_type", "is_exception", "is_under_zero")
 
     def _absorb(self, batch: DataFrame, batch_no: int) -> None:
-        def update(stored: DataFrame) -> DataFrame:
-            earlier = self._as_tallies(self._table.same_days(stored, batch))
+        def update() -> DataFrame:
+            earlier = self._as_tallies(self._table.read_days_of(batch))
             tallies = tally(batch, self._KEYS).unionByName(earlier)
             return figures(add_tallies(tallies, self._KEYS), self._KEYS)
 
@@ -70,7 +70,7 @@ class TrailingAccounts(TableJob):
 
     @cached_property
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/accounts", self._SCHEMA, ["run_date"])
+        return MergeTable(self.spark, f"{self.folder}/accounts", self._SCHEMA, day="run_date")
 
     def read(self) -> DataFrame:
         """One row per account and run date whose period has logs."""
@@ -106,11 +106,11 @@ class HourlyCounts(TableJob):
 
     @cached_property
     def _hours(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/hours", self._SCHEMA, [])
+        return MergeTable(self.spark, f"{self.folder}/hours", self._SCHEMA)
 
     @cached_property
     def _late(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/late_logs", HISTORY.schema, [])
+        return AppendTable(self.spark, f"{self.folder}/late_logs", HISTORY.schema)
 
     def read(self) -> DataFrame:
         """One row per hour with logs."""

@@ -14,6 +14,7 @@ from odowatch.functions.flags import is_good
 from odowatch.operators.skew import join_lookup
 from odowatch.sources.stored import MergeTable, days_in
 from odowatch.streaming.job import TableJob
+from odowatch.workspace import checkpoint
 
 BURST_GAP = timedelta(hours=1)
 BURST_MIN_EXCEPTIONS = 3
@@ -29,7 +30,7 @@ class OdometerStatus(TableJob):
 
     @cached_property
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/status", self._SCHEMA, [])
+        return MergeTable(self.spark, f"{self.folder}/status", self._SCHEMA)
 
     def read(self) -> DataFrame:
         """One row per user."""
@@ -47,9 +48,7 @@ class OdometerStatus(TableJob):
         )
 
     def _absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.merge(
-            batch_no, lambda stored: _latest_status(batch.unionByName(stored.drop("is_failing")))
-        )
+        self._table.upsert(batch_no, batch, _latest_status)
 
 
 def _latest_status(statuses: DataFrame) -> DataFrame:
@@ -58,8 +57,8 @@ def _latest_status(statuses: DataFrame) -> DataFrame:
         F.max("last_exception_at").alias("last_exception_at"),
         F.max(F.struct("last_good_at", "last_good_km")).alias("good"),
     )
-    has_recovered = F.coalesce(F.col("good.last_good_at") > F.col("last_exception_at"), F.lit(False))
-    is_failing = (F.isnotnull("last_exception_at") & ~has_recovered).alias("is_failing")
+    failed_at, good_at = F.col("last_exception_at"), F.col("good.last_good_at")
+    is_failing = F.coalesce(failed_at >= good_at, failed_at.isNotNull()).alias("is_failing")
     return latest.select("user_id", "last_log_at", "last_exception_at", "good.*", is_failing)
 
 
@@ -77,7 +76,7 @@ class ExceptionBursts(TableJob):
 
     @cached_property
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/bursts", self._SCHEMA, ["log_date"])
+        return MergeTable(self.spark, f"{self.folder}/bursts", self._SCHEMA, day="log_date")
 
     def read(self) -> DataFrame:
         """One row per burst of at least three exceptions, finished or not."""
@@ -132,7 +131,7 @@ class UnclearedFaults(TableJob):
 
     @cached_property
     def _table(self) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/faults", self._SCHEMA, ["log_date"])
+        return MergeTable(self.spark, f"{self.folder}/faults", self._SCHEMA, day="log_date")
 
     def read(self) -> DataFrame:
         """One row per unanswered raise, including those whose day is not over."""
@@ -145,13 +144,13 @@ class UnclearedFaults(TableJob):
         return marks.select(*self._MARK)
 
     def _absorb(self, batch: DataFrame, batch_no: int) -> None:
-        def update(stored: DataFrame) -> DataFrame:
+        def update() -> DataFrame:
+            arrived = checkpoint(batch.distinct())
             # A clear answers raises of its own day and of the day before.
-            changed = {day - timedelta(back) for day in days_in(batch) for back in (0, 1)}
-            needed = changed | {day + timedelta(1) for day in changed}
-            nearby = stored.where(F.col("log_date").isin(needed)).select(*self._MARK)
-            marks = _with_is_open(batch.unionByName(nearby).distinct())
-            return marks.where(F.col("log_date").isin(changed))
+            changed = {day - timedelta(back) for day in days_in(arrived) for back in (0, 1)}
+            stored = self._table.read(changed | {day + timedelta(1) for day in changed})
+            marks = arrived.unionByName(stored.select(*self._MARK)).distinct()
+            return _with_is_open(marks).where(F.col("log_date").isin(changed))
 
         self._table.merge(batch_no, update)
 

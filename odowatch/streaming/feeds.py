@@ -13,6 +13,7 @@ from odowatch.plans.profiles import build_profiles, with_contacts
 from odowatch.sources.schemas import LOG_COLUMNS, LOG_SCHEMA
 from odowatch.sources.stored import AppendTable, read_stored
 from odowatch.streaming.job import StreamJob, TableJob
+from odowatch.workspace import materialize
 
 
 class ExceptionFeed(StreamJob):
@@ -44,7 +45,7 @@ class DistinctLogs(TableJob):
     @cached_property
     def _table(self) -> AppendTable:
         schema = StructType([*LOG_SCHEMA]).add("log_date", "date")
-        return AppendTable(self.spark, f"{self.folder}/logs", schema, ["log_date"])
+        return AppendTable(self.spark, f"{self.folder}/logs", schema, day="log_date")
 
     def read(self) -> DataFrame:
         """One row per distinct log."""
@@ -54,5 +55,11 @@ class DistinctLogs(TableJob):
         return history.select(*LOG_COLUMNS, F.col("create_date").cast("date").alias("log_date"))
 
     def _absorb(self, batch: DataFrame, batch_no: int) -> None:
-        stored = self._table.same_days(self._table.read(), batch).select(*batch.columns)
-        self._table.append(batch_no, join_lookup(batch.distinct(), stored, batch.columns, "anti"))
+        fresh = batch.distinct()
+        if not self._table.is_new():
+            # With its size known, a small batch is broadcast and the stored days are only scanned.
+            fresh = materialize(fresh)
+            stored = self._table.read_days_of(fresh).select(*LOG_COLUMNS)
+            seen = join_lookup(stored, fresh.select(*LOG_COLUMNS), LOG_COLUMNS, "semi")
+            fresh = join_lookup(fresh, seen, LOG_COLUMNS, "anti")
+        self._table.append(batch_no, fresh)

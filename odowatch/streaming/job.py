@@ -16,7 +16,7 @@ from odowatch.sources.tables import ParquetSource
 
 
 class StreamJob(ABC):
-    """A job that follows the log table of ``source``, with its checkpoint and output in ``folder``."""
+    """A job that follows the log of ``source``, with its checkpoint and output in ``folder``."""
 
     def __init__(
         self, source: ParquetSource, folder: str, rule: ExceptionRule = STANDARD_RULE

@@ -12,7 +12,8 @@ BIG_ID = 2**63 - 1
 USER_IDS = [-3, 0, *range(2, 24), BIG_ID]
 TEXTS = [
     *(None, "", " ", "-", "Ada", " ada ", "ADA", "\tada", "É", "é", "Bo", "ｚ", "🚚", "null", "#1"),
-    *("a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "cr\rcr", "crlf\r\n", "x" * 5000),
+    *("a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "cr\rcr", "crlf\r\n"),
+    "x" * 5000,
 ]
 FAULT_TYPES = [
     fault + ending
@@ -34,8 +35,8 @@ TIMES_OF_DAY = [
     timedelta(hours=3, minutes=30, microseconds=1),
     timedelta(days=1, microseconds=-1),
 ]
-# The last one does not exist on the clocks of most of the United States.
-ODD_MOMENTS = [None, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 30), datetime(2023, 3, 12, 2, 30)]
+IN_DAYLIGHT_SAVING_GAP = datetime(2023, 3, 12, 2, 30)
+ODD_MOMENTS = [None, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 30), IN_DAYLIGHT_SAVING_GAP]
 DELAYS = [timedelta(hours=hours) for hours in (-5, 0, 0, 6, 24, 30, 400)]
 
 HEADER = ",user_id,event_type,create_date,physical_odometer_km,odometer_km"
@@ -95,7 +96,8 @@ def _user_extracts(random: Random) -> list[tuple]:
     for user_id in [1, *USER_IDS[:-3]]:
         versions = [_user(random, user_id)] * 3 + [_user(random, user_id)]
         for day in (3, 4, 10, 17, 18, 24):
-            rows += [(*random.choice(versions), date(2024, 1, day))] * random.choice([0, 1, 1, 1, 2])
+            sighting = (*random.choice(versions), date(2024, 1, day))
+            rows += [sighting] * random.choice([0, 1, 1, 1, 2])
     return rows
 
 
@@ -106,7 +108,8 @@ def _extract_lines(random: Random) -> list[tuple]:
             rows.append((file_name, 1, taken, HEADER))
             for line_no in range(2, 150):
                 day = taken - timedelta(random.choice([-1, 0, 1, 4, 4, 4, 5, 8, 9]))
-                created = random.choice(["", *(f"{day} 00:00:00{end}" for end in ("", ".0", ".25"))])
+                times = (f"{day} 00:00:00{fraction}" for fraction in ("", ".0", ".25"))
+                created = random.choice(["", *times])
                 fields = [str(line_no), random.choice(LINE_IDS), random.choice(LINE_TYPES), created]
                 fields += [random.choice(LINE_READINGS), "5.0"]
                 if random.random() < 0.3:
@@ -121,5 +124,6 @@ def _runs(random: Random) -> list[tuple]:
     for run_id in range(30):
         day = datetime(2024, 1, random.randrange(2, 27))
         started = day + timedelta(hours=random.choice([0, 6, 12]))
-        rows.append((run_id, day.date(), started, None, random.choice(["ok", "ok", "OK", "failed", None])))
+        outcome = random.choice(["ok", "ok", "OK", "failed", None])
+        rows.append((run_id, day.date(), started, None, outcome))
     return rows

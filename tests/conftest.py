@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from odowatch.operators.skew import HOT_KEY_ROWS_SETTING
 from odowatch.session import build_session
 from tests import awkward, fleet
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,13 +56,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones, in a zone with daylight saving."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "40",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -21,6 +21,7 @@ import odowatch.jobs.sql
 import odowatch.plans.sql
 import odowatch.streaming.sql
 from odowatch.catalog import QUERIES
+from odowatch.operators.skew import HOT_KEY_ROWS_SETTING
 from odowatch.plans.logs import flag_logs
 from odowatch.sources import schemas
 from odowatch.sources.schemas import Table
@@ -35,6 +36,15 @@ TABLES = {
     "runs": schemas.REPORT_RUNS,
 }
 
+# Makes small tables take the paths of large ones, in a zone with daylight saving.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 STATEMENTS = {
     name: getattr(module, name.upper())
     for module in (
@@ -92,14 +102,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _fetch(result).columns)), key=_sort_key)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Computed doubles may differ by rounding."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _fetch(actual), _fetch(expected)
     assert _columns(found) == _columns(wanted)
     assert found.num_rows == wanted.num_rows
     for found_row, wanted_row in zip(rows_of(found), rows_of(wanted)):
@@ -151,6 +159,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def _fetch(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 

@@ -24,7 +24,8 @@ def test_nightly_then_hand_over(fleet_dir, tmp_path, capsys):
 
 
 def test_backfill_with_another_rule(spark, fleet_dir, tmp_path):
-    run("backfill --first-run 2024-01-20 --last-run 2024-01-20 --excluded-types", fleet_dir, tmp_path)
+    words = "backfill --first-run 2024-01-20 --last-run 2024-01-20 --excluded-types"
+    run(words, fleet_dir, tmp_path)
     types = spark.read.parquet(str(tmp_path)).where("user_id = 2").select("event_type")
     assert rows_of(types) == [("DiagMissingClear",), ("MalSyncClear",)]
 

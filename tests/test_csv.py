@@ -64,11 +64,12 @@ def test_a_snapshot_can_be_ingested(spark, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_parts_are_bounded_and_in_row_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "RECORDS_PER_PART", 10)
-    csv_files.write_csv(with_row_index(spark.range(95).orderBy(F.desc("id"))), str(tmp_path))
+    path = tmp_path / "numbers.csv"
+    csv_files.write_csv(with_row_index(spark.range(95).orderBy(F.desc("id"))), str(path))
     records = [",id", *(f"{n},{94 - n}" for n in range(95))]
-    assert len(list(tmp_path.glob("part-*"))) >= 10
-    assert csv_text(tmp_path).splitlines() == records
-    assert rows_of(csv_files.read_records(spark, str(tmp_path))) == list(enumerate(records))
+    assert len(list(path.glob("part-*"))) >= 10
+    assert csv_text(path).splitlines() == records
+    assert rows_of(csv_files.read_records(spark, str(path))) == list(enumerate(records))
 
 
 def test_each_line_is_judged_by_itself(spark):

@@ -37,11 +37,14 @@ def execute(spark, url, *statements):
             connection.createStatement().execute(statement)
 
 
-def inserts(table, rows):
-    def literal(value):
-        return "NULL" if value is None else value if isinstance(value, int | float) else f"'{value}'"
+def literal(value):
+    if value is None:
+        return "NULL"
+    return str(value) if isinstance(value, int | float) else f"'{value}'"
+
 
-    return [f"INSERT INTO {table} VALUES ({', '.join(f'{literal(v)}' for v in r)})" for r in rows]
+def inserts(table, rows):
+    return [f"INSERT INTO {table} VALUES ({', '.join(map(literal, row))})" for row in rows]
 
 
 @pytest.fixture

@@ -45,7 +45,8 @@ def test_active_users(spark, data_dir):
 
 
 def test_a_large_accounts_sketch_stays_small_and_close(spark, tmp_path):
-    logs = generated_logs(spark, 300_000, created="make_timestamp_ntz(2024, 1, 1 + id % 2, 0, 0, 0)")
+    on_two_days = "make_timestamp_ntz(2024, 1, 1 + id % 2, 0, 0, 0)"
+    logs = generated_logs(spark, 300_000, created=on_two_days)
     users = spark.range(300_000).withColumn("account_id", F.lit(1).cast("bigint"))
     sketches.store_user_sketches(logs, users, str(tmp_path))
     found = [row[2:] for row in rows_of(sketches.estimate_active_users(spark, str(tmp_path)))]
@@ -85,7 +86,8 @@ def test_frequent_readings(spark, data_dir):
 
 def test_frequent_readings_among_more_values_than_are_tracked(spark):
     km = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE -10 - id END"
-    found = dict(rows_of(sketches.frequent_negative_readings(generated_logs(spark, 500_000, km=km))))
+    logs = generated_logs(spark, 500_000, km=km)
+    found = dict(rows_of(sketches.frequent_negative_readings(logs)))
     assert found == {-1.0: pytest.approx(5_000, abs=2_500)}
 
 

@@ -67,7 +67,8 @@ def with_readings_zeroed_from(history, day):
 @pytest.mark.parametrize("name", GIVEN_COLUMNS)
 def test_every_row_gets_a_valid_answer(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    result, expected = getattr(queries, name)(spark, data_dir), run_sql(GIVEN_COLUMNS[name], data_dir)
+    result = getattr(queries, name)(spark, data_dir)
+    expected = run_sql(GIVEN_COLUMNS[name], data_dir)
     assert_same(result.where(VALID_OUTPUT[name]).select(*expected.column_names), expected)
 
 
@@ -90,7 +91,8 @@ def test_exception_risk_ignores_the_day_itself_and_later_ones(spark, small_dir):
 def test_inactivity_risk_ranks_well_without_later_logs(spark, medium_dir):
     result = queries.inactivity_risk_model(spark, medium_dir)
     assert area_under_roc(result, "went_inactive") >= 0.7
-    blind = inactivity_risk(read_logs(spark, medium_dir).where(F.col("log_date") < RUN_DATE), RUN_DATE)
+    earlier_logs = read_logs(spark, medium_dir).where(F.col("log_date") < RUN_DATE)
+    blind = inactivity_risk(earlier_logs, RUN_DATE)
     assert_same(blind.drop("went_inactive"), result.drop("went_inactive"))
 
 
@@ -154,11 +156,12 @@ def test_planted_defects_score_highest(spark, small_dir):
     assert signals == {-2: "rare_types", -3: "clock_ahead"}
 
 
-def test_hidden_owners_are_found_again(spark, medium_dir):
+@pytest.mark.parametrize("hidden_unit", ["create_date", "date(create_date)"], ids=["logs", "days"])
+def test_hidden_owners_are_found_again(spark, medium_dir, hidden_unit):
     source = ParquetSource(spark, medium_dir)
     shared = shared_profiles(source.users())
     history = source.history().dropna(subset="user_id").join(shared, "user_id", "anti")
-    is_hidden = F.xxhash64("user_id", "create_date") % 20 == 0
+    is_hidden = F.xxhash64("user_id", F.expr(hidden_unit)) % 20 == 0
     masked = history.withColumns(
         {
             "user_id": F.when(~is_hidden, F.col("user_id")),
@@ -175,20 +178,22 @@ def test_hidden_owners_are_found_again(spark, medium_dir):
 
 
 def test_attribution_says_what_it_rests_on(spark):
-    def seen(user_id, hour, km, gap=100.0):
-        return log(user_id, f"2024-01-10 {hour:02}:00", km, app_km=km - gap)
+    def seen(user_id, day, hour, km, gap_error=0.0):
+        return log(user_id, f"2024-01-{day} {hour:02}:00", km, app_km=0.99 * km - gap_error)
 
+    own = [seen(5, 10, 8, 1000), seen(5, 10, 16, 1400), seen(5, 14, 8, 2000), seen(5, 14, 16, 2400)]
     cases = [
-        ((5, "between"), [seen(None, 9, 1490), seen(5, 8, 1400), seen(5, 10, 1510)]),
-        ((6, "adjacent"), [seen(1, 9, 20050), seen(6, 8, 20000)]),
-        ((7, "contested"), [seen(1, 9, 30050), seen(7, 8, 30000), seen(8, 12, 30100)]),
-        ((None, "no_match"), [seen(1, 9, 40000), seen(9, 8, 40050)]),
-        ((None, "no_match"), [seen(1, 23, 50000), seen(9, 8, 50000)]),
-        ((None, "no_match"), [seen(1, 9, 60000), seen(9, 8, 60000, gap=103)]),
-        ((None, "unusable"), [log(None, None, 70000, app_km=70000)]),
+        (seen(1, "08", 12, 900), (5, True, "adjacent")),
+        (seen(None, 10, 12, 1200), (5, True, "between")),
+        (seen(1, 12, 1, 1500), (5, False, "between")),
+        (seen(1, 12, 12, 1700, gap_error=1), (None, None, "no_match")),
+        (seen(1, 15, 12, 1800), (None, None, "no_match")),
+        (seen(1, 16, 12, 2500), (5, True, "adjacent")),
+        (seen(1, 17, 1, 2600), (None, None, "no_match")),
+        (seen(1, 17, 12, 3500), (None, None, "no_match")),
+        (log(None, None, 4000, app_km=4000), (None, None, "unusable")),
     ]
-    history = frame(spark, HISTORY, [row for _, rows in cases for row in rows])
+    history = frame(spark, HISTORY, [*own, *(row for row, _ in cases)])
     result = attribute_logs(history, spark.range(1, 2).toDF("user_id"))
-    assert result.columns[:5] == list(LOG_COLUMNS)
-    found = rows_of(result.select("physical_odometer_km", "likely_user_id", "basis"))
-    assert [row[1:] for row in found] == [verdict for verdict, _ in cases]
+    found = rows_of(result.select("physical_odometer_km", *result.columns[len(LOG_COLUMNS) :]))
+    assert [row[1:] for row in found] == [verdict for _, verdict in cases]

@@ -20,8 +20,10 @@ def test_publishes_both_reports_and_three_snapshots(spark, fleet_dir, tmp_path):
     run(spark, fleet_dir, tmp_path)
     assert csv_text(tmp_path / "2024-01-20 Last 7 days activity users.csv") == fleet.TRAILING_CSV
     assert csv_text(tmp_path / "2024-01-20 activity users.csv") == fleet.DAILY_CSV
-    accounts = csv_text(tmp_path / "account.csv")
-    assert accounts == ',id,name\n0,10,Acme\n1,20,"Borealis, Inc."\n2,30,\n'
+    header, *accounts = csv_text(tmp_path / "account.csv").splitlines()
+    indexes, records = zip(*(line.split(",", 1) for line in accounts))
+    assert (header, indexes) == (",id,name", ("0", "1", "2"))
+    assert sorted(records) == ["10,Acme", '20,"Borealis, Inc."', "30,"]
     assert csv_text(tmp_path / "vt_user.csv").count("\n") == 1 + 5
     history = csv_text(tmp_path / "history.csv").splitlines()
     assert history[0] == ",user_id,event_type,create_date,physical_odometer_km,odometer_km"

@@ -46,7 +46,7 @@ def test_lookup_matches_null_keys(spark):
 
 
 def test_many_repeats_are_spread_over_tasks(spark):
-    rows = spark.createDataFrame([("few", 1), ("even", 20), ("many", 1003)], "name string, n bigint")
+    rows = spark.createDataFrame([("few", 1), ("even", 20), ("many", 1003)], ["name", "n"])
     repeated = repeat_rows(rows, "n", chunk_rows=10).withColumn("task", F.spark_partition_id())
     found = rows_of(repeated)
     assert Counter(name for name, _ in found) == {"few": 1, "even": 20, "many": 1003}

@@ -1,30 +1,69 @@
 """Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from odowatch.analytics.effects import fit_effects
 from odowatch.catalog import QUERIES
-from tests.support import STATEMENTS, assert_same, run_sql
+from odowatch.plans.logs import read_logs
+from tests.support import AS_IF_LARGE, STATEMENTS, assert_same, run_sql, session_settings
+
+
+def run_selected(request, spark, data_dir):
+    """Run the queries of the selected tests, several at a time since each leaves cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_realistic_tables(spark, small_dir, name):
+def test_matches_sql_on_realistic_tables(realistic_results, small_dir, name):
     expected = run_sql(STATEMENTS[name], small_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, small_dir), expected)
+    assert_same(realistic_results[name].result(), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
+def test_matches_sql_on_awkward_tables(awkward_results, awkward_dir, name):
     expected = run_sql(STATEMENTS[name], awkward_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward_dir), expected)
+    assert_same(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_takes_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_takes_empty_tables(empty_results, empty_dir, name):
+    result = empty_results[name].result()
     if name in STATEMENTS:
         assert_same(result, run_sql(STATEMENTS[name], empty_dir))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
+
+
+def test_the_ordered_report_keeps_its_order(spark, awkward_dir):
+    found = QUERIES["report_order"](spark, awkward_dir).toArrow()
+    assert found.to_pylist() == run_sql(STATEMENTS["report_order"], awkward_dir).to_pylist()
+
+
+def test_effects_are_the_same_when_there_are_too_many_types_to_collect(spark, awkward_dir):
+    expected = run_sql(STATEMENTS["user_type_effects"], awkward_dir)
+    assert_same(fit_effects(read_logs(spark, awkward_dir), few_types=3), expected)
