@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from odowatch.functions.clock import EPOCH, duration, hours_between, instant
 from odowatch.functions.curves import MAX_DRIFT, reachable_km
 from odowatch.functions.flags import is_good
-from odowatch.operators.skew import repeat_rows
+from odowatch.operators.skew import join_lookup, repeat_rows
 from odowatch.operators.timeline import with_neighbours
 from odowatch.sources.schemas import LOG_COLUMNS
 from odowatch.workspace import materialize
@@ -49,7 +49,7 @@ def attribute_logs(history: DataFrame, shared: DataFrame) -> DataFrame:
     """
     # Once their size is known, the few shared profiles are broadcast and the log is not shuffled.
     shared = materialize(shared.withColumn("is_shared", F.lit(True)))
-    logs = history.join(shared, "user_id", "left").withColumn("point", _point())
+    logs = join_lookup(history, shared, ["user_id"]).withColumn("point", _point())
     is_owned = F.isnotnull("user_id") & F.isnull("is_shared")
     is_usable = F.isnotnull("point")
 
@@ -60,7 +60,7 @@ def attribute_logs(history: DataFrame, shared: DataFrame) -> DataFrame:
         F.when(is_usable, own_cell).otherwise(F.xxhash64(*LOG_COLUMNS)).alias("cell"),
         F.coalesce("create_date", instant(EPOCH)).alias("at"),
     )
-    grid = ownerless.unionByName(_on_grid(stretches), allowMissingColumns=True)
+    grid = materialize(ownerless).unionByName(_on_grid(stretches), allowMissingColumns=True)
     grid = grid.withColumn("is_log", F.isnull("stretch"))
     paired = with_neighbours(grid, ["cell"], ["at", "is_log", "stretch"], ["stretch"])
     verdict = _verdict(_point(), F.col("previous_stretch"))

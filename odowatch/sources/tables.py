@@ -68,9 +68,11 @@ class ParquetSource:
         if files.is_file(self.spark, path):
             # A file stream refuses the path of a single file, but takes a pattern that matches one.
             path = f"{self.folder}/{{{schemas.HISTORY.name}.parquet}}"
-        reader = self.spark.readStream.schema(schemas.HISTORY.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-            path, recursiveFileLookup=True
+        # Without maxFileAge, Spark skips a new file whose modification time is a week old.
+        return (
+            self.spark.readStream.schema(schemas.HISTORY.schema)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650d")
+            .parquet(path, recursiveFileLookup=True)
         )
 
     def require_schema(self, table: Table) -> None:

@@ -87,10 +87,11 @@ def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, name: str, rows: Sequence[tuple], file_name: str) -> None:
-    table_folder = Path(folder, f"{TABLES[name].name}.parquet")
-    table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(TABLES[name], rows), table_folder / f"{file_name}.parquet")
+def add_file(folder: Path | str, name: str, rows: Sequence[tuple], file_name: str) -> Path:
+    file = Path(folder, f"{TABLES[name].name}.parquet", f"{file_name}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(TABLES[name], rows), file)
+    return file
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -1,5 +1,8 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
+import time
+
 import pytest
 
 from odowatch.sources.tables import ParquetSource
@@ -41,8 +44,11 @@ class Arrivals:
         self.deliveries = 0
 
     def deliver(self, *logs):
+        """Each file looks a month older than the one before, as a restored backup may."""
         self.deliveries += 1
-        add_file(self.data_dir, "history", logs, f"delivery-{self.deliveries}")
+        file = add_file(self.data_dir, "history", logs, f"delivery-{self.deliveries}")
+        modified = time.time() - self.deliveries * 30 * 86_400
+        os.utime(file, (modified, modified))
         self.job().start().awaitTermination()
         return rows_of(self.job().read())
 
