@@ -13,6 +13,7 @@ from odowatch.functions.clock import instant
 
 # The report titled "Last 7 days" covers the run date and the eight days before it.
 LOOKBACK_DAYS = 8
+PERIOD_DAYS = LOOKBACK_DAYS + 1
 
 
 @dataclass(frozen=True)
@@ -73,4 +74,4 @@ class Period:
 
 def trailing_run_dates(day: Column) -> Column:
     """Array of the run dates whose trailing period covers ``day``."""
-    return F.array(*(F.date_add(day, offset) for offset in range(LOOKBACK_DAYS + 1)))
+    return F.array(*(F.date_add(day, offset) for offset in range(PERIOD_DAYS)))

@@ -56,8 +56,8 @@ def consolidate(lines: DataFrame, path: str) -> None:
     """
     logs = valid_logs(lines).withColumn("log_date", F.col("create_date").cast("date"))
     offered = materialize(logs.where(F.isnotnull("log_date")))
-    archived = read_archive(lines.sparkSession, path)
-    rivals = offered.unionByName(archived.where(F.col("log_date").isin(days_in(offered))))
+    days = (f"log_date={day}" for day in days_in(offered))
+    rivals = offered.unionByName(read_stored(lines.sparkSession, path, _ARCHIVE_SCHEMA, days))
     winner_per_day = rivals.groupBy("log_date").agg(F.max("extract_date").alias("extract_date"))
     winning = offered.join(F.broadcast(winner_per_day), ["log_date", "extract_date"], "semi")
     replace_partitions(winning, path, ["log_date"])

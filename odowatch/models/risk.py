@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from odowatch.functions.counts import log_counts, sum_if
 from odowatch.functions.flags import is_good
-from odowatch.functions.periods import LOOKBACK_DAYS
+from odowatch.functions.periods import PERIOD_DAYS
 from odowatch.plans.logs import count_per_user_day, dated
 from odowatch.workspace import checkpoint
 
-PERIOD_DAYS = LOOKBACK_DAYS + 1
 RIDGE = 1e-3
 # Partial sums are added in no fixed order, which disturbs the digits beyond these.
 RISK_DECIMALS = 8

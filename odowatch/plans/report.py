@@ -6,11 +6,11 @@ up, so the same steps serve one period, a range of run dates and a stream.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odowatch.functions.counts import COUNT_COLUMNS, sum_if, sums
-from odowatch.functions.periods import Period, trailing_run_dates
+from odowatch.functions.periods import PERIOD_DAYS, Period
 from odowatch.operators.skew import join_lookup
 from odowatch.plans.logs import count_per_user, dated, identified
 from odowatch.plans.profiles import CONTACT_COLUMNS, with_contacts
@@ -69,14 +69,28 @@ def report_from_counts(counts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def trailing_reports(logs: DataFrame, profiles: DataFrame, run_dates: Period) -> DataFrame:
-    """The trailing report of every run date. Daily tallies, not logs, are repeated for each."""
-    keys = ["run_date", "user_id"]
+    """The trailing report of every run date.
+
+    A day's tallies are added when it enters the period and taken off when it leaves. Each running
+    sum holds until the next such change, so no day is counted once per run date that covers it.
+    """
+    changes = tally(dated(logs), ["log_date", "user_id"]).selectExpr(
+        "user_id",
+        "event_type",
+        f"stack(2, log_date, under_zero, other_logs, log_date + {PERIOD_DAYS}, -under_zero,"
+        " -other_logs) AS (since, under_zero, other_logs)",
+    )
+    in_time = Window.partitionBy("user_id", "event_type").orderBy("since")
+    running_sums = {name: F.sum(name).over(in_time) for name in ("under_zero", "other_logs")}
+    days = F.date_diff(F.lead("since").over(in_time), "since")
     per_run = (
-        tally(dated(logs), ["log_date", "user_id"])
-        .withColumn("run_date", F.explode(trailing_run_dates(F.col("log_date"))))
+        changes.withColumns({**running_sums, "days": days})
+        .where("days > 0 AND under_zero + other_logs > 0")
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .withColumn("run_date", F.date_add("since", "days_later"))
         .where(run_dates.covers_day("run_date"))
     )
-    return _report(add_tallies(per_run, keys), keys, profiles)
+    return _report(per_run, ["run_date", "user_id"], profiles)
 
 
 def daily_reports(logs: DataFrame, profiles: DataFrame) -> DataFrame:

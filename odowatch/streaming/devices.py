@@ -12,7 +12,7 @@ from odowatch.functions.counts import sums
 from odowatch.functions.faults import fault_name, is_fault_log, is_raise
 from odowatch.functions.flags import is_good
 from odowatch.operators.skew import join_lookup
-from odowatch.sources.stored import MergeTable, days_in
+from odowatch.sources.stored import MergeTable
 from odowatch.streaming.job import TableJob
 from odowatch.workspace import checkpoint
 
@@ -147,14 +147,20 @@ class UnclearedFaults(TableJob):
         def update() -> DataFrame:
             arrived = checkpoint(batch.distinct())
             # A clear answers raises of its own day and of the day before.
-            changed = {day - timedelta(back) for day in days_in(arrived) for back in (0, 1)}
-            stored = self._table.read(changed | {day + timedelta(1) for day in changed})
+            changed_days = _days_and_neighbours(arrived, -1)
+            stored = self._table.read_days_of(_days_and_neighbours(changed_days, 1))
             marks = arrived.unionByName(stored.select(*self._MARK)).distinct()
-            return _with_is_open(marks).where(F.col("log_date").isin(changed))
+            return _with_is_open(marks).join(F.broadcast(changed_days), "log_date", "semi")
 
         self._table.merge(batch_no, update)
 
 
+def _days_and_neighbours(rows: DataFrame, shift: int) -> DataFrame:
+    """The distinct days of ``rows``, and those ``shift`` days from them."""
+    both = F.array("log_date", F.date_add("log_date", shift))
+    return rows.select(F.explode(both).alias("log_date")).distinct()
+
+
 def _with_is_open(marks: DataFrame) -> DataFrame:
     """Flag the unanswered raises.
 

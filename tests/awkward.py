@@ -36,7 +36,8 @@ TIMES_OF_DAY = [
     timedelta(days=1, microseconds=-1),
 ]
 IN_DAYLIGHT_SAVING_GAP = datetime(2023, 3, 12, 2, 30)
-ODD_MOMENTS = [None, datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 30), IN_DAYLIGHT_SAVING_GAP]
+RESET_CLOCKS = [datetime(2000, 1, 1), datetime(1969, 12, 31, 23, 30), datetime(1, 2, 1)]
+ODD_MOMENTS = [None, *RESET_CLOCKS, IN_DAYLIGHT_SAVING_GAP]
 DELAYS = [timedelta(hours=hours) for hours in (-5, 0, 0, 6, 24, 30, 400)]
 
 HEADER = ",user_id,event_type,create_date,physical_odometer_km,odometer_km"
