@@ -254,7 +254,7 @@ USER_TYPE_EFFECTS = f"""
 
 EXCEPTION_STREAKS = f"""
     WITH readings AS (
-        SELECT *, count(*) FILTER (is_good) OVER (
+        SELECT *, sum(is_good::INT) OVER (
             PARTITION BY user_id ORDER BY create_date, is_exception ROWS UNBOUNDED PRECEDING
         ) - is_good::INT AS stretch
         FROM {DATED} WHERE is_exception OR is_good
@@ -332,7 +332,7 @@ FAULT_EPISODES = f"""
         UNION ALL
         SELECT user_id, event_type[:-6], create_date, true FROM {CLEARS}
     ), numbered AS (
-        SELECT *, count(*) FILTER (is_clear) OVER (
+        SELECT *, sum(is_clear::INT) OVER (
             PARTITION BY user_id, fault ORDER BY create_date, is_clear ROWS UNBOUNDED PRECEDING
         ) - is_clear::INT AS episode
         FROM marks

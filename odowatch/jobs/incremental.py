@@ -21,7 +21,7 @@ from odowatch.sources.stored import AppendTable, MergeTable
 def arrival_batches(history: DataFrame, cutoffs: Sequence[date | datetime]) -> dict[int, DataFrame]:
     """Cut the log by ``received_at`` into batches numbered from 1, each ending before a cutoff.
 
-    The numbers of earlier batches stay the same when cutoffs are added at the end.
+    The last batch takes all the rest. A log that still grows needs `received_between` with an end.
     """
     spans = enumerate(pairwise([None, *cutoffs, None]), start=1)
     return {batch_no: received_between(history, *span) for batch_no, span in spans}

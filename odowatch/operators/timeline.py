@@ -2,7 +2,8 @@
 
 An ordinary key's rows fit into one window. A hot key, such as the profile that all unidentified
 vehicles share, would put a large part of the table into one task. Its timeline is cut into time
-slices instead, and only the first and last values of each slice are passed between them.
+slices instead, and only the first and last values of each slice are passed between them. Rows
+of one key that share an instant but differ otherwise always stay in one slice.
 """
 
 import math

@@ -53,7 +53,7 @@ STREAM_EXCEPTION_BURSTS = f"""
                       > INTERVAL 1 HOUR AS follows_gap
         FROM {DATED} WHERE is_exception
     ), numbered AS (
-        SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY user_id ORDER BY create_date) n
+        SELECT *, sum(if(follows_gap, 1, 0)) OVER (PARTITION BY user_id ORDER BY create_date) n
         FROM gaps
     )
     SELECT user_id, min(create_date) AS started_at, max(create_date) AS ended_at,

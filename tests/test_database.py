@@ -1,14 +1,15 @@
 """Extracting over JDBC, from an in-memory Derby database inside the test's own JVM."""
 
+import json
 import uuid
 from contextlib import closing
 from unittest.mock import patch
 
 import pytest
 
+from odowatch.cli import main
 from odowatch.functions.periods import Period
 from odowatch.jobs.extraction import extract_logs
-from odowatch.jobs.nightly import run_nightly
 from odowatch.sources import database
 from odowatch.sources.database import DatabaseSource
 from odowatch.sources.schemas import LOG_COLUMNS
@@ -61,9 +62,12 @@ def url(spark):
     return url
 
 
-def test_the_nightly_job_runs_from_a_database(spark, url, tmp_path):
-    reports = run_nightly(DatabaseSource(spark, url), fleet.RUN_DATE, str(tmp_path))
-    assert [csv_text(report.path) for report in reports] == [fleet.TRAILING_CSV, fleet.DAILY_CSV]
+def test_the_nightly_job_runs_from_a_database(url, tmp_path, capsys):
+    settings = tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": url, "connections": 3}))
+    main(["nightly", f"--database={settings}", "--run-date=2024-01-20", f"--output={tmp_path}"])
+    paths = capsys.readouterr().out.splitlines()
+    assert [csv_text(path) for path in paths] == [fleet.TRAILING_CSV, fleet.DAILY_CSV]
 
 
 def test_only_the_needed_rows_and_columns_leave_the_database(spark, url, fleet_dir, capsys):
