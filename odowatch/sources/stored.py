@@ -162,7 +162,7 @@ class MergeTable(_BatchTable):
             return
         changed = update().select(*self.schema.names)
         if self.is_new():
-            self._publish(batch_id, changed)
+            self._publish_first(batch_id, changed)
         else:
             changed.write.parquet(self._staged.folder, mode="overwrite")
             self._staged.record(batch_id)
@@ -187,6 +187,14 @@ class MergeTable(_BatchTable):
             if batch_id not in self.finished:
                 self._publish(batch_id, read_stored(self.spark, self._staged.folder, self.schema))
 
+    def _publish_first(self, batch_id: object, rows: DataFrame) -> None:
+        """The first batch reads nothing and needs no staging, but only it can redo its own days."""
+        begun = Ledger(self.spark, f"{self.folder}/first")
+        if self.day and not begun.is_empty() and batch_id not in begun:
+            raise RuntimeError(f"{self.folder}: finish batch {begun.entries()[0]} first")
+        begun.record(batch_id)
+        self._publish(batch_id, rows)
+
     def _publish(self, batch_id: object, rows: DataFrame) -> None:
         if self.day:
             replace_partitions(rows, self._data, [self.day])

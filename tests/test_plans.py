@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from odowatch.catalog import QUERIES
-from odowatch.plans.logs import flag_logs
-from odowatch.plans.report import exception_details, figures, tally
+from odowatch.defaults import RUN_DATE
+from odowatch.functions.periods import Period
+from odowatch.plans.logs import flag_logs, read_logs
+from odowatch.plans.report import exception_details, figures, tally, trailing_reports
 from odowatch.sources.tables import ParquetSource
 from tests.support import assert_same, session_settings
 
@@ -34,6 +36,12 @@ def test_the_report_reads_four_columns_of_its_period_once(spark, small_dir):
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop|Broadcast", plan)
 
 
+def test_a_range_of_reports_reads_the_log_once(spark, small_dir):
+    logs, profiles = read_logs(spark, small_dir), QUERIES["user_profiles"](spark, small_dir)
+    reports = trailing_reports(logs, profiles, Period.trailing(RUN_DATE))
+    assert len(log_scans(final_plan(reports))) == 1
+
+
 def test_a_log_kept_by_day_is_pruned_to_the_period(spark, fleet_dir, tmp_path):
     history = ParquetSource(spark, fleet_dir).history()
     by_day = history.withColumn("log_date", F.to_date("create_date")).write.partitionBy("log_date")

@@ -95,7 +95,7 @@ def test_the_log_store_keeps_every_row_once(spark, awkward_dir, tmp_path):
     }
 
 
-@pytest.mark.parametrize("records", [0, 1, 2], ids=["first batch", "staging", "publishing"])
+@pytest.mark.parametrize("records", range(4), ids=["start", "first batch", "staging", "publishing"])
 def test_daily_counts_survive_a_stop(spark, awkward_dir, tmp_path, records):
     def merge_all():
         for batch_no, batch in arrival_batches(read_logs(spark, awkward_dir), [RUN_DATE]).items():
@@ -109,6 +109,14 @@ def test_daily_counts_survive_a_stop(spark, awkward_dir, tmp_path, records):
     assert_same(DailyCounts(spark, str(tmp_path)).read(), expected)
 
 
+def test_no_batch_overtakes_a_half_written_first_one(spark, tmp_path):
+    counts = DailyCounts(spark, str(tmp_path))
+    with stop_before_record(skip=1):
+        counts.merge(1, flagged(spark, [log(1, "2024-01-01", 5)]))
+    with pytest.raises(RuntimeError, match="finish batch 1 first"):
+        counts.merge(2, flagged(spark, [log(1, "2024-01-02", 5)]))
+
+
 def test_a_merge_finishes_a_stopped_one_and_leaves_other_days_alone(spark, tmp_path):
     counts = DailyCounts(spark, str(tmp_path))
     counts.merge(1, flagged(spark, [log(1, "2024-01-01", 5), log(1, "2024-01-02", 5)]))
