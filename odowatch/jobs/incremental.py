@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odowatch.functions.clock import instant
-from odowatch.functions.counts import COUNT_COLUMNS, log_counts, sums
+from odowatch.functions.counts import COUNT_COLUMNS, sums
 from odowatch.functions.periods import Period
 from odowatch.plans.logs import dated
 from odowatch.plans.report import report_from_counts
@@ -82,9 +82,15 @@ class DailyCounts:
 
     def merge(self, batch_no: int, logs: DataFrame) -> None:
         """Add a batch of flagged logs to the counts, unless it was added before."""
-        batch = F.lit(batch_no).cast("bigint")
-        counts = dated(logs).groupBy(*self.KEYS).agg(*log_counts())
-        changes = counts.withColumns({"first_batch": batch, "last_batch": batch})
+        # Each log is a count of one, so the batch and the stored rows share a single shuffle.
+        changes = dated(logs).selectExpr(
+            *self.KEYS,
+            "1L AS logs",
+            "bigint(is_exception) AS exceptions",
+            "bigint(is_under_zero) AS under_zero",
+            f"{batch_no:d}L AS first_batch",
+            f"{batch_no:d}L AS last_batch",
+        )
         self.table.upsert(batch_no, changes, self._add_up)
 
     def read(self) -> DataFrame:

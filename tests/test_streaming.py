@@ -103,3 +103,20 @@ def test_late_logs_go_to_the_side_table_unchanged(spark, tmp_path):
     late = log(1, "2024-01-05 10:30", 7, None, received="2024-01-06 10:30:00.000001")
     assert arrivals.deliver(on_time, late) == [(at("2024-01-05 10:00"), 1, 1, 1, 0)]
     assert rows_of(arrivals.job().read_late_logs().drop("batch_no")) == [late]
+
+
+def test_a_running_job_takes_new_files_and_current_accounts(spark, tmp_path):
+    arrivals = Arrivals(spark, TrailingAccounts, tmp_path, users=[(1, None, None, None, 10)])
+    job = arrivals.job()
+    running = job.start(every="100 milliseconds", files_per_batch=1)
+    try:
+        for user_id in (1, 2):
+            # A file is written under a hidden name first, so that the job never sees half of it.
+            hidden = add_file(arrivals.data_dir, "history", [log(user_id, "2024-01-05", 0)], "_new")
+            hidden.rename(hidden.with_stem(f"user-{user_id}"))
+            running.processAllAvailable()
+            new_user = (user_id + 1, None, None, None, 10)
+            add_file(arrivals.data_dir, "users", [new_user], f"user-{user_id + 1}")
+    finally:
+        running.stop()
+    assert rows_of(job.read().drop("run_date")) == [(10, 2, 2, 0)] * 9
