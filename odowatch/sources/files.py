@@ -1,6 +1,8 @@
-"""Marker files and folder listings, on any file system that the session can reach."""
+"""Small files and folder listings, on any file system that the session can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,6 +31,31 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, and create the folders above it."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that the session would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent``, which is removed with its content when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def names(spark: SparkSession, folder: str, stem: str) -> Iterator[str]:
     """The names of the folder's entries that begin with ``stem``, fetched as they are needed."""
     file_system, location = _locate(spark, folder)

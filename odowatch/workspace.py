@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from odowatch.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[..., DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may lack one."""
@@ -35,7 +42,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, so later plans can prune it and know its true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(shared_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize` whose tables last only until the block ends.
+
+    It also takes options of the Parquet writer.
+    """
+    with files.own_folder(spark, shared_folder(spark)) as folder:
+        yield partial(_store, folder)
+
+
+def _store(folder: str, rows: DataFrame, **options: str) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
