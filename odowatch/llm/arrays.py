@@ -112,6 +112,8 @@ class SparseRows:
         return type(self)(bounds, owners_of(self.bounds)[order], self.values[order])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if not len(self.values):
+            return np.zeros((len(self), dense.shape[1]), dense.dtype)
         lanes = bounds_of(np.maximum(1, -(-np.diff(self.bounds) // LANE)))
         columns = spread(self.columns, self.bounds, lanes * LANE).reshape(-1, LANE)
         values = spread(self.values.astype(dense.dtype), self.bounds, lanes * LANE)

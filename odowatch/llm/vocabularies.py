@@ -68,7 +68,7 @@ class PieceEncoder:
 
     def __call__(self, pieces: pa.Array, bounds: np.ndarray) -> Tokens:
         """The tokens of the texts that consist of ``pieces[bounds[i]:bounds[i + 1]]``."""
-        coded = pa.chunked_array([self._known, pieces]).dictionary_encode().combine_chunks()
+        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
         new = coded.dictionary[len(self._known) :]
         encoded = [self._encode(new[span].to_pylist()) for span in byte_spans(new)]
         ids = pa.concat_arrays([self._ids, *encoded])
