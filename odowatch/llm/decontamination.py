@@ -43,7 +43,7 @@ class LeakRules:
     """
 
     rank: int = 128
-    min_cosine: float = 0.55
+    min_cosine: float = 0.4
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.7

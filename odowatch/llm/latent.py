@@ -47,7 +47,7 @@ def cut_passages(terms: Words, longest: int = PASSAGE_TERMS) -> Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The inverse passage frequency of each term bucket, and the leading right singular vectors."""
+    """Each term bucket's inverse frequency, and a basis of the leading right singular vectors."""
 
     idf: np.ndarray
     basis: np.ndarray
@@ -69,16 +69,24 @@ def fit_latent_space(
     Both tables weigh the same in total, so that a small focus, such as a benchmark, keeps
     directions of its own beside a corpus of any size. The random basis is first turned towards the
     focus, which is cheap. Then the corpus is read once per pass, besides once for the frequencies.
+
+    Directions that many passages of the focus share, such as their language or a template, tell
+    nothing about any one of them, and are scaled down to the strength of an ordinary direction.
     """
     context = corpus.sparkSession.sparkContext
     corpus, focus = corpus.select("text"), focus.select("text")
     idf = context.broadcast(_inverse_frequencies(corpus.union(focus)))
     noise = np.random.default_rng(seed).standard_normal((COLUMNS, rank + OVERSAMPLING))
-    product = _gram_product(focus, idf, noise) + 1e-9 * noise
+    product = _gram_product(focus, idf, noise)[0] + 1e-9 * noise
     for _ in range(passes):
-        basis, _ = np.linalg.qr(product)
-        product = _gram_product(focus, idf, basis) + _gram_product(corpus, idf, basis)
-    return LatentSpace(idf.value, _eigenvectors(basis, product)[:, :rank].astype(np.float32))
+        basis = np.linalg.qr(product).Q
+        of_focus, focus_passages = _gram_product(focus, idf, basis)
+        product = of_focus + _gram_product(corpus, idf, basis)[0]
+    leading = np.linalg.svd(_gram_root(basis, product), full_matrices=False).U[:, :rank]
+    turn, strengths, _ = np.linalg.svd(leading.T @ _gram_root(basis, of_focus), full_matrices=False)
+    ordinary = max(np.median(strengths), focus_passages**-0.5)
+    damped = leading @ turn * (ordinary / np.maximum(strengths, ordinary))
+    return LatentSpace(idf.value, damped.astype(np.float32))
 
 
 def _buckets(terms: Words) -> np.ndarray:
@@ -86,10 +94,10 @@ def _buckets(terms: Words) -> np.ndarray:
 
 
 def _tf_idf(passages: Passages, idf: np.ndarray) -> SparseRows:
-    """With a sign per bucket, terms that share a column cancel out on average."""
+    """Repeats at most double a weight. Buckets have signs, so those in one column cancel out."""
     counts = passages.counts
     signs = (counts.columns & COLUMNS).astype(np.float32) * (2 / COLUMNS) - 1
-    values = counts.values * idf.take(counts.columns) * signs
+    values = 2 * counts.values / (1 + counts.values) * idf.take(counts.columns) * signs
     return SparseRows(counts.bounds, counts.columns & (COLUMNS - 1), values)
 
 
@@ -105,8 +113,8 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return np.log1p(1 / (shares + RARE_SHARE)).astype(np.float32)
 
 
-def _gram_product(texts: DataFrame, idf: Broadcast, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis / len(A)`` for the matrix ``A`` of the texts' passages."""
+def _gram_product(texts: DataFrame, idf: Broadcast, basis: np.ndarray) -> tuple[np.ndarray, float]:
+    """``A.T @ A @ basis / len(A)`` and ``len(A)``, for the matrix ``A`` of the texts' passages."""
     shared = texts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis, np.float32))
     width = basis.shape[1]
 
@@ -117,12 +125,16 @@ def _gram_product(texts: DataFrame, idf: Broadcast, basis: np.ndarray) -> np.nda
 
     totals = sum_arrays(texts, multiply, (COLUMNS + 1, width), np.float32).astype(np.float64)
     shared.unpersist()
-    return totals[:-1] / max(1, totals[-1, 0])
+    passages = max(1, totals[-1, 0])
+    return totals[:-1] / passages, passages
+
 
+def _gram_root(basis: np.ndarray, product: np.ndarray) -> np.ndarray:
+    """``R`` such that ``R @ R.T`` approximates a Gram matrix, from its ``product`` with ``basis``.
 
-def _eigenvectors(basis: np.ndarray, product: np.ndarray) -> np.ndarray:
-    """Of the Nyström approximation to the Gram matrix, given its ``product`` with ``basis``."""
+    This is the Nyström approximation, which needs no further pass.
+    """
     shifted = product + 1e-6 * basis
     core = basis.T @ shifted
     values, vectors = np.linalg.eigh((core + core.T) / 2)
-    return np.linalg.svd(shifted @ vectors / np.sqrt(np.abs(values)), full_matrices=False).U
+    return shifted @ vectors / np.sqrt(np.abs(values))
