@@ -1,19 +1,20 @@
 """Looking backwards and forwards along each key's timeline.
 
 An ordinary key's rows fit into one window. A hot key, such as the profile that all unidentified
-vehicles share, would put a large part of the table into one task. Its timeline is cut into time
-slices instead, and only the first and last values of each slice are passed between them. Rows
-of one key that share an instant but differ otherwise always stay in one slice.
+vehicles share, would put a large part of the table into one task. Its timeline is range-partitioned
+into slices of about equally many rows instead, however they crowd in time, and only the first and
+last values of each slice are passed between them.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from odowatch.functions.clock import SECONDS_PER_DAY, time_slice
 from odowatch.operators.skew import hot_keys
+from odowatch.workspace import materialize
+
+PREVIOUS, NEXT = "previous", "next"
 
 
 def with_neighbours(
@@ -25,76 +26,68 @@ def with_neighbours(
 ) -> DataFrame:
     """Add each row's nearest non-null ``values`` in the earlier and in the later rows of its key.
 
-    ``order`` starts with a timestamp, and neither it nor the keys may be null. Every column ``x``
-    of ``values`` yields ``previous_x`` and ``next_x``; Spark computes only those that are used.
+    Neither the keys nor the columns of ``order`` may be null. Every column ``x`` of ``values``
+    yields ``previous_x`` and ``next_x``; Spark computes only those that are used.
     ``next_order`` may break ties differently for looking ahead.
 
     Identical rows of a hot key come back as one. ``copies`` tells how many a row stands for.
     """
-    next_order = next_order or order
+    passes = {tuple(order): [PREVIOUS]}
+    passes.setdefault(tuple(next_order or order), []).append(NEXT)
     hot = hot_keys(rows, keys[0])
     is_hot = F.col(keys[0]).isin(*hot)
     ordinary = rows.where(~is_hot).withColumn("copies", F.lit(1).cast("bigint"))
-    ordinary = ordinary.withColumns(_neighbours(keys, order, next_order, values))
+    for its_order, sides in passes.items():
+        window = Window.partitionBy(*keys).orderBy(*its_order)
+        ordinary = ordinary.withColumns(_neighbours(window, sides, values))
     if not hot:
         return ordinary
 
-    sliced = (
-        rows.where(is_hot)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_slice", time_slice(F.col(order[0]), _slice_seconds(max(hot.values()))))
-        .repartition(*keys, "_slice")
-    )
-    # Ordering by copies too makes both readers of the slices need, and share, the same shuffle.
-    stitched = _across_slices(sliced, keys, [*order, "copies"], [*next_order, "copies"], values)
-    return ordinary.unionByName(stitched.select(*ordinary.columns))
-
+    counted = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    for its_order, sides in passes.items():
+        sliced = slice_rows(counted, keys, its_order)
+        counted = _across_slices(sliced, keys, its_order, sides, values)
+    return ordinary.unionByName(counted.select(*ordinary.columns))
 
-def _slice_seconds(row_count: int) -> int:
-    """A width at which both the slices and the rows in each grow as the root of the row count."""
-    slices_per_day = max(1, math.isqrt(row_count) // 10)
-    return max(1, SECONDS_PER_DAY // slices_per_day)
 
-
-def _neighbours(
-    keys: Sequence[str], order: Sequence[str], next_order: Sequence[str], values: Sequence[str]
-) -> dict[str, Column]:
-    window = Window.partitionBy(*keys)
-    return {
-        **{f"previous_{value}": _previous(value, window.orderBy(*order)) for value in values},
-        **{f"next_{value}": _next(value, window.orderBy(*next_order)) for value in values},
-    }
+def slice_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises along each timeline. It is stored, so that retries agree."""
+    ranges = rows.repartitionByRange(*keys, *order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def _across_slices(
     sliced: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    next_order: Sequence[str],
+    sides: Sequence[str],
     values: Sequence[str],
 ) -> DataFrame:
     """Neighbours within each slice, or else the nearest value of another slice."""
     slice_keys = [*keys, "_slice"]
     between = Window.partitionBy(*keys).orderBy("_slice")
     ends, beyond = [], {}
-    for value in values:
-        is_set = F.isnotnull(value)
-        ends.append(F.max_by(value, F.when(is_set, F.struct(*order))).alias(f"_last_{value}"))
-        ends.append(F.min_by(value, F.when(is_set, F.struct(*next_order))).alias(f"_first_{value}"))
-        beyond[f"_beyond_previous_{value}"] = _previous(f"_last_{value}", between)
-        beyond[f"_beyond_next_{value}"] = _next(f"_first_{value}", between)
+    for side in sides:
+        outermost = F.max_by if side == PREVIOUS else F.min_by
+        for value in values:
+            name = f"_beyond_{side}_{value}"
+            ends.append(outermost(value, F.when(F.isnotnull(value), F.struct(*order))).alias(name))
+            beyond[name] = _nearest(name, side, between)
     borders = sliced.groupBy(*slice_keys).agg(*ends).withColumns(beyond)
-    within = _neighbours(slice_keys, order, next_order, values)
-    return sliced.join(borders, slice_keys, "left").withColumns(
-        {name: F.coalesce(nearest, f"_beyond_{name}") for name, nearest in within.items()}
-    )
+    within = _neighbours(Window.partitionBy(*slice_keys).orderBy(*order), sides, values)
+    nearest = {name: F.coalesce(inside, f"_beyond_{name}") for name, inside in within.items()}
+    return sliced.join(borders, slice_keys, "left").withColumns(nearest).drop(*beyond)
 
 
-def _previous(column: str, window: WindowSpec) -> Column:
-    return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+def _neighbours(
+    window: WindowSpec, sides: Sequence[str], values: Sequence[str]
+) -> dict[str, Column]:
+    return {f"{side}_{value}": _nearest(value, side, window) for side in sides for value in values}
 
 
-def _next(column: str, window: WindowSpec) -> Column:
+def _nearest(column: str, side: str, window: WindowSpec) -> Column:
+    if side == PREVIOUS:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
     # first() over the following rows would rescan the rest of the window for every row.
     return F.expr(f"lead(`{column}`) IGNORE NULLS").over(window)

@@ -14,7 +14,7 @@ from odowatch.operators.components import connected_components
 from odowatch.operators.numbering import with_row_index, with_running_total
 from odowatch.operators.quantiles import group_medians, quantile, rank_values
 from odowatch.operators.skew import hot_keys, join_lookup, repeat_rows
-from odowatch.operators.timeline import with_neighbours
+from odowatch.operators.timeline import slice_rows, with_neighbours
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -77,6 +77,15 @@ def test_copies_of_a_hot_key_are_counted_not_sorted(spark):
     assert rows_of(found.select("copies", "previous_moment", "next_moment")) == [(1000, None, None)]
 
 
+def test_a_hot_key_at_one_instant_is_sliced_evenly(spark):
+    table = spark.range(9000).selectExpr("1L AS key", "TIMESTAMP_NTZ '2024-01-01' AS moment", "id")
+    sizes = rows_of(slice_rows(table, ["key"], ["moment", "id"]).groupBy("_slice").count())
+    assert len(sizes) == 3 and all(size < 4500 for _, size in sizes)
+    found = with_neighbours(table, ["key"], ["moment", "id"], ["id"])
+    ids = [None, *range(9000), None]
+    assert rows_of(found.select("id", "previous_id", "next_id")) == list(zip(ids[1:], ids, ids[2:]))
+
+
 def test_quantiles_are_exact(spark):
     random = Random(7)
     groups = {key: [random.randrange(30) / 4 for _ in range(key)] for key in (1, 2, 3, 10, 41, 400)}
