@@ -12,13 +12,19 @@ from odowatch.catalog import QUERIES, date_parameters
 from odowatch.functions.flags import STANDARD_RULE, ExceptionRule
 from odowatch.jobs import extracts, reruns
 from odowatch.jobs.directory import UserDirectory, store_user_versions
-from odowatch.jobs.incremental import DailyCounts, LogStore, received_between
+from odowatch.jobs.incremental import BatchOrderError, LoadedLogs
 from odowatch.jobs.nightly import run_nightly
-from odowatch.jobs.publishing import MissingReportError, hand_over
-from odowatch.jobs.validation import BrokenKeyError
-from odowatch.plans.logs import flag_logs
+from odowatch.jobs.publishing import (
+    NIGHTLY_REPORTS,
+    MissingReportError,
+    hand_over,
+    publish_from_counts,
+)
+from odowatch.jobs.validation import BrokenKeyError, require_unique_ids
+from odowatch.plans.profiles import build_profiles
 from odowatch.session import build_session
 from odowatch.sources import schemas
+from odowatch.sources.batch_tables import unused_folders
 from odowatch.sources.database import DatabaseSource
 from odowatch.sources.tables import ParquetSource, SchemaMismatchError, Source
 from odowatch.streaming.counts import DailyReports, HourlyCounts, TrailingAccounts
@@ -42,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.run(build_session(), args)
-    except (BrokenKeyError, MissingReportError, SchemaMismatchError) as error:
+    except (BatchOrderError, BrokenKeyError, MissingReportError, SchemaMismatchError) as error:
         raise SystemExit(f"odowatch: {error}") from error
 
 
@@ -70,11 +76,34 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Take one batch of newly received logs into the log table and the daily counts."""
-    batch = received_between(ParquetSource(spark, args.data).history(), args.since, args.until)
-    LogStore(spark, args.output).load(args.batch_no, batch)
-    counts = DailyCounts(spark, f"{args.output}/daily_counts")
-    counts.merge(args.batch_no, flag_logs(batch, _rule(args)))
+    """Take the logs received since the last load into the log table and the daily counts."""
+    history = ParquetSource(spark, args.data).history()
+    LoadedLogs(spark, args.output).load(history, args.until, args.since, _rule(args))
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Publish both reports of a run date from the loaded counts, and print their paths."""
+    source, loaded = _source(spark, args), LoadedLogs(spark, args.loaded)
+    if loaded.counts.table.version().batch_no < max(1, loaded.store.table.version().batch_no):
+        raise SystemExit(f"odowatch: finish a load into {args.loaded} first")
+    users, accounts = source.users(), source.accounts()
+    require_unique_ids(users, "users")
+    require_unique_ids(accounts, "accounts")
+    profiles = build_profiles(users, accounts)
+    for kind in NIGHTLY_REPORTS:
+        print(publish_from_counts(kind, loaded, profiles, args.run_date, args.output).path)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the loaded log's old days, and print those days."""
+    for day in LoadedLogs(spark, args.output).store.compact(args.run_date):
+        print(day)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a table no longer uses, and that may be removed between runs."""
+    for folder in unused_folders(spark, args.output):
+        print(folder)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -154,10 +183,14 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--csv", help="folder in which to also publish the reports as CSV")
 
     load = command("load", _load, parquet, rule)
-    load.add_argument("--batch-no", type=int, required=True)
-    load.add_argument("--since", type=datetime.fromisoformat, help="the previous batch's --until")
+    load.add_argument("--since", type=datetime.fromisoformat, help="where the first load begins")
     load.add_argument("--until", type=datetime.fromisoformat, required=True)
 
+    report = command("report", _report, source, run_date)
+    report.add_argument("--loaded", required=True, help="the --output of load")
+
+    command("compact", _compact, run_date)
+    command("unused", _unused)
     command("archive", _archive, parquet)
     command("directory", _directory, parquet)
 

@@ -1,13 +1,13 @@
 """What the saved user snapshots tell: a directory of everyone ever seen, and their versions."""
 
-import uuid
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odowatch.functions.literals import look_up_day
-from odowatch.sources.stored import MergeTable, days_in, read_stored
+from odowatch.sources.batch_tables import MergeTable
+from odowatch.sources.stored import days_in, read_stored
 
 USER_DETAILS = ("first_name", "last_name", "email", "account_id")
 
@@ -35,7 +35,7 @@ class UserDirectory:
             F.col("extract_date").alias("first_seen"),
             F.col("extract_date").alias("last_seen"),
         )
-        self.table.upsert(uuid.uuid4().hex, sightings, _latest_sightings)
+        self.table.upsert(self.table.version().batch_no + 1, sightings, _latest_sightings)
 
     def read(self) -> DataFrame:
         """The directory."""

@@ -4,18 +4,18 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odowatch.functions.clock import instant
 from odowatch.functions.counts import COUNT_COLUMNS, sums
+from odowatch.functions.flags import STANDARD_RULE, ExceptionRule
 from odowatch.functions.periods import Period
-from odowatch.plans.logs import dated
+from odowatch.plans.logs import dated, flag_logs
 from odowatch.plans.report import report_from_counts
-from odowatch.session import run_together
+from odowatch.sources.batch_tables import AppendTable, MergeTable
 from odowatch.sources.schemas import HISTORY
-from odowatch.sources.stored import AppendTable, MergeTable
 
 
 def arrival_batches(history: DataFrame, cutoffs: Sequence[date | datetime]) -> dict[int, DataFrame]:
@@ -38,35 +38,60 @@ def received_between(
     return history
 
 
+class BatchOrderError(ValueError):
+    """A batch would repeat logs that are loaded already, or skip some."""
+
+
 class LogStore:
-    """The logs kept by day, and a quarantine for those that lack a user or a time."""
+    """The logs kept by day, and beside them a quarantine for those that lack a user or a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = StructType([*HISTORY.schema]).add("log_date", "date")
-        with_reason = StructType([*schema]).add("reason", "string")
-        self.logs = AppendTable(spark, f"{folder}/logs", schema, day="log_date")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", with_reason)
+        schema = StructType([*HISTORY.schema]).add("log_date", "date").add("reason", "string")
+        self.table = AppendTable(spark, folder, schema, day="log_date")
 
-    def load(self, batch_no: int, history: DataFrame) -> None:
-        """Store a batch of raw logs unchanged. Parts of it that were loaded before are skipped."""
+    def load(self, batch_no: int, history: DataFrame, until: datetime | None = None) -> None:
+        """Store a batch of raw logs unchanged, in one pass, unless it was loaded before."""
         lacks = (F.when(F.isnull(name), f"missing_{name}") for name in ("user_id", "create_date"))
         rows = history.withColumns(
-            {"log_date": F.col("create_date").cast("date"), "reason": F.concat_ws(",", *lacks)}
-        )
-        run_together(
-            history.sparkSession,
-            lambda: self.logs.append(batch_no, dated(rows)),
-            lambda: self.quarantine.append(batch_no, rows.where(F.col("reason") != "")),
+            {
+                "log_date": F.col("create_date").cast("date"),
+                "reason": F.nullif(F.concat_ws(",", *lacks), F.lit("")),
+            }
         )
+        self.table.append(batch_no, rows, _status(), note=until and until.isoformat())
+
+    def logs(self, after_batch: int = -1) -> DataFrame:
+        """The usable logs, of all batches or of the later ones."""
+        return self.table.read_after(after_batch).where(F.isnull("reason")).drop("reason")
+
+    def quarantine(self) -> DataFrame:
+        """The other logs, each with its ``reason``."""
+        return self.table.read().where(F.isnotnull("reason"))
 
     def summary(self) -> DataFrame:
         """How many logs of each batch and day were stored, and how many were set aside."""
-        written = self.logs.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return written.groupBy("batch_no", "log_date").agg(
+        per_day = self.table.read().groupBy("batch_no", "log_date")
+        return per_day.agg(
             F.count_if(F.isnull("reason")).alias("stored_logs"),
             F.count("reason").alias("quarantined_logs"),
         )
 
+    def compact(self, run_date: date) -> list[str]:
+        """`compact_history`, with the quarantine kept in files of its own."""
+        return compact_history(self.table, run_date, _status())
+
+
+def compact_history(logs: AppendTable, run_date: date, apart: Column | None = None) -> list[str]:
+    """Merge the small files that loads and late logs have left in old days, and return those days.
+
+    The days of the trailing period still change every night. They and undated logs are left alone.
+    """
+    return logs.compact(Period.trailing(run_date).first_day, apart)
+
+
+def _status() -> Column:
+    return F.when(F.isnull("reason"), "stored").otherwise("quarantined")
+
 
 class DailyCounts:
     """Stored counts per user, day and event type, from which any period can be reported."""
@@ -82,7 +107,6 @@ class DailyCounts:
 
     def merge(self, batch_no: int, logs: DataFrame) -> None:
         """Add a batch of flagged logs to the counts, unless it was added before."""
-        # Each log is a count of one, so the batch and the stored rows share a single shuffle.
         changes = dated(logs).selectExpr(
             *self.KEYS,
             "1L AS logs",
@@ -95,7 +119,7 @@ class DailyCounts:
 
     def read(self) -> DataFrame:
         """The counts, and whether the latest batch inserted, updated or kept each row."""
-        latest = max(map(int, self.table.finished.entries()), default=0)
+        latest = self.table.version().batch_no
         action = (
             F.when(F.col("first_batch") == latest, "inserted")
             .when(F.col("last_batch") == latest, "updated")
@@ -113,3 +137,33 @@ class DailyCounts:
             F.min("first_batch").alias("first_batch"),
             F.max("last_batch").alias("last_batch"),
         )
+
+
+class LoadedLogs:
+    """The log store and the daily counts that nightly loads keep in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.store = LogStore(spark, f"{folder}/logs")
+        self.counts = DailyCounts(spark, f"{folder}/daily_counts")
+
+    def load(
+        self,
+        history: DataFrame,
+        until: datetime,
+        since: datetime | None = None,
+        rule: ExceptionRule = STANDARD_RULE,
+    ) -> None:
+        """Take in the logs that were received before ``until`` and are not loaded yet.
+
+        Each batch begins where the last one ended, so ``since`` matters only to the first. The
+        source is read once; the counts are then made from the stored batch.
+        """
+        version = self.store.table.version()
+        loaded_until = version.note and datetime.fromisoformat(version.note)
+        if not loaded_until or until > loaded_until:
+            if loaded_until and since not in (None, loaded_until):
+                raise BatchOrderError(f"the next batch must begin at {loaded_until}, not {since}")
+            batch = received_between(history, loaded_until or since, until)
+            self.store.load(max(1, version.batch_no + 1), batch, until)
+        uncounted = self.store.logs(after_batch=self.counts.table.version().batch_no)
+        self.counts.merge(self.store.table.version().batch_no, flag_logs(uncounted, rule))

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from odowatch.functions.counts import COUNT_COLUMNS
 from odowatch.functions.periods import Period
+from odowatch.jobs.incremental import LoadedLogs
 from odowatch.operators.numbering import ROW_INDEX
 from odowatch.plans import display
 from odowatch.plans.report import exception_report
-from odowatch.sources.csv_files import is_complete, read_csv, write_csv
+from odowatch.sources.csv_files import is_complete, read_csv, records_that_fit, write_csv
 from odowatch.sources.stored import no_rows
 
 
@@ -58,8 +59,25 @@ def publish_report(
     in_period = logs.where(kind.period(run_date).covers_log())
     if in_period.isEmpty():
         return publish_placeholder(logs.sparkSession, kind, run_date, folder)
-    path = kind.path(folder, run_date)
-    write_csv(display.labelled(display.display_report(exception_report(in_period, profiles))), path)
+    return publish_typed(kind, exception_report(in_period, profiles), run_date, folder)
+
+
+def publish_from_counts(
+    kind: ReportKind, loaded: LoadedLogs, profiles: DataFrame, run_date: date, folder: str
+) -> PublishedReport:
+    """Write what `publish_report` would, from the stored counts and without reading the log."""
+    period = kind.period(run_date)
+    if loaded.store.table.is_empty(period.days()):
+        return publish_placeholder(profiles.sparkSession, kind, run_date, folder)
+    return publish_typed(kind, loaded.counts.report(period, profiles), run_date, folder)
+
+
+def publish_typed(
+    kind: ReportKind, report: DataFrame, run_date: date, folder: str
+) -> PublishedReport:
+    """Write a typed report in the form that its readers know."""
+    path, rows = kind.path(folder, run_date), display.display_report(report)
+    write_csv(display.labelled(rows), path, records_that_fit(rows))
     return PublishedReport(kind, path, is_placeholder=False)
 
 

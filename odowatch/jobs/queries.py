@@ -138,16 +138,6 @@ def daily_counts_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN
     return counts.read()
 
 
-def stored_counts_report(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
-) -> DataFrame:
-    """Store the trailing period's daily counts, and make the trailing report from them alone."""
-    period = Period.trailing(run_date)
-    counts = DailyCounts(spark, new_folder(spark, "daily-counts"))
-    counts.merge(1, read_logs(spark, data_dir, period))
-    return counts.report(period, user_profiles(spark, data_dir))
-
-
 def extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the saved log snapshots, and return their valid and their quarantined lines."""
     path = new_folder(spark, "ingest")

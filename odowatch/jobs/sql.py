@@ -142,8 +142,6 @@ DAILY_COUNTS_UPSERT = f"""
     FROM {DATED} GROUP BY ALL
 """
 
-STORED_COUNTS_REPORT = report(TRAILING_LOGS)
-
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _TIMESTAMP = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?"
 EXTRACT_INGEST = rf"""

@@ -18,6 +18,7 @@ from odowatch.sources import files
 # A file with line breaks inside fields cannot be split, so parts are kept small enough for one
 # task, or a spreadsheet, to open.
 RECORDS_PER_PART = 250_000
+BYTES_PER_PART = 64 * 2**20
 
 _INDEX_LABEL = ""
 _DIALECT = {
@@ -31,7 +32,14 @@ _DIALECT = {
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def records_that_fit(rows: DataFrame) -> int:
+    """How many ``rows`` a part can take even if each is as long as the longest."""
+    record = F.to_csv(F.struct("*"), {**_DIALECT, "emptyValue": ""})
+    (longest,) = rows.agg(F.max(F.octet_length(record) + 1)).first()
+    return max(1, min(RECORDS_PER_PART, BYTES_PER_PART // (longest or 1)))
+
+
+def write_csv(rows: DataFrame, path: str, records_per_part: int | None = None) -> None:
     """Write ``rows``, which carry a row index, in place of any earlier CSV at ``path``."""
     if not path.endswith(".csv"):
         raise ValueError(f"{path} is not the name of a CSV")
@@ -42,7 +50,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ]
     (
         rows.select(rows[ROW_INDEX].alias(_INDEX_LABEL), *fields)
-        .write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_PART)
+        .write.options(**_DIALECT, emptyValue="")
+        .option("maxRecordsPerFile", records_per_part or RECORDS_PER_PART)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .csv(path, mode="overwrite")

@@ -1,10 +1,11 @@
 """Small files and folder listings, on any file system that the session can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,21 +39,52 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A small file's content. Empty if it is missing, or disagrees with its checksum."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return b""
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return b""
+        raise
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that the session would give it."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-@contextmanager
-def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder in ``parent``, which is removed with its content when the block ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    try:
-        yield path
-    finally:
+class OwnFolders:
+    """Names new folders in ``parent``, and can remove those again but no others."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._parent = parent
+        self._made: set[str] = set()
+
+    def new_name(self, purpose: str) -> str:
+        """A name that nothing in ``parent`` has."""
+        self._made.add(name := f"{purpose}-{uuid.uuid4().hex}")
+        return name
+
+    def remove(self, keep: Iterable[str] = ()) -> None:
+        """Remove the folders that were named here, except those to ``keep``."""
+        for name in self._made.difference(keep):
+            self._delete(name)
+            self._made.remove(name)
+
+    def remove_inside(self, name: str, entries: Iterable[str]) -> None:
+        """Remove some ``entries`` of a folder, if it was named here."""
+        for entry in entries if name in self._made else ():
+            self._delete(f"{name}/{entry}")
+
+    def _delete(self, name: str) -> None:
+        file_system, location = _locate(self._spark, f"{self._parent}/{name}")
         file_system.delete(location, True)
 
 

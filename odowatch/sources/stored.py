@@ -1,11 +1,6 @@
-"""Plain partitioned Parquet tables that take each batch exactly once, whenever a job is stopped.
+"""Plain partitioned Parquet tables. A write replaces whole partitions, so it can be repeated."""
 
-Every write replaces whole partitions, so repeating it is harmless, and a batch is recorded as done
-only after its write. A table has one writer at a time. Its rows lie in ``<folder>/data``, where any
-Parquet reader can use them.
-"""
-
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -16,8 +11,6 @@ from pyspark.sql.types import StructType
 
 from odowatch.sources import files
 
-# The name that Spark gives the partition of a null value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet readers skip names that begin with an underscore.
 _DONE = "_done-"
 
@@ -75,129 +68,9 @@ class Ledger:
     spark: SparkSession
     folder: str
 
-    def entries(self) -> list[str]:
-        """The names of all finished units."""
-        return sorted(name.removeprefix(_DONE) for name in self._markers())
-
-    def is_empty(self) -> bool:
-        """Whether no unit is finished."""
-        return not any(self._markers())
-
     def record(self, unit: object) -> None:
         """Note that ``unit`` is finished."""
         files.touch(self.spark, f"{self.folder}/{_DONE}{unit}")
 
     def __contains__(self, unit: object) -> bool:
         return files.exists(self.spark, f"{self.folder}/{_DONE}{unit}")
-
-    def _markers(self) -> Iterator[str]:
-        return files.names(self.spark, self.folder, _DONE)
-
-
-class _BatchTable:
-    """A table in ``folder`` with a ledger of its batches, partitioned by ``day`` if given."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, day: str | None = None
-    ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.day = day
-        self.finished = Ledger(spark, f"{folder}/batches")
-        self._data = f"{folder}/data"
-
-    def is_new(self) -> bool:
-        """Whether no batch is finished yet."""
-        return self.finished.is_empty()
-
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """All rows, or those of some ``days``; the folders of other days are not even listed."""
-        return self._read(self.schema, days)
-
-    def read_days_of(self, batch: DataFrame) -> DataFrame:
-        """The rows that ``batch`` can affect: those of its days, if the table is kept by day."""
-        return self.read(days_in(batch, self.day) if self.day and not self.is_new() else None)
-
-    def _read(self, schema: StructType, days: Iterable[date | None] | None) -> DataFrame:
-        if self.is_new():
-            return no_rows(self.spark, schema)
-        only = None if days is None else [f"{self.day}={day or _NULL_PARTITION}" for day in days]
-        return read_stored(self.spark, self._data, schema, only)
-
-
-class AppendTable(_BatchTable):
-    """A table to which numbered batches are added, each in partitions of its own."""
-
-    def append(self, batch_no: int, rows: DataFrame) -> None:
-        """Add a batch, unless it was added before."""
-        if batch_no in self.finished:
-            return
-        numbered = rows.select(*self.schema.names, F.lit(batch_no).alias("batch_no"))
-        partitions = [self.day, "batch_no"] if self.day else ["batch_no"]
-        replace_partitions(numbered, self._data, partitions)
-        self.finished.record(batch_no)
-
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows of finished batches, with their ``batch_no``."""
-        rows = self._read(StructType([*self.schema]).add("batch_no", "long"), days)
-        return rows.where(f"batch_no IN ({', '.join(self.finished.entries()) or 'NULL'})")
-
-
-class MergeTable(_BatchTable):
-    """A table whose days are recomputed from their own rows and a batch.
-
-    Computing them twice would count the batch twice. They are therefore staged beside the table
-    first, and a merge that stopped while replacing them is finished from the staged rows.
-    """
-
-    def merge(self, batch_id: object, update: Callable[[], DataFrame]) -> None:
-        """Apply a batch, unless it was applied before.
-
-        ``update`` reads the table and returns all rows of the days that change, or all rows if the
-        table is not kept by day.
-        """
-        self._publish_staged()
-        if batch_id in self.finished:
-            return
-        changed = update().select(*self.schema.names)
-        if self.is_new():
-            self._publish_first(batch_id, changed)
-        else:
-            changed.write.parquet(self._staged.folder, mode="overwrite")
-            self._staged.record(batch_id)
-            self._publish_staged()
-
-    def upsert(
-        self, batch_id: object, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Merge ``changes``. ``combine`` reduces them and the stored rows to one row per key."""
-
-        def update() -> DataFrame:
-            return combine(changes.unionByName(self.read_days_of(changes).select(*changes.columns)))
-
-        self.merge(batch_id, update)
-
-    @property
-    def _staged(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/staged")
-
-    def _publish_staged(self) -> None:
-        for batch_id in self._staged.entries():
-            if batch_id not in self.finished:
-                self._publish(batch_id, read_stored(self.spark, self._staged.folder, self.schema))
-
-    def _publish_first(self, batch_id: object, rows: DataFrame) -> None:
-        """The first batch reads nothing and needs no staging, but only it can redo its own days."""
-        begun = Ledger(self.spark, f"{self.folder}/first")
-        if self.day and not begun.is_empty() and batch_id not in begun:
-            raise RuntimeError(f"{self.folder}: finish batch {begun.entries()[0]} first")
-        begun.record(batch_id)
-        self._publish(batch_id, rows)
-
-    def _publish(self, batch_id: object, rows: DataFrame) -> None:
-        if self.day:
-            replace_partitions(rows, self._data, [self.day])
-        else:
-            rows.write.parquet(self._data, mode="overwrite")
-        self.finished.record(batch_id)

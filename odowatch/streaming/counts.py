@@ -13,9 +13,10 @@ from odowatch.plans.logs import dated
 from odowatch.plans.profiles import memberships
 from odowatch.plans.report import add_tallies, figures, tally
 from odowatch.session import run_together
+from odowatch.sources.batch_tables import AppendTable, MergeTable
 from odowatch.sources.schemas import HISTORY
-from odowatch.sources.stored import AppendTable, MergeTable
 from odowatch.streaming.job import TableJob
+from odowatch.workspace import scratch_tables
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -43,11 +44,15 @@ class DailyReports(TableJob):
 
     def _absorb(self, batch: DataFrame, batch_no: int) -> None:
         def update() -> DataFrame:
-            earlier = self._as_tallies(self._table.read_days_of(batch))
-            tallies = tally(batch, self._KEYS).unionByName(earlier)
-            return figures(add_tallies(tallies, self._KEYS), self._KEYS)
+            tallies = tally(batch, self._KEYS)
+            if not self._table.is_empty():
+                tallies = store(tallies)
+                earlier = self._as_tallies(self._table.read_days_of(tallies))
+                tallies = add_tallies(tallies.unionByName(earlier), self._KEYS)
+            return figures(tallies, self._KEYS)
 
-        self._table.merge(batch_no, update)
+        with scratch_tables(self.spark) as store:
+            self._table.merge(batch_no, update)
 
     def _as_tallies(self, report: DataFrame) -> DataFrame:
         """Tallies that give ``report`` again. The null type carries each under-zero total."""
@@ -137,6 +142,7 @@ class HourlyCounts(TableJob):
             lambda: self._late.append(batch_no, batch.where(is_late)),
             lambda: self._hours.upsert(batch_no, changes, self._add_up),
         )
+        self._late.merge_small_writes()
 
     def _add_up(self, hours: DataFrame) -> DataFrame:
         return hours.groupBy("hour_start").agg(*sums(*self._COUNTS))

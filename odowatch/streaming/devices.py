@@ -12,7 +12,7 @@ from odowatch.functions.counts import sums
 from odowatch.functions.faults import fault_name, is_fault_log, is_raise
 from odowatch.functions.flags import is_good
 from odowatch.operators.skew import join_lookup
-from odowatch.sources.stored import MergeTable
+from odowatch.sources.batch_tables import MergeTable
 from odowatch.streaming.job import TableJob
 from odowatch.workspace import checkpoint
 

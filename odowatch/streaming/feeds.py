@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from odowatch.operators.skew import join_lookup
 from odowatch.plans.logs import flag_logs, identified
 from odowatch.plans.profiles import build_profiles, with_contacts
+from odowatch.sources.batch_tables import AppendTable
 from odowatch.sources.schemas import LOG_COLUMNS, LOG_SCHEMA
-from odowatch.sources.stored import AppendTable, read_stored
+from odowatch.sources.stored import read_stored
 from odowatch.streaming.job import StreamJob, TableJob
-from odowatch.workspace import materialize
+from odowatch.workspace import scratch_tables
 
 
 class ExceptionFeed(StreamJob):
@@ -56,10 +57,12 @@ class DistinctLogs(TableJob):
 
     def _absorb(self, batch: DataFrame, batch_no: int) -> None:
         fresh = batch.distinct()
-        if not self._table.is_new():
-            # With its size known, a small batch is broadcast and the stored days are only scanned.
-            fresh = materialize(fresh)
-            stored = self._table.read_days_of(fresh).select(*LOG_COLUMNS)
-            seen = join_lookup(stored, fresh.select(*LOG_COLUMNS), LOG_COLUMNS, "semi")
-            fresh = join_lookup(fresh, seen, LOG_COLUMNS, "anti")
-        self._table.append(batch_no, fresh)
+        with scratch_tables(self.spark) as store:
+            if not self._table.is_empty():
+                # Once measured, a small batch is broadcast and the stored days are only scanned.
+                fresh = store(fresh)
+                stored = self._table.read_days_of(fresh).select(*LOG_COLUMNS)
+                seen = join_lookup(stored, fresh.select(*LOG_COLUMNS), LOG_COLUMNS, "semi")
+                fresh = join_lookup(fresh, seen, LOG_COLUMNS, "anti")
+            self._table.append(batch_no, fresh)
+        self._table.merge_small_writes()

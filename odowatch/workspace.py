@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +41,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, so later plans can prune it and know its true size."""
-    return _store(shared_folder(rows.sparkSession), rows)
+    return _store(rows, new_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -51,11 +50,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     It also takes options of the Parquet writer.
     """
-    with files.own_folder(spark, shared_folder(spark)) as folder:
-        yield partial(_store, folder)
+    parent = shared_folder(spark)
+    own = files.OwnFolders(spark, parent)
+    try:
+        yield lambda rows, **options: _store(rows, f"{parent}/{own.new_name('scratch')}", **options)
+    finally:
+        own.remove()
 
 
-def _store(folder: str, rows: DataFrame, **options: str) -> DataFrame:
-    path = f"{folder}/rows-{uuid.uuid4().hex}"
+def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

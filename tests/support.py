@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +25,7 @@ from odowatch.catalog import QUERIES
 from odowatch.operators.skew import HOT_KEY_ROWS_SETTING
 from odowatch.plans.logs import flag_logs
 from odowatch.sources import schemas
+from odowatch.sources.batch_tables import BatchTable
 from odowatch.sources.schemas import Table
 from odowatch.sources.stored import Ledger
 
@@ -133,18 +135,35 @@ class Stop(Exception):
 @contextmanager
 def stop_before_record(skip: int = 0) -> Iterator[None]:
     """Expect the enclosed job to die just as it is about to record work, after ``skip`` records."""
-    record, calls = Ledger.record, itertools.count()
+    calls = itertools.count()
 
-    def record_or_stop(ledger: Ledger, unit: object) -> None:
-        if next(calls) >= skip:
-            raise Stop("stopped by the test")
-        record(ledger, unit)
+    def stopping(kind: type, method: str):
+        record = getattr(kind, method)
 
-    with patch.object(Ledger, "record", record_or_stop):
+        def record_or_stop(*arguments: object) -> None:
+            if next(calls) >= skip:
+                raise Stop("stopped by the test")
+            record(*arguments)
+
+        return patch.object(kind, method, record_or_stop)
+
+    with stopping(Ledger, "record"), stopping(BatchTable, "_record"):
         with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
             yield
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them Spark has computed so far."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in settings}

@@ -3,8 +3,11 @@
 import pytest
 
 from odowatch.cli import main
+from odowatch.jobs.directory import UserDirectory
+from odowatch.sources.tables import ParquetSource
+from odowatch.streaming.devices import OdometerStatus
 from tests import fleet
-from tests.support import csv_text, rows_of
+from tests.support import csv_text, data_files, log, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -41,12 +44,48 @@ def test_a_query_takes_its_dates(spark, fleet_dir, tmp_path):
     ("words", "tables"),
     [
         ("catch-up --runs {data}/report_runs.parquet", ["."]),
-        ("load --batch-no 1 --until 2024-01-04T06:00", ["logs/data", "daily_counts/data"]),
         ("archive", ["lines", "archive"]),
-        ("directory", ["directory/data", "versions"]),
-        ("stream odometer-status", ["status/data"]),
+        ("directory", ["versions"]),
     ],
 )
 def test_tables_are_plain_parquet(spark, awkward_dir, tmp_path, words, tables):
     run(words.format(data=awkward_dir), awkward_dir, tmp_path)
     assert all(spark.read.parquet(str(tmp_path / table)).count() for table in tables)
+
+
+def test_kept_tables_are_read_through_their_jobs(spark, awkward_dir, tmp_path):
+    run("directory", awkward_dir, tmp_path)
+    run("stream odometer-status", awkward_dir, tmp_path)
+    assert UserDirectory(spark, f"{tmp_path}/directory").read().count()
+    assert OdometerStatus(ParquetSource(spark, awkward_dir), str(tmp_path)).read().count()
+
+
+def test_reports_come_from_the_loaded_counts_without_the_log(fleet_dir, tmp_path, capsys):
+    loaded, report = tmp_path / "loaded", f"report --loaded {tmp_path}/loaded --run-date"
+    no_log = write_tables(tmp_path / "in", **{**fleet.TABLES, "history": []})
+    with pytest.raises(SystemExit, match="finish a load"):
+        run(f"{report} 2024-01-20", no_log, tmp_path)
+    for until in ("2024-01-18", "2024-02-01", "2024-02-01", "2024-01-19", "2024-03-01"):
+        run(f"load --until {until}", fleet_dir, loaded)
+    with pytest.raises(SystemExit, match="must begin at 2024-03-01"):
+        run("load --since 2024-01-01 --until 2024-04-01", fleet_dir, loaded)
+    for file in data_files(loaded / "logs"):
+        file.write_bytes(b"")
+
+    for run_date in ("2024-01-20", "2024-03-01"):
+        run(f"{report} {run_date}", no_log, tmp_path)
+    published = [csv_text(path) for path in capsys.readouterr().out.splitlines()]
+    assert published == [fleet.TRAILING_CSV, fleet.DAILY_CSV, *[fleet.PLACEHOLDER_CSV] * 2]
+
+
+def test_compact_then_list_what_it_replaced(tmp_path, capsys):
+    late = [log(1, "2024-01-01", 5, received=day) for day in ("2024-01-02", "2024-01-05")]
+    data_dir, loaded = write_tables(tmp_path / "in", history=late), tmp_path / "loaded"
+    for until in ("2024-01-03", "2024-01-06"):
+        run(f"load --until {until}", data_dir, loaded)
+    small = data_files(loaded / "logs")
+    run("compact --run-date 2024-01-20", None, loaded)
+    run("unused", None, loaded / "logs")
+    day, *unused = capsys.readouterr().out.splitlines()
+    assert day == "2024-01-01"
+    assert set().union(*map(data_files, unused)) == small

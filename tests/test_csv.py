@@ -72,6 +72,15 @@ def test_parts_are_bounded_and_in_row_order(spark, tmp_path, monkeypatch):
     assert rows_of(csv_files.read_records(spark, str(path))) == list(enumerate(records))
 
 
+def test_parts_of_long_records_are_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_PART", 5000)
+    rows = with_row_index(spark.range(40, numPartitions=1).selectExpr("repeat('é\"', 200) AS text"))
+    path = tmp_path / "long.csv"
+    csv_files.write_csv(rows, str(path), csv_files.records_that_fit(rows))
+    assert all(part.stat().st_size <= 5000 for part in path.glob("part-*"))
+    assert len(csv_text(path).splitlines()) == 41
+
+
 def test_each_line_is_judged_by_itself(spark):
     # Made-up lines, most of them damaged on purpose.
     created = at("2023-11-16 11:46:16.057")

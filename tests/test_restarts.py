@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from odowatch.defaults import LOAD_CUTOFFS, RUN_DATE
 from odowatch.jobs import extracts, reruns
 from odowatch.jobs.directory import UserDirectory
-from odowatch.jobs.incremental import DailyCounts, LogStore, arrival_batches
-from odowatch.plans.logs import read_logs
+from odowatch.jobs.incremental import DailyCounts, LoadedLogs, LogStore, arrival_batches
+from odowatch.plans.logs import flag_logs, read_logs
 from odowatch.sources.schemas import EXTRACT_LINES, HISTORY, REPORT_RUNS, USER_EXTRACTS
 from odowatch.sources.stored import days_in
 from odowatch.sources.tables import ParquetSource
@@ -18,6 +18,7 @@ from tests.support import (
     STATEMENTS,
     assert_same,
     at,
+    counting_reads,
     csv_text,
     data_files,
     flagged,
@@ -77,7 +78,7 @@ def test_the_log_store_keeps_every_row_once(spark, awkward_dir, tmp_path):
         for batch_no, batch in arrival_batches(history, LOAD_CUTOFFS).items():
             store.load(batch_no, batch)
 
-    with stop_before_record(skip=2):
+    with stop_before_record(skip=1):
         load_all()
     assert rows_of(store.summary().select("batch_no").distinct()) == [(1,)]
     load_all()
@@ -86,8 +87,8 @@ def test_the_log_store_keeps_every_row_once(spark, awkward_dir, tmp_path):
 
     assert data_files(tmp_path) == written
     columns = HISTORY.schema.names
-    quarantine = store.quarantine.read()
-    assert_same(store.logs.read().select(*columns).union(quarantine.select(*columns)), history)
+    quarantine = store.quarantine()
+    assert_same(store.logs().select(*columns).union(quarantine.select(*columns)), history)
     assert {reason for (reason,) in rows_of(quarantine.select("reason"))} == {
         "missing_user_id",
         "missing_create_date",
@@ -95,7 +96,7 @@ def test_the_log_store_keeps_every_row_once(spark, awkward_dir, tmp_path):
     }
 
 
-@pytest.mark.parametrize("records", range(4), ids=["start", "first batch", "staging", "publishing"])
+@pytest.mark.parametrize("records", range(2), ids=["first batch", "second batch"])
 def test_daily_counts_survive_a_stop(spark, awkward_dir, tmp_path, records):
     def merge_all():
         for batch_no, batch in arrival_batches(read_logs(spark, awkward_dir), [RUN_DATE]).items():
@@ -109,29 +110,47 @@ def test_daily_counts_survive_a_stop(spark, awkward_dir, tmp_path, records):
     assert_same(DailyCounts(spark, str(tmp_path)).read(), expected)
 
 
-def test_no_batch_overtakes_a_half_written_first_one(spark, tmp_path):
+def test_a_half_written_batch_leaves_no_trace_in_the_next(spark, tmp_path):
+    with stop_before_record():
+        DailyCounts(spark, str(tmp_path)).merge(1, flagged(spark, [log(1, "2024-01-01", 5)]))
     counts = DailyCounts(spark, str(tmp_path))
-    with stop_before_record(skip=1):
-        counts.merge(1, flagged(spark, [log(1, "2024-01-01", 5)]))
-    with pytest.raises(RuntimeError, match="finish batch 1 first"):
-        counts.merge(2, flagged(spark, [log(1, "2024-01-02", 5)]))
+    counts.merge(2, flagged(spark, [log(1, "2024-01-02", 5)]))
+    assert rows_of(counts.read().select("log_date", "logs")) == [(*january(2), 1)]
 
 
-def test_a_merge_finishes_a_stopped_one_and_leaves_other_days_alone(spark, tmp_path):
+def test_a_merge_redoes_a_stopped_one_and_leaves_other_days_alone(spark, tmp_path):
     counts = DailyCounts(spark, str(tmp_path))
     counts.merge(1, flagged(spark, [log(1, "2024-01-01", 5), log(1, "2024-01-02", 5)]))
-    untouched = data_files(tmp_path / "data/log_date=2024-01-01")
-    with stop_before_record(skip=1):
+    untouched = counts.table.read(january(1)).inputFiles()
+    with stop_before_record():
         counts.merge(2, flagged(spark, [log(1, "2024-01-02", 0)]))
-    for half_replaced in data_files(tmp_path / "data/log_date=2024-01-02"):
-        half_replaced.unlink()
 
+    counts.merge(2, flagged(spark, [log(1, "2024-01-02", 0)]))
     counts.merge(3, flagged(spark, [log(1, "2024-01-02", -1)]))
     assert rows_of(counts.read().drop("user_id", "event_type")) == [
         (*january(1), 1, 0, 0, "kept"),
         (*january(2), 3, 2, 1, "updated"),
     ]
-    assert untouched and data_files(tmp_path / "data/log_date=2024-01-01") == untouched
+    assert untouched and counts.table.read(january(1)).inputFiles() == untouched
+
+
+def test_a_load_and_a_merge_read_their_source_once(spark, fleet_dir, tmp_path):
+    history, reads = counting_reads(ParquetSource(spark, fleet_dir).history())
+    loaded, size = LoadedLogs(spark, str(tmp_path)), len(fleet.TABLES["history"])
+    for until in ("2024-01-18", "2024-02-01"):
+        loaded.load(history, at(until))
+    assert reads.value == 2 * size
+    loaded.counts.merge(3, flag_logs(history))
+    assert reads.value == 3 * size
+
+
+def test_counts_catch_up_with_a_load_that_stopped_before_them(spark, awkward_dir, tmp_path):
+    history, loaded = ParquetSource(spark, awkward_dir).history(), LoadedLogs(spark, str(tmp_path))
+    with stop_before_record(skip=1):
+        loaded.load(history, at("2024-01-10"))
+    loaded.load(history, at("9999-01-01"))
+    expected = run_sql(STATEMENTS["daily_counts_upsert"], awkward_dir).drop("merge_action")
+    assert_same(loaded.counts.read().drop("merge_action"), expected)
 
 
 def test_log_snapshots_merge_in_any_order_and_again(spark, awkward_dir, tmp_path):

@@ -73,6 +73,22 @@ def test_shuffled_batches_and_stops_change_nothing(spark, tmp_path, name):
     assert_same(arrivals.job().read(), run_sql(STATEMENTS[name], arrivals.data_dir))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_the_ends_of_the_calendar_in_a_later_batch(spark, tmp_path, name):
+    def result(folder, *deliveries):
+        data_dir = write_tables(folder / "in", users=[(1, None, None, None, 10)])
+        job = JOBS[name](ParquetSource(spark, data_dir), str(folder / "out"))
+        for number, logs in enumerate(deliveries):
+            add_file(data_dir, "history", logs, f"delivery-{number}")
+            job.start().awaitTermination()
+        return rows_of(job.read().selectExpr("string(struct(*))"))
+
+    days = ("0001-01-01", "2024-01-05", "9999-12-31")
+    logs = [log(1, f"{day} 10:0{n}", 0, "MalSync") for n in range(3) for day in days]
+    at_once = result(tmp_path / "once", logs)
+    assert at_once and result(tmp_path / "twice", logs[:3], logs[3:]) == at_once
+
+
 def test_a_clean_days_row_gives_way_to_a_late_exception(spark, tmp_path):
     arrivals, day = Arrivals(spark, DailyReports, tmp_path), at("2024-01-05").date()
     assert arrivals.deliver(log(1, "2024-01-05 10:00", 50)) == [(day, 1, 1, 0, 0, None, None)]
