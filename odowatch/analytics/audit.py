@@ -1,13 +1,17 @@
 """How far the report can be trusted: its rule, repeated logs, late logs, and a sample to check."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odowatch.functions.counts import log_counts, sum_if, sums
 from odowatch.functions.flags import STANDARD_RULE, ExceptionRule, is_missing
+from odowatch.functions.periods import Period
 from odowatch.plans.logs import dated, identified
 from odowatch.plans.profiles import memberships
 from odowatch.sources.schemas import LOG_COLUMNS, SUCCESSFUL_OUTCOME
+from odowatch.sources.stored import days_in
 
 
 def rule_variants(logs: DataFrame) -> DataFrame:
@@ -49,6 +53,12 @@ def duplicate_impact(history: DataFrame, rule: ExceptionRule = STANDARD_RULE) ->
     )
 
 
+def reported_periods(runs: DataFrame) -> list[Period]:
+    """The days that have had a daily report, which are the only ones that can be restated."""
+    run_dates = days_in(runs.where(F.col("outcome") == SUCCESSFUL_OUTCOME), "run_date")
+    return Period.runs_of(Period.previous_day(day).first_day for day in run_dates if day > date.min)
+
+
 def restatements(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """The daily figures that changed because logs arrived after the first successful run began."""
     cutoff_per_day = (

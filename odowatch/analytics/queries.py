@@ -96,7 +96,9 @@ def duplicate_log_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_log_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily figures that late logs have put out of date."""
     runs = ParquetSource(spark, data_dir).read(REPORT_RUNS)
-    return audit.restatements(read_logs(spark, data_dir), runs)
+    periods = audit.reported_periods(runs)
+    logs = read_logs(spark, data_dir, *periods)
+    return audit.restatements(logs if periods else logs.where("false"), runs)
 
 
 def exception_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,15 @@ class Period:
         ends = [day for period in periods for day in (period.first_day, period.last_day)]
         return cls(min(ends), max(ends))
 
+    @classmethod
+    def runs_of(cls, days: Iterable[date]) -> list[Period]:
+        """The fewest periods that hold exactly these ``days``."""
+        periods = []
+        for day in sorted(set(days)):
+            follows = periods and (day - periods[-1].last_day).days == 1
+            periods.append(cls(periods.pop().first_day if follows else day, day))
+        return periods
+
     def days(self) -> list[date]:
         """Every day of the period, in order."""
         length = (self.last_day - self.first_day).days + 1

@@ -1,50 +1,63 @@
 """Unusual user days, which point to device defects that no rule describes yet.
 
-A day is measured by signals that grow as it gets stranger. Each is scored by how few of all days
-reach its value (empirical tail probabilities; Li et al., TKDE 2022). The day's score is the root of
-the summed squares, so that one extreme signal outweighs several mild ones. Exceptions are no
-signal, because the report already shows them.
+A day is measured by signals of its event types, its timing and its readings. Each is scored by how
+few of all days lie as far out on the same side, high or low (empirical tail probabilities; Li et
+al., TKDE 2022), and by how far that is from the usual values. The day's score is the root of the
+summed squares, so that one extreme signal outweighs several mild ones. Exceptions are no signal,
+because the report already shows them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odowatch.functions.clock import hours_between
-from odowatch.functions.curves import reachable_km
+from odowatch.functions.counts import sum_if
+from odowatch.functions.curves import SLACK_KM, reachable_km
 from odowatch.functions.flags import is_good, is_missing
 from odowatch.functions.literals import number_array
 from odowatch.operators.skew import join_lookup
 from odowatch.plans.logs import dated
 from odowatch.workspace import checkpoint, materialize
 
+# The types that a device logs while the vehicle moves.
+DRIVING_TYPES = ("Drive", "Intermediate")
 # Signals are compared in steps of about 5%, so a signal has under 15,000 steps whatever its values.
 STEPS_PER_E_FOLD = 20
 FINEST_STEP = 0.01
+# A value counts in full once it lies this many steps outside the middle half of all days.
+FAR_STEPS = 30
 
 _DAY = ("user_id", "log_date")
 
 
 def measure_days(logs: DataFrame) -> DataFrame:
-    """The signals of each user's day.
+    """The signals of each user's day. One that the day has too few logs for is null.
 
     - ``volume``: the number of logs.
     - ``rare_types``: the mean surprise, in nats, of the logs' types within the whole fleet.
-    - ``repetition``: the chance that two of the logs have the same type.
-    - ``span_hours``: the time from the first log to the last.
+    - ``repetition``: the odds that two of the logs have the same type.
+    - ``span_hours``: the time from the first log to the last, given three logs.
     - ``clock_ahead``: the most hours by which a log is dated after its arrival.
     - ``missing_readings``: the share of logs without a physical reading.
     - ``excess_distance``: the spread of the physical readings over what a truck could drive.
-    - ``odometer_gap_km``: how much the difference between the two odometers varies.
+    - ``backward_km``: how far the last physical reading lies below the first.
+    - ``stuck_drives``: the driving logs of a day whose two or more readings are all equal.
+    - ``miscount``: how much the gap between the two odometers varies, for each kilometre driven.
     """
     created, received = F.col("create_date"), F.col("received_at")
     km = F.when(is_good(), F.col("physical_odometer_km"))
     app_km = F.when(is_good("odometer_km"), F.col("odometer_km"))
-    ranges = {"at": created, "km": km, "gap": km - app_km}
+    reading = F.when(is_good(), F.struct(created, km.alias("km")))
+    ranges = {"at": created, "km": km, "gap": km - app_km, "reading": reading}
     per_type = (
         dated(logs)
         .groupBy(*_DAY, "event_type")
         .agg(
             F.count("*").alias("logs"),
+            F.count(km).alias("readings"),
             F.max(F.when(created > received, hours_between(received, created))).alias("ahead"),
             F.count_if(is_missing()).alias("missing"),
             *(F.min(value).alias(f"least_{name}") for name, value in ranges.items()),
@@ -59,54 +72,74 @@ def measure_days(logs: DataFrame) -> DataFrame:
         return F.coalesce(F.max(f"most_{name}") - F.min(f"least_{name}"), F.lit(0.0))
 
     of_type, of_day = F.col("logs").cast("double"), F.sum("logs").cast("double")
+    same_type = F.sum(of_type * (of_type - 1))
     span_hours = hours_between(F.min("least_at"), F.max("most_at"))
+    fall = F.min("least_reading")["km"] - F.max("most_reading")["km"]
+    drives = sum_if(F.col("event_type").isin(*DRIVING_TYPES), F.col("readings")).cast("double")
+    is_stuck = (F.sum("readings") > 1) & (spread("km") == 0)
+    driven = F.least(spread("km"), reachable_km(span_hours)) + SLACK_KM
     return (
         join_lookup(per_type, surprises, ["event_type"])
         .groupBy(*_DAY)
         .agg(
             of_day.alias("volume"),
             (F.sum(of_type * F.col("surprise")) / of_day).alias("rare_types"),
-            (F.sum(of_type * (of_type - 1)) / (of_day * of_day)).alias("repetition"),
-            span_hours.alias("span_hours"),
+            (same_type / (of_day * of_day - same_type)).alias("repetition"),
+            F.when(of_day >= 3, span_hours).alias("span_hours"),
             F.coalesce(F.max("ahead"), F.lit(0.0)).alias("clock_ahead"),
             (F.sum("missing") / of_day).alias("missing_readings"),
             (spread("km") / reachable_km(span_hours)).alias("excess_distance"),
-            spread("gap").alias("odometer_gap_km"),
+            F.greatest(fall, F.lit(0.0)).alias("backward_km"),
+            F.when(is_stuck, drives).otherwise(0.0).alias("stuck_drives"),
+            (spread("gap") / driven).alias("miscount"),
         )
     )
 
 
-def score_days(logs: DataFrame) -> DataFrame:
+def score_days(logs: DataFrame, shared: DataFrame) -> DataFrame:
     """Every user's day with its ``score``, the ``main_signal`` behind it, and all signals.
 
-    A signal that only one day in 1,000 reaches gives a score of 3 by itself.
+    A far-out signal that only one day in 1,000 reaches gives a score of 3 by itself. The users in
+    ``shared`` mix many vehicles, which is no defect, so their days are compared with each other.
     """
-    days = checkpoint(measure_days(logs))
-    signals = [name for name in days.columns if name not in _DAY]
-    steps = days.select(*(_step(name).alias(name) for name in signals))
-    histograms = steps.unpivot([], signals, "signal", "step").groupBy("signal", "step").count()
-    of_signal = Window.partitionBy("signal")
-    from_the_top = of_signal.orderBy(F.desc("step"))
-    share_reaching = F.sum("count").over(from_the_top) / F.sum("count").over(of_signal)
-    rarities = histograms.select("signal", "step", F.log10(1 / share_reaching))
-
-    by_step = {name: {0: 0.0} for name in signals}
-    for signal, step, rarity in rarities.collect():
-        by_step[signal][step] = rarity
-    scores = F.array(*(_as_array(by_step[name])[_step(name)] for name in signals))
+    measured = measure_days(logs)
+    signals = [name for name in measured.columns if name not in _DAY]
+    marked = join_lookup(measured, shared.withColumn("is_shared", F.lit(True)), ["user_id"])
+    days = checkpoint(marked.fillna(False, "is_shared"))
+    steps = days.select("is_shared", *(_step(name).alias(name) for name in signals))
+    counted = steps.unpivot("is_shared", signals, "signal", "step").dropna()
+    histograms = defaultdict(dict)
+    for is_shared, signal, step, count in counted.groupBy(*counted.columns).count().collect():
+        histograms[is_shared, signal][step] = count
+
+    def score_of(signal: str) -> Column:
+        own, mixed = (number_array(_step_scores(histograms[of, signal])) for of in (False, True))
+        by_step = F.when(F.col("is_shared"), mixed).otherwise(own)
+        return F.coalesce(by_step[_step(signal)], F.lit(0.0))
+
     strongest = F.array_position("scores", F.array_max("scores")).cast("int")
-    return days.withColumn("scores", scores).select(
+    return days.withColumn("scores", F.array(*map(score_of, signals))).select(
         *_DAY,
         F.aggregate("scores", F.lit(0.0), lambda score, part: F.hypot(score, part)).alias("score"),
         F.element_at(F.lit(signals), strongest).alias("main_signal"),
+        "is_shared",
         *signals,
     )
 
 
 def _step(signal: str) -> Column:
-    bounded = F.least(F.col(signal), F.lit(1e300))
+    bounded = F.when(F.col(signal) > 1e300, 1e300).otherwise(F.col(signal))
     return F.floor(STEPS_PER_E_FOLD * F.log1p(bounded / (STEPS_PER_E_FOLD * FINEST_STEP)))
 
 
-def _as_array(by_step: dict[int, float]) -> Column:
-    return number_array(by_step.get(step, 0.0) for step in range(max(by_step) + 1))
+def _step_scores(histogram: dict[int, int]) -> list[float]:
+    """The score of each step up to the highest that occurs."""
+    if not histogram:
+        return []
+    counts = np.bincount(list(histogram), list(histogram.values()))
+    up_to, steps = np.cumsum(counts) / counts.sum(), np.arange(len(counts))
+    from_here = np.cumsum(counts[::-1])[::-1] / counts.sum()
+    lower, upper = np.searchsorted(up_to, [0.25, 0.75])
+    distance = np.clip(np.maximum(lower - steps, steps - upper) / FAR_STEPS, 0, 1)
+    tail = np.maximum(np.minimum(up_to, from_here), 1 / counts.sum())
+    return (distance**2 * np.log10(1 / tail)).tolist()

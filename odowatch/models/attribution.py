@@ -6,8 +6,9 @@ ownerless log fits a stretch if its time and reading lie inside, and if the gap
 odometers is the one that the user's app shows at that reading. Where a curve ends, it is extended
 by one shift; a log there must also fall into the user's usual working hours.
 
-Stretches and logs meet on a grid of reading and gap. Each log is tried against the stretch that
-began last before it in its cell, so the work stays linear however crowded a cell is.
+Stretches and logs meet on a grid of reading, gap and time. A log is tried against every stretch in
+its cell. It goes to one that encloses it rather than one that is extended, then to the one whose
+gap is closest, then to the smallest user id. The logs of a crowded cell are shared among tasks.
 """
 
 import math
@@ -16,11 +17,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odowatch.functions.clock import EPOCH, duration, hours_between, instant
+from odowatch.functions.clock import duration, hours_between
 from odowatch.functions.curves import MAX_DRIFT, reachable_km
 from odowatch.functions.flags import is_good
 from odowatch.operators.skew import join_lookup, repeat_rows
-from odowatch.operators.timeline import with_neighbours
 from odowatch.sources.schemas import LOG_COLUMNS
 from odowatch.workspace import materialize
 
@@ -32,6 +32,11 @@ LONGEST_STRETCH_KM = 5_000
 SHIFT_KM, SHIFT_HOURS = 1_000, 14
 LONGEST_REST = timedelta(days=14)
 CELL_KM, CELL_GAP_KM = 100, 4
+# A wrong clock can make a stretch last for years. It then lies on a coarser scale of time, so that
+# it still takes few cells, and every log looks on all scales.
+CELL_DAYS = (1, 16, 512, 16_384, 524_288)
+CELLS_PER_SCALE = 4
+LOGS_PER_TASK = 1_000
 
 
 def shared_profiles(users: DataFrame) -> DataFrame:
@@ -54,17 +59,40 @@ def attribute_logs(history: DataFrame, shared: DataFrame) -> DataFrame:
     is_usable = F.isnotnull("point")
 
     stretches = materialize(_stretches(logs.where(is_owned & is_usable)))
-    own_cell = _cell(F.floor(F.col("point.km") / CELL_KM), _gap_row(F.col("point.gap")))
-    ownerless = logs.where(~is_owned).select(
+    ownerless = materialize(logs.where(~is_owned).select(*LOG_COLUMNS, "point"))
+    usable = ownerless.where(is_usable)
+    counted = usable.groupBy(*usable.columns).agg(F.count("*").alias("copies"))
+    matched = _best_fits(counted, stretches).select(
         *LOG_COLUMNS,
-        F.when(is_usable, own_cell).otherwise(F.xxhash64(*LOG_COLUMNS)).alias("cell"),
-        F.coalesce("create_date", instant(EPOCH)).alias("at"),
+        "fit.likely_user_id",
+        "fit.in_usual_hours",
+        F.coalesce("fit.basis", F.lit("no_match")).alias("basis"),
+        "copies",
     )
-    grid = materialize(ownerless).unionByName(_on_grid(stretches), allowMissingColumns=True)
-    grid = grid.withColumn("is_log", F.isnull("stretch"))
-    paired = with_neighbours(grid, ["cell"], ["at", "is_log", "stretch"], ["stretch"])
-    verdict = _verdict(_point(), F.col("previous_stretch"))
-    return repeat_rows(paired.where("is_log").select(*LOG_COLUMNS, *verdict, "copies"), "copies")
+    unusable = ownerless.where(~is_usable).select(*LOG_COLUMNS, F.lit("unusable").alias("basis"))
+    return repeat_rows(matched, "copies").unionByName(unusable, allowMissingColumns=True)
+
+
+def _best_fits(logs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Add the best ``fit`` of each of the distinct ``logs``; null if it fits no stretch."""
+    point = F.col("point")
+    column, row = F.floor(point["km"] / CELL_KM), _gap_row(point["gap"])
+    cells = (_cell(column, row, F.lit(days), _time_step(point, days)) for days in CELL_DAYS)
+    probes = logs.withColumn("cell", F.explode(F.array(*cells)))
+    tasks = probes.groupBy("cell").agg(F.ceil(F.count("*") / LOGS_PER_TASK).alias("tasks"))
+    crowded = materialize(tasks.where(F.col("tasks") > 1))
+    shares = F.coalesce("tasks", F.lit(1))
+    probes = join_lookup(probes, crowded, ["cell"]).select(
+        *logs.columns, F.xxhash64("cell", F.pmod(F.xxhash64(*LOG_COLUMNS), shares)).alias("probed")
+    )
+    grid = (
+        join_lookup(_on_grid(stretches), crowded, ["cell"])
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .select("stretch", F.xxhash64("cell", "share").alias("place"))
+    )
+    fit = _fit(point, F.col("stretch"))
+    fitting = probes.join(grid, (F.col("probed") == F.col("place")) & F.isnotnull(fit), "left")
+    return fitting.groupBy(*logs.columns).agg(F.min(fit).alias("fit"))
 
 
 def _point() -> Column:
@@ -131,28 +159,37 @@ def _on_grid(stretches: DataFrame) -> DataFrame:
     columns = F.sequence(*(F.floor(stretch[end]["km"] / CELL_KM) for end in ("start", "end")))
     gaps = _gap_at(stretch, column * float(CELL_KM)), _gap_at(stretch, (column + 1.0) * CELL_KM)
     low, high = F.least(*gaps) - GAP_NOISE_KM, F.greatest(*gaps) + GAP_NOISE_KM
+    days = F.date_diff("stretch.end.at", "stretch.start.at")
+    scales = (F.when(days <= CELLS_PER_SCALE * scale, scale) for scale in CELL_DAYS)
+    scale = F.coalesce(*scales, F.lit(CELL_DAYS[-1]))
+    steps = F.sequence(*(_time_step(stretch[end], scale) for end in ("start", "end")))
     return (
         stretches.withColumn("column", F.explode_outer(columns))
         .withColumn("row", F.explode_outer(F.sequence(_gap_row(low), _gap_row(high))))
-        .select(stretch, _cell(column, F.col("row")).alias("cell"), "stretch.start.at")
+        .withColumn("step", F.explode_outer(steps))
+        .select(stretch, _cell(column, F.col("row"), scale, F.col("step")).alias("cell"))
     )
 
 
-def _verdict(point: Column, stretch: Column) -> list[Column]:
+def _fit(point: Column, stretch: Column) -> Column:
+    """How a log fits a stretch, as a struct that sorts the best fit first; null if it does not."""
+    gap_error = F.abs(point["gap"] - _gap_at(stretch, point["km"]))
     hours_off = F.acos(F.cos(_clock_angle(point["at"]) - stretch["mid_shift"])) * 24 / math.tau
     in_usual_hours = hours_off <= SHIFT_HOURS / 2
     fits = (
-        (point["at"] <= stretch["end"]["at"])
+        point["at"].between(stretch["start"]["at"], stretch["end"]["at"])
         & point["km"].between(stretch["start"]["km"], stretch["end"]["km"])
-        & (F.abs(point["gap"] - _gap_at(stretch, point["km"])) <= GAP_NOISE_KM)
+        & (gap_error <= GAP_NOISE_KM)
         & (in_usual_hours | (stretch["basis"] == "between"))
     )
-    basis = F.when(fits, stretch["basis"]).when(point.isNull(), "unusable").otherwise("no_match")
-    return [
-        F.when(fits, stretch["user_id"]).alias("likely_user_id"),
-        F.when(fits, in_usual_hours).alias("in_usual_hours"),
-        basis.alias("basis"),
-    ]
+    fields = {
+        "is_extended": stretch["basis"] != "between",
+        "gap_error": gap_error,
+        "likely_user_id": stretch["user_id"],
+        "in_usual_hours": in_usual_hours,
+        "basis": stretch["basis"],
+    }
+    return F.when(fits, F.struct(*(value.alias(name) for name, value in fields.items())))
 
 
 def _gap_at(stretch: Column, km: Column) -> Column:
@@ -172,5 +209,9 @@ def _gap_row(gap: Column) -> Column:
     return F.floor(gap / CELL_GAP_KM)
 
 
-def _cell(column: Column, row: Column) -> Column:
-    return F.xxhash64(column, row)
+def _time_step(point: Column, days: Column | int) -> Column:
+    return F.floor(F.unix_date(point["at"].cast("date")) / days)
+
+
+def _cell(column: Column, row: Column, scale: Column, step: Column) -> Column:
+    return F.xxhash64(column, row, scale, step)

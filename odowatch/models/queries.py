@@ -8,7 +8,7 @@ from odowatch.defaults import EXCEPTION_RISK_CUTOFF, ODOMETER_ESTIMATE_CUTOFF, R
 from odowatch.models.anomalies import score_days
 from odowatch.models.attribution import attribute_logs, shared_profiles
 from odowatch.models.estimate import estimate_readings
-from odowatch.models.risk import exception_risk, inactivity_risk
+from odowatch.models.risk import exception_risk, inactivity_period, inactivity_risk
 from odowatch.models.segments import fault_segments
 from odowatch.plans.logs import read_logs
 from odowatch.sources.tables import ParquetSource
@@ -23,7 +23,7 @@ def exception_risk_model(
 
 def inactivity_risk_model(spark: SparkSession, data_dir: str, cutoff: date = RUN_DATE) -> DataFrame:
     """The chance that each active user is missing from the period that begins at the cutoff."""
-    return inactivity_risk(read_logs(spark, data_dir), cutoff)
+    return inactivity_risk(read_logs(spark, data_dir, inactivity_period(cutoff)), cutoff)
 
 
 def user_fault_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def odometer_estimate_model(
 
 def anomalous_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's day, scored for unusual event types, timing and readings."""
-    return score_days(read_logs(spark, data_dir))
+    shared = shared_profiles(ParquetSource(spark, data_dir).users())
+    return score_days(read_logs(spark, data_dir), shared)
 
 
 def shared_profile_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

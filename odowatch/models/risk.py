@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from odowatch.functions.counts import log_counts, sum_if
 from odowatch.functions.flags import is_good
-from odowatch.functions.periods import PERIOD_DAYS
+from odowatch.functions.periods import PERIOD_DAYS, Period
 from odowatch.plans.logs import count_per_user_day, dated
 from odowatch.workspace import checkpoint
 
 RIDGE = 1e-3
 # Partial sums are added in no fixed order, which disturbs the digits beyond these.
 RISK_DECIMALS = 8
+TRAINING_DATES = 7
 
 
 def exception_risk(logs: DataFrame, cutoff: date) -> DataFrame:
@@ -56,7 +57,15 @@ def exception_risk(logs: DataFrame, cutoff: date) -> DataFrame:
     return examples.where(~is_training).select("user_id", "log_date", "had_exception", risk)
 
 
-def inactivity_risk(logs: DataFrame, cutoff: date, training_dates: int = 7) -> DataFrame:
+def inactivity_period(cutoff: date, training_dates: int = TRAINING_DATES) -> Period:
+    """The only days whose logs `inactivity_risk` uses."""
+    first_asked = cutoff - timedelta(PERIOD_DAYS + training_dates - 1)
+    return Period(first_asked - timedelta(2 * PERIOD_DAYS), cutoff + timedelta(PERIOD_DAYS - 1))
+
+
+def inactivity_risk(
+    logs: DataFrame, cutoff: date, training_dates: int = TRAINING_DATES
+) -> DataFrame:
     """For each user active in the period before ``cutoff``, the chance of missing the next one.
 
     The model learns from the same question asked on ``training_dates`` successive earlier dates,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from odowatch.defaults import EXCEPTION_RISK_CUTOFF, ODOMETER_ESTIMATE_CUTOFF, RUN_DATE
 from odowatch.functions.flags import is_good
-from odowatch.models import queries
+from odowatch.models import attribution, queries
 from odowatch.models.anomalies import score_days
 from odowatch.models.attribution import attribute_logs, shared_profiles
 from odowatch.models.estimate import estimate_readings
@@ -143,17 +143,42 @@ def test_planted_defects_score_highest(spark, small_dir):
     # Made-up defects, none of which has a zero or negative reading.
     times = [f"2024-01-10 {hour:02}:00" for hour in range(8, 18)]
     usual = "Login PowerOn Drive Intermediate OnDuty Drive OffDuty Drive Sleeper PowerOff".split()
-    defects = [
+    rising = [500 + 50 * n for n in range(10)]
+
+    def day(user_id, times=times, kinds=usual, readings=rising, received=None):
+        values = zip(times, kinds, readings)
+        return [log(user_id, time, km, kind, km, received) for time, kind, km in values]
+
+    planted = [
         *(log(-1, times[0], 500, "PowerOn", 500) for _ in range(400)),
-        *(log(-2, time, 500, f"0x{n}F", 500) for n, time in enumerate(times)),
-        *(log(-3, time, 500, kind, 500, "2024-01-09") for time, kind in zip(times, usual)),
+        *day(-2, kinds=[f"0x{n}F" for n in range(10)]),
+        *day(-3, received="2024-01-09"),
+        *day(-4, readings=rising[::-1]),
+        *day(-5, readings=[500] * 10),
+        *day(-6, times=times[:1] * 10, readings=[500 + n for n in range(10)]),
+        *day(-7, kinds=["Drive"] * 10),
+        *day(-8),
     ]
-    scored = score_days(read_logs(spark, small_dir).union(flagged(spark, defects)))
+    shared = shared_profiles(ParquetSource(spark, small_dir).users())
+    scored = score_days(read_logs(spark, small_dir).union(flagged(spark, planted)), shared)
     threshold = scored.agg(F.percentile("score", 0.95)).first()[0]
-    planted = scored.where((F.col("user_id") < 0) & (F.col("score") > threshold))
-    signals = dict(rows_of(planted.select("user_id", "main_signal")))
+    found = scored.where((F.col("user_id") < 0) & (F.col("score") > threshold))
+    signals = dict(rows_of(found.select("user_id", "main_signal")))
     assert signals.pop(-1) in ("volume", "repetition")
-    assert signals == {-2: "rare_types", -3: "clock_ahead"}
+    assert signals == {
+        -2: "rare_types",
+        -3: "clock_ahead",
+        -4: "backward_km",
+        -5: "stuck_drives",
+        -6: "span_hours",
+        -7: "repetition",
+    }
+
+
+def test_the_shared_profile_does_not_fill_the_top(spark, medium_dir):
+    scored = queries.anomalous_user_days(spark, medium_dir)
+    assert scored.where("is_shared").count() >= 40
+    assert scored.orderBy(F.desc("score")).limit(40).where("is_shared").count() <= 4
 
 
 @pytest.mark.parametrize("hidden_unit", ["create_date", "date(create_date)"], ids=["logs", "days"])
@@ -197,3 +222,28 @@ def test_attribution_says_what_it_rests_on(spark):
     result = attribute_logs(history, spark.range(1, 2).toDF("user_id"))
     found = rows_of(result.select("physical_odometer_km", *result.columns[len(LOG_COLUMNS) :]))
     assert [row[1:] for row in found] == [verdict for _, verdict in cases]
+
+
+def test_a_stretch_that_has_ended_does_not_hide_an_open_one(spark):
+    seen = [(5, "08:00", 1000, 1), (5, "16:00", 1400, 1)]
+    seen += [(6, "09:00", 1210, 3), (6, "09:30", 1220, 3)]
+    history = [
+        log(user_id, f"2024-01-10 {time}", km, app_km=km - gap)
+        for user_id, time, km, gap in [*seen, (None, "12:00", 1250, 1)]
+    ]
+    result = attribute_logs(frame(spark, HISTORY, history), spark.range(0).toDF("user_id"))
+    assert rows_of(result.select("likely_user_id", "basis")) == [(5, "between")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_log_of_a_crowded_cell_finds_its_best_fit(spark, monkeypatch):
+    monkeypatch.setattr(attribution, "LOGS_PER_TASK", 50)
+    day = [("08:00", 1000, True), ("12:00", 1050, False), ("16:00", 1090, True)]
+    history = [
+        log(user if owned else None, f"2024-01-10 {time}", km, str(user), app_km=km - user / 100)
+        for user in range(300)
+        for time, km, owned in day
+    ]
+    result = attribute_logs(frame(spark, HISTORY, history), spark.range(0).toDF("user_id"))
+    found = rows_of(result.select("likely_user_id", "event_type"))
+    assert found == [(user, str(user)) for user in range(300)]

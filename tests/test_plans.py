@@ -1,17 +1,21 @@
 """The physical plans have the shapes that let the queries scale."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from odowatch.analytics.audit import restatements
 from odowatch.catalog import QUERIES
 from odowatch.defaults import RUN_DATE
 from odowatch.functions.periods import Period
+from odowatch.models.risk import inactivity_risk
 from odowatch.plans.logs import flag_logs, read_logs
 from odowatch.plans.report import exception_details, figures, tally, trailing_reports
+from odowatch.sources.schemas import REPORT_RUNS
 from odowatch.sources.tables import ParquetSource
-from tests.support import assert_same, session_settings
+from tests.support import assert_same, data_files, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -52,6 +56,21 @@ def test_a_log_kept_by_day_is_pruned_to_the_period(spark, fleet_dir, tmp_path):
         assert_same(QUERIES[name](spark, str(tmp_path)), QUERIES[name](spark, fleet_dir))
 
 
+@pytest.mark.parametrize("name", ["late_log_restatement", "inactivity_risk_model"])
+def test_days_that_a_query_does_not_use_are_never_opened(spark, small_dir, tmp_path, name):
+    history = ParquetSource(spark, small_dir).history()
+    by_day = history.withColumn("log_date", F.to_date("create_date")).write.partitionBy("log_date")
+    by_day.parquet(f"{tmp_path}/driver_history.parquet")
+    shutil.copy(f"{small_dir}/report_runs.parquet", tmp_path)
+    (old_file,) = data_files(tmp_path / "driver_history.parquet/log_date=2000-01-01")
+    # Damaged on purpose, so that reading this day fails.
+    old_file.write_bytes(b"not Parquet")
+
+    logs, runs = flag_logs(history), ParquetSource(spark, small_dir).read(REPORT_RUNS)
+    unpruned = inactivity_risk(logs, RUN_DATE) if "risk" in name else restatements(logs, runs)
+    assert_same(QUERIES[name](spark, str(tmp_path)), unpruned)
+
+
 @pytest.mark.parametrize(
     "report", [exception_details, lambda logs: figures(tally(logs, ["user_id"]), ["user_id"])]
 )
@@ -84,8 +103,8 @@ def test_a_hot_users_rows_are_split_among_tasks(spark, report):
 )
 def test_a_hot_users_timeline_is_sliced_and_read_once(spark, awkward_dir, name):
     plan = final_plan(QUERIES[name](spark, awkward_dir))
-    assert re.search(r"Window \[.*\], \[user_id#\d+L, [^]]*_slice#\d+L\]", plan)
-    assert len(log_scans(plan)) == 2
+    assert re.search(r"Window \[.*\], \[user_id#\d+L, [^]]*_slice#\d+\]", plan)
+    assert len(log_scans(plan)) == 1
     assert "SinglePartition" not in plan
 
 
