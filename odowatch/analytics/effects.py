@@ -8,29 +8,24 @@ fits the users to the types and then the types to the users. Without exceptions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odowatch.functions.counts import log_counts, sums
-from odowatch.functions.literals import number_array
-from odowatch.operators.numbering import ROW_INDEX, with_row_index
+from odowatch.functions.counts import log_counts
 from odowatch.operators.skew import join_lookup
 from odowatch.plans.logs import identified
 from odowatch.workspace import checkpoint, materialize
 
 
-def fit_effects(logs: DataFrame, iterations: int = 10, few_types: int = 20_000) -> DataFrame:
+def fit_effects(logs: DataFrame, iterations: int = 10) -> DataFrame:
     """One row of ``kind`` ``user`` per user and one of ``kind`` ``type`` per type, with its factor.
 
-    If at most ``few_types`` types have exceptions, their factors travel with the plan and no
-    iteration shuffles the counts. Free-text types can be more; then the factors are joined.
+    Free text makes the types as unbounded as the users, so both sides stay in Spark.
     """
     counts = identified(logs).groupBy("user_id", "event_type").agg(*log_counts())
     cells = materialize(counts.drop("under_zero"))
-    per_type = cells.where(F.col("exceptions") > 0).groupBy("event_type")
-    failing_types = with_row_index(per_type.agg(*sums("exceptions")))
-    if failing_types.count() <= few_types:
-        users = checkpoint(_fit_users_in_place(cells, failing_types, iterations))
-    else:
-        users = checkpoint(_fit_users_by_joins(cells, iterations))
-    types = _refit(join_lookup(cells, users, ["user_id"]), "event_type")
+    weighted = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(iterations):
+        users = checkpoint(_refit(weighted, "user_id"))
+        types = _refit(join_lookup(cells, users, ["user_id"]), "event_type")
+        weighted = join_lookup(cells, types, ["event_type"])
     return (
         users.withColumn("kind", F.lit("user"))
         .unionByName(types.withColumn("kind", F.lit("type")), allowMissingColumns=True)
@@ -38,40 +33,6 @@ def fit_effects(logs: DataFrame, iterations: int = 10, few_types: int = 20_000)
     )
 
 
-def _fit_users_in_place(cells: DataFrame, failing_types: DataFrame, iterations: int) -> DataFrame:
-    """Each user becomes one row with their ``mix`` of failing types, which iterations only scan."""
-    observed = dict(failing_types.select(ROW_INDEX, "exceptions").collect())
-    part = F.when(F.isnotnull(ROW_INDEX), F.struct(ROW_INDEX, "logs"))
-    mixes = materialize(
-        cells.join(failing_types.drop("exceptions"), "event_type", "left")
-        .groupBy("user_id")
-        .agg(*sums("logs", "exceptions"), F.collect_list(part).alias("mix"))
-    )
-    affected = mixes.where(F.col("exceptions") > 0)
-    factor = _factor(F.col("exceptions"), F.col("logs"))
-    for _ in range(iterations - 1):
-        parts = affected.select(factor, "mix").selectExpr("factor", "inline(mix)")
-        exposures = dict(parts.groupBy(ROW_INDEX).agg(F.expr("sum(logs * factor)")).collect())
-        type_factors = number_array(observed[at] / exposures[at] for at in range(len(observed)))
-        factor = _factor(F.col("exceptions"), _exposure_of_mix(type_factors))
-    return mixes.select("user_id", factor)
-
-
-def _exposure_of_mix(type_factors: Column) -> Column:
-    return F.aggregate(
-        "mix", F.lit(0.0), lambda total, part: total + part["logs"] * type_factors[part[ROW_INDEX]]
-    )
-
-
-def _fit_users_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
-    """All iterations form one plan, so they share one shuffle of the counts by each key."""
-    users = _refit(cells.withColumn("factor", F.lit(1.0)), "user_id")
-    for _ in range(iterations - 1):
-        types = _refit(join_lookup(cells, users, ["user_id"]), "event_type")
-        users = _refit(join_lookup(cells, types, ["event_type"]), "user_id")
-    return users
-
-
 def _refit(weighted_cells: DataFrame, key: str) -> DataFrame:
     """The factor of each ``key`` that explains its exceptions, given the other side's factors."""
     exposure = F.expr("sum(logs * factor)")

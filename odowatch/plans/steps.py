@@ -89,8 +89,8 @@ def user_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 def user_type_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each user's number of exceptions of each type."""
     logs = identified(read_logs(spark, data_dir, Period.trailing(run_date)))
-    per_type = logs.where("is_exception").groupBy("user_id", "event_type")
-    return per_type.agg(F.count("*").alias("type_count"))
+    tallies = tally(logs, ["user_id"]).where(F.isnotnull("event_type"))
+    return tallies.selectExpr("user_id", "event_type", "under_zero + other_logs AS type_count")
 
 
 def join_counts_exceptions(

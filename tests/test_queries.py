@@ -1,13 +1,22 @@
 """Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
-from odowatch.analytics.effects import fit_effects
 from odowatch.catalog import QUERIES
-from odowatch.plans.logs import read_logs
-from tests.support import AS_IF_LARGE, STATEMENTS, assert_same, run_sql, session_settings
+from odowatch.functions.periods import Period
+from tests.support import (
+    AS_IF_LARGE,
+    STATEMENTS,
+    assert_same,
+    log,
+    rows_of,
+    run_sql,
+    session_settings,
+    write_tables,
+)
 
 
 def run_selected(request, spark, data_dir):
@@ -64,6 +73,18 @@ def test_the_ordered_report_keeps_its_order(spark, awkward_dir):
     assert found.to_pylist() == run_sql(STATEMENTS["report_order"], awkward_dir).to_pylist()
 
 
-def test_effects_are_the_same_when_there_are_too_many_types_to_collect(spark, awkward_dir):
-    expected = run_sql(STATEMENTS["user_type_effects"], awkward_dir)
-    assert_same(fit_effects(read_logs(spark, awkward_dir), few_types=3), expected)
+@pytest.mark.parametrize("types", [3, 21_000])
+def test_effects_stay_in_spark_however_many_types_fail(spark, tmp_path, types):
+    logs = [log(n % 97, "2024-01-05", n // 40_000, f"type {n % types}") for n in range(50_000)]
+    data_dir = write_tables(tmp_path, history=logs)
+    with patch.object(type(spark.range(0)), "collect", side_effect=AssertionError("collected")):
+        found = QUERIES["user_type_effects"](spark, data_dir)
+    assert_same(found, run_sql(STATEMENTS["user_type_effects"], data_dir))
+
+
+def test_the_listed_bounds_are_those_of_the_reports(spark, fleet_dir):
+    bounds = rows_of(QUERIES["period_bounds"](spark, fleet_dir))
+    assert bounds and bounds == [
+        (day, Period.previous_day(day).first_day, Period.trailing(day).first_day)
+        for day, _, _ in bounds
+    ]
