@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import filterfalse, groupby
 from typing import NamedTuple
 
 import xxhash
@@ -18,14 +18,15 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 # Words in classes and ids that mark what surrounds an article, its discussion, and itself.
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs
-    consent cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    consent cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 DISCUSSION_WORDS = frozenset(
     "comment comments discussion disqus recommended related replies reply respond responses".split()
@@ -64,7 +65,7 @@ class Traits(NamedTuple):
 @lru_cache(maxsize=1024)
 def _traits(tag: str, attributes: str) -> Traits:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = sorted(name for name in values.get("class", "").split() if not _INCIDENTAL.match(name))
+    classes = sorted(filterfalse(_INCIDENTAL.match, values.get("class", "").split()))
     names, own_id, role = " ".join(classes), values.get("id", ""), values.get("role", "").lower()
     # The ids of headings and paragraphs are anchors made from their text.
     hints = names if tag in HEADING_TAGS or tag in ("p", "span", "a") else f"{names} {own_id}"
@@ -209,8 +210,8 @@ class Layout:
         for place in filter(None, reversed(self.paths)):
             is_part = self._elements[place].tag == "section" and not self._traits[place].classes
             sizes[self._outer(place)] += sizes[place] * (1 if is_part else DECAY)
-        holders = self._holders.items()
-        titled = {holder for place, holder in holders if holder and self._elements[place].tag == "h1"}
+        titles = (place for place in self._holders if self._elements[place].tag == "h1")
+        titled = {self._holders[place] for place in titles} - {0}
         return {
             place: size * self._traits[place].boost * (1.5 if place in titled else 1)
             for place, size in sizes.items()

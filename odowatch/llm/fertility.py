@@ -81,7 +81,7 @@ def apply_fertility_rules(
     rules: Rules = Rules(),
     tokenizer_folder: str | None = None,
 ) -> DataFrame:
-    """For each row: ``doc_id``, the `measure_texts` columns, ``base_failed``, ``outside``, ``kept``.
+    """Each row's ``doc_id``, `measure_texts` columns, ``base_failed``, ``outside`` and ``kept``.
 
     A document fails the base rules if it is short or repetitive. All others are grouped by script
     and by the column that ``language`` names; a null language makes a group of its own. ``outside``
@@ -180,10 +180,9 @@ def _entropy(tokens: Tokens, vocabulary_size: int) -> np.ndarray:
     edges = np.append(starts, len(tokens.ids))
     counts = SparseRows.counting(owners_of(edges), tokens.ids, len(texts), vocabulary_size)
     sizes = np.diff(edges)
-    lost, possible = (
-        np.bincount(texts, bits, len(firsts) - 1)
-        for bits in (counts.row_sums(counts.values * np.log2(counts.values)), sizes * np.log2(sizes))
-    )
+    repeats = counts.row_sums(counts.values * np.log2(counts.values))
+    lost = np.bincount(texts, repeats, len(firsts) - 1)
+    possible = np.bincount(texts, sizes * np.log2(sizes), len(firsts) - 1)
     return np.clip((possible - lost) / np.maximum(1, possible), 0, 1)
 
 

@@ -1,7 +1,7 @@
 """Language identification by the nearest of several centroids per language.
 
 A text is a unit vector of TF-IDF weights over the hashed byte n-grams of its case-folded letters.
-Spherical k-means gives each language a few centroids, so that it may have several scripts or styles.
+Spherical k-means gives each language a few centroids, for its different scripts or styles.
 """
 
 from dataclasses import dataclass
@@ -47,7 +47,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a column per centroid; ``languages`` and ``max_distances`` an entry each."""
+    """Each centroid is a column of ``centroids``, and has a language and a largest distance."""
 
     idf: np.ndarray
     centroids: np.ndarray

@@ -9,7 +9,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # The outermost tags are often missing or repeated, and hold nothing that their content does not.
 FRAME_TAGS = frozenset({"html", "head", "body"})
 # An opening tag ends an open element of the first kinds, unless one of the second lies between.

@@ -126,7 +126,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``: how likely the whole text is to be good. A null text scores as an empty one."""
+    """Add ``score``: how likely the whole text is to be good. A null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: list[str], tags: list[list[str]]) -> dict[str, np.ndarray]:

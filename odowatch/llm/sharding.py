@@ -87,7 +87,7 @@ class _Outline:
         return self.cuts(low, shards)
 
     def ranks_near(self, cut: int, count: int) -> range:
-        """About ``count`` groups, spread over the stretch that holds ``cut`` or reaching past it."""
+        """About ``count`` groups, spread over the stretch that holds ``cut`` and maybe beyond."""
         known = bisect_right(self.offsets, cut) - 1
         first, last = self.ranks[known], self.ranks[known + 1]
         margin = max(0, count - (last - first)) // 2
@@ -118,7 +118,7 @@ def _first_keys(totals: DataFrame, shards: int, probes: int) -> list[int]:
             if not (guessed := [cut for cut in cuts if cut not in rank_at]):
                 break
             found = fetch({rank for cut in guessed for rank in outline.ranks_near(cut, probes)})
-        # Leave a group for each later shard. That moves only single groups into shards of their own.
+        # Leave a group for each later shard. Only single groups move, so no shard grows too large.
         spare = max(0, count - shards)
         firsts = [min(rank_at[cut], spare + shard) for shard, cut in enumerate(cuts, start=1)]
         return sorted(group.key for group in fetch(firsts).collect())

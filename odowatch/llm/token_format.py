@@ -88,7 +88,8 @@ class TokenFile:
         """The token ids of the documents from position ``start`` up to ``stop``."""
         control_bounds, data_bounds = self._bounds
         control = self.control[control_bounds[start] : control_bounds[stop]]
-        ids = self.ids_by_rank.take(decode(control, self.data[data_bounds[start] : data_bounds[stop]]))
+        data = self.data[data_bounds[start] : data_bounds[stop]]
+        ids = self.ids_by_rank.take(decode(control, data))
         firsts = 4 * (control_bounds[start:stop] - control_bounds[start])
         return [ids[first : first + size] for first, size in zip(firsts, self.lengths[start:stop])]
 

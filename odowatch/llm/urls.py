@@ -89,7 +89,8 @@ def judge_urls(
         rule string, verdict string, strict_hits long, soft_terms array<string>, soft_weight double
     """
     parts = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    return with_fields(parts, text_function(pages.sparkSession, judge, fields)("url", "host", "path"))
+    judged = text_function(pages.sparkSession, judge, fields)
+    return with_fields(parts, judged("url", "host", "path"))
 
 
 class _Rules:
@@ -133,7 +134,7 @@ class _Matcher:
         return BLOCK if strict or heavy else ALLOW, strict, soft, weight
 
     def _whole_terms(self, text: str) -> list[str]:
-        """The hits in runs of letters that consist of terms only: "freebets" but not "alphabets"."""
+        """The hits in runs of letters that consist of terms only: "freebets", not "alphabets"."""
         matches = self._automaton.iter(text) if len(self._automaton) else ()
         hits = sorted((last + 1 - length, last + 1, term) for last, (length, term) in matches)
         from_left, left_ends = [], set()

@@ -93,13 +93,15 @@ def rank_model(content: bytes) -> PieceEncoder:
     """The encoder of a tiktoken file of ranks."""
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    model = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return PieceEncoder(lambda pieces: pa.array(map(model.encode_ordinary, pieces), _ID_LISTS))
 
 
 @lru_cache(maxsize=1)
 def text_model(content: bytes) -> Callable[[list[str]], Tokens]:
-    """Gives the ids that a `tokenizers` file gives each whole text, without added special tokens."""
+    """Encodes whole texts by a `tokenizers` file, without adding special tokens."""
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -141,7 +143,8 @@ def _cut_where_pattern_does(batch: list[str]) -> tuple[pa.Array, np.ndarray]:
     letter, stop, _, gap = range(1, 5)
     kinds = texts.classify("[A-Za-z]", f"[{STOPS}]", r"[\s\p{Z}\p{C}]", f"[{GAPS}]")
     before, here = kinds[:-1], kinds[1:]
-    is_edge = np.append(True, (here == gap) & (before <= stop) | (here == stop) & (before == letter))
+    is_cut = (here == gap) & (before <= stop) | (here == stop) & (before == letter)
+    is_edge = np.append(True, is_cut)
     starts = bounds_of([len(text.encode()) for text in batch])
     is_edge[starts] = True
     edges = np.flatnonzero(is_edge)

@@ -38,7 +38,8 @@ class Writer:
     def __init__(self, seed: int, language: str = "en"):
         self.random = Random(seed)
         syllables = SYLLABLES[language].split()
-        self.vocabulary = ["".join(parts) for n in (1, 2, 3) for parts in product(syllables, repeat=n)]
+        spellings = (parts for length in (1, 2, 3) for parts in product(syllables, repeat=length))
+        self.vocabulary = list(map("".join, spellings))
         self._weights = list(accumulate(1 / rank for rank in range(1, len(self.vocabulary) + 1)))
 
     def words(self, count: int) -> list[str]:

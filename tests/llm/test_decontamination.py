@@ -81,20 +81,25 @@ def test_a_leak_is_not_hidden_by_being_common_or_by_repeated_words(spark):
     writer = Writer(4)
     items = [writer.text(15) for _ in range(150)]
     copied = f"{writer.text(40)} {items[0]} {writer.text(41)}"
-    texts = [copied] * 300 + [f"{writer.text(n % 50)} {items[1]} {writer.text(30)}" for n in range(300)]
+    texts = [copied] * 300
+    texts += [f"{writer.text(n % 50)} {items[1]} {writer.text(30)}" for n in range(300)]
     texts += [f"{'loop ' * 41}{items[2]}{' again' * 40}", *(writer.text(100) for _ in range(300))]
-    leaks = find_leaks(documents(spark, enumerate(texts)), table(spark, BENCHMARK, enumerate(items)))
+    benchmark = table(spark, BENCHMARK, enumerate(items))
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
     assert rows_of(leaks.select("doc_id", "item_id")) == [(n, n // 300) for n in range(601)]
 
 
 def test_a_loose_paraphrase_needs_the_answer_and_a_long_quote_does_not(spark):
     # A made-up question, reworded once with its answer and once without.
-    question = "which copper bridge spans the northern gorge beside the ruined abbey of Velmora today"
+    question = (
+        "which copper bridge spans the northern gorge beside the ruined abbey of Velmora today"
+    )
     reworded = "what copper bridge crosses the northern gorge near the old abbey of Velmora now"
     writer = Writer(2)
     essay = writer.words(80)
-    texts = [f"{reworded}? The Tarn Viaduct.", reworded, " ".join(essay[20:45]), " ".join(essay[:8])]
-    docs = documents(spark, enumerate(f"{writer.text(50)} {text} {writer.text(50)}" for text in texts))
+    quotes = f"{reworded}? The Tarn Viaduct.", reworded, " ".join(essay[20:45]), " ".join(essay[:8])
+    texts = [f"{writer.text(50)} {quote} {writer.text(50)}" for quote in quotes]
+    docs = documents(spark, enumerate(texts))
     benchmark = table(spark, BENCHMARK, [(7, question, "Tarn viaduct"), (8, " ".join(essay))])
     leaks = find_leaks(docs, benchmark, answer="answer")
     assert rows_of(leaks.select("doc_id", "item_id")) == [(0, 7), (2, 8)]

@@ -56,7 +56,10 @@ def test_only_the_article_is_left():
         ("<p>cut off <a href='x", "cut off"),
         ("<p>kept</p><script>never closed <p>gone", "kept"),
         ("<form><div id=menu>m</div><div id=content><h1>T</h1><p>all</p></div></form>", "T\nall"),
-        ("<div><section><p>a long first part</section><section><p>b</section>", "a long first part\nb"),
+        (
+            "<div><section><p>a long first part</section><section><p>b</section>",
+            "a long first part\nb",
+        ),
         ("<p>a&#" + "9" * 5000 + ";b", "a\ufffdb"),
     ],
 )

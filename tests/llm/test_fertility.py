@@ -57,12 +57,14 @@ def test_each_language_and_script_has_its_own_bands(spark):
     clean += [(russian.text(150), None) for _ in range(30)]
     # Made-up junk: random strings, a broken encoding, and a list that floods the table.
     noise = " ".join(english.random.randbytes(4).hex() for _ in range(150))
-    broken = " ".join(word + chr(0xE000 + n) * (n % 4 == 0) for n, word in enumerate(english.words(150)))
+    words = enumerate(english.words(150))
+    broken = " ".join(word + chr(0xE000 + n) * (n % 4 == 0) for n, word in words)
     listing = " | ".join(english.words(150))
     rows = [(n, *row) for n, row in enumerate(clean)]
     rows += [(-1, noise, "en"), (-2, broken, "en"), *[(-3, listing, "en")] * 100]
     rows += [(-4, english.text(19), "en"), (-5, f"{english.text(30)} " * 2, "en"), (None, None)]
-    docs = with_clashing(documents(spark, rows).coalesce(2), "kept", "script", "language", "quartiles")
+    clashing = "kept", "script", "language", "quartiles"
+    docs = with_clashing(documents(spark, rows).coalesce(2), *clashing)
     result = apply_fertility_rules(docs, "lang")
     found = by_id(result)
     assert rows_of(result.where("kept").select("doc_id")) == [(n,) for n in range(60)]

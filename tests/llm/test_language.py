@@ -48,11 +48,13 @@ def test_odd_and_foreign_texts_and_clashing_columns(spark, model):
 def test_grams_do_not_cross_into_the_next_text():
     batch = ["ab cd", "", "e", "?", "Fgh, ij!"]
     assert language._grams(batch).pack() == [language._grams([text]).pack()[0] for text in batch]
-    assert language._grams(["ab, cd"]).values.sum() == sum(len(" ab cd ") - n + 1 for n in (2, 3, 4))
+    expected = sum(len(" ab cd ") - size + 1 for size in (2, 3, 4))
+    assert language._grams(["ab, cd"]).values.sum() == expected
 
 
 def test_no_labels_and_too_many(spark):
     docs = documents(spark, [(1, "some text")])
     assert identify_language(docs, fit_languages(docs)).first().nearest_language == "und"
+    labelled = documents(spark, [(1, "a", name) for name in "abc"])
     with pytest.raises(ValueError, match="more than 2"):
-        fit_languages(documents(spark, [(1, "a", name) for name in "abc"]), Training(max_languages=2))
+        fit_languages(labelled, Training(max_languages=2))

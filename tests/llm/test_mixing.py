@@ -43,5 +43,6 @@ def test_odd_rows_repeats_and_clashing_columns(spark):
     rows = [(1, None, None, "void"), (2, "a b", None, "unnamed"), (None, "a b"), *[(3, "a")] * 2]
     docs = with_clashing(documents(spark, rows), "target", "copies", "share", "weight", "size")
     planned = plan_mix(docs, word_count(), named_weights({"void": 9, None: 1}), total_share=2)
-    assert rows_of(planned.select("doc_id", "copies")) == [(None, 3), (1, 0), (2, 0), (3, 3), (3, 3)]
+    expected = [(None, 3), (1, 0), (2, 0), (3, 3), (3, 3)]
+    assert rows_of(planned.select("doc_id", "copies")) == expected
     assert keeps_clashing(emit_copies(planned), "share", "weight", "size")

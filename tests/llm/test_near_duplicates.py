@@ -70,8 +70,8 @@ def test_roots_of_a_shuffled_chain_and_a_star(spark):
     links = [*pairwise(chain), *((2000, leaf) for leaf in range(1000, 1300)), (7000, 7000)]
     with scratch_tables(spark) as store:
         roots = rows_of(find_roots(table(spark, "node long, peer long", links), store))
-    leaves = [*range(1001, 1300), 2000]
-    assert roots == [*((node, -100) for node in range(-99, 200)), *((node, 1000) for node in leaves)]
+    star = [(node, 1000) for node in (*range(1001, 1300), 2000)]
+    assert roots == [(node, -100) for node in range(-99, 200)] + star
 
 
 @pytest.mark.usefixtures("without_broadcasts")

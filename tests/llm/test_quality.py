@@ -8,7 +8,15 @@ import pytest
 from odowatch.llm import quality
 from odowatch.llm.arrays import SparseRows
 from odowatch.llm.quality import QualityModel, Training, fit_quality, score_quality
-from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, keeps_clashing, table, with_clashing
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    Writer,
+    by_id,
+    documents,
+    keeps_clashing,
+    table,
+    with_clashing,
+)
 from tests.support import rows_of
 
 LABELS = "doc_id long, quality int"
@@ -40,7 +48,8 @@ def test_the_gradient_equals_finite_differences():
 
 def test_learns_an_interaction_that_no_linear_model_can(spark):
     writer = Writer(2)
-    rows = [(n, f"{['red', 'big'][n % 2]} {writer.text(3)}", "en", "ab"[n // 2 % 2]) for n in range(800)]
+    texts = [f"{['red', 'big'][n % 2]} {writer.text(3)}" for n in range(800)]
+    rows = [(n, text, "en", "ab"[n // 2 % 2]) for n, text in enumerate(texts)]
     truth = {n: n % 2 ^ n // 2 % 2 for n in range(800)}
     docs, labels = documents(spark, rows), table(spark, LABELS, list(truth.items())[:600])
     scores = by_id(score_quality(docs, fit_quality(docs, labels, ["source"])))

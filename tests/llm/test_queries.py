@@ -37,7 +37,10 @@ QUERIES = [
 def run_all(spark, data_dir):
     """Several at a time, since each leaves cores idle."""
     with ThreadPoolExecutor(max_workers=4) as pool:
-        running = {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in QUERIES}
+        running = {
+            query: pool.submit(lambda build: build(spark, data_dir).toArrow(), query)
+            for query in QUERIES
+        }
     return lambda query: running[query].result()
 
 
@@ -65,7 +68,10 @@ def leaking(tables):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.source_mix, sql.SOURCE_MIX), (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS)],
+    [
+        (queries.source_mix, sql.SOURCE_MIX),
+        (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
+    ],
     ids=["mix", "near duplicates"],
 )
 def test_matches_sql(result, tables, query, statement):
@@ -79,7 +85,8 @@ def test_pages_give_back_the_documents_they_were_made_from(result, tables):
     assert len(pages) == len(tables["pages"]) == len(result(queries.url_verdicts))
     for page in pages:
         lines = texts[int(re.search(r"/(\d+)", page["url"])[1])].split("\n")
-        assert page["text"].split("\n")[1:] == [" ".join(line.split()) for line in lines if line.strip()]
+        _title, *blocks = page["text"].split("\n")
+        assert blocks == [" ".join(line.split()) for line in lines if line.strip()]
         assert page["n_chars"] == len(page["text"])
 
 
@@ -112,7 +119,7 @@ def test_exactly_the_leaking_documents_are_marked(result, tables):
 
 
 def test_the_token_index_equals_plain_encoding(result, tables):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
     expected, start = [], 0
     for doc_id, text in sorted(column(tables["documents"], "text").items()):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
@@ -142,7 +149,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir, tab
     for _, stage in filters:
         docs = materialize(stage(spark, docs, small_dir))
         assert docs.columns == columns and keeps_clashing(docs, *clashing)
-        kept.append(Counter(doc_id for (doc_id,) in rows_of(docs.where("doc_id >= 0").select("doc_id"))))
+        kept.append(Counter(docs.where("doc_id >= 0").toArrow()["doc_id"].to_pylist()))
     good, distinct, clean, mixed = kept
 
     texts, labels = column(tables["documents"], "text"), column(tables["labels"], "quality")
@@ -150,13 +157,16 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir, tab
     assert distinct.total() == len({texts[doc_id] for doc_id in distinct}) > 0.85 * len(good)
     assert set(clean) == set(distinct) - leaking(tables) != set(distinct)
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2}
-    assert rows_of(export(spark, docs, small_dir).select("doc_id")) == rows_of(docs.select("doc_id"))
+    exported = export(spark, docs, small_dir)
+    assert rows_of(exported.select("doc_id")) == rows_of(docs.select("doc_id"))
 
 
 def test_the_pipeline_writes_one_gapless_stream(result, tables):
     rows = sorted(result(corpus_pipeline.run).to_pylist(), key=lambda row: row["start"])
-    assert [row["start"] for row in rows[1:]] == np.cumsum([row["n_tokens"] for row in rows])[:-1].tolist()
-    sizes = {doc_id: len(words_of(text)) for doc_id, text in column(tables["documents"], "text").items()}
+    ends = np.cumsum([row["n_tokens"] for row in rows]).tolist()
+    assert [row["start"] for row in rows] == [0, *ends[:-1]]
+    texts = column(tables["documents"], "text")
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
     assert 0.9 < sum(sizes[row["doc_id"]] for row in rows) / sum(sizes.values()) < 1.5
 
 

@@ -49,7 +49,8 @@ def test_the_largest_shard_is_as_small_as_possible(spark, groups, shards):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_huge_group_stays_together_and_leaves_the_rest_even(spark, tmp_path):
-    rows = spark.range(9000).selectExpr("id AS doc_id", "10 AS size", "if(id % 3 = 0, 4500, id) family")
+    family = "if(id % 3 = 0, 4500, id) AS family"
+    rows = spark.range(9000).selectExpr("id AS doc_id", "10 AS size", family)
     assigned = sharded(rows, 11)
     assert "Python" not in assigned._jdf.queryExecution().executedPlan().toString()
     write_shards(assigned, f"{tmp_path}/shards")

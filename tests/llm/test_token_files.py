@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashing
 from tests.support import rows_of
 
 PIECES = [*" \n\t\r\u00a0\x85\x1c\u2003\u200b.,!'sdA7é好😀", "  ", "'re", "the", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "word_bpe_49k.json"])
@@ -27,7 +28,7 @@ def vocabulary(request):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4))
+@given(st.lists(TRICKY_TEXTS, min_size=1, max_size=4))
 def test_cutting_and_remembering_pieces_changes_no_id(vocabulary, texts):
     content, tokenizer = vocabulary
     tokens = vocabularies.text_model(content)(texts)
