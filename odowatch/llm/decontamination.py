@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from odowatch.llm.arrays import unit_rows
+from odowatch.llm.arrays import bounds_of, owners_of, unit_rows
 from odowatch.llm.columns import attach, document_key, unused_name, with_fields
 from odowatch.llm.latent import PASSAGE_TERMS, LatentSpace, cut_passages, fit_latent_space
-from odowatch.llm.tasks import ROW_BYTES, text_function
+from odowatch.llm.tasks import ROW_BYTES, spans, text_function
 from odowatch.llm.words import Words, folded
 from odowatch.operators.numbering import with_running_total
 from odowatch.workspace import materialize, new_folder
@@ -123,6 +123,20 @@ class _WeightedTerms:
         return self.hashes[span], self.weights[span]
 
 
+class _Inventory:
+    """Which texts of a batch have which terms. It may claim a term wrongly, but misses none."""
+
+    def __init__(self, terms: Words):
+        self._seen = np.zeros(2 ** (16 * len(terms.hashes)).bit_length(), bool)
+        self._seen[self._slots(terms.owners, terms.hashes)] = True
+
+    def may_have(self, texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return self._seen[self._slots(texts, hashes)]
+
+    def _slots(self, texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return (hashes.view(np.int64) + texts) & (len(self._seen) - 1)
+
+
 class _ItemIndex:
     """A block of the benchmark, ready to be searched for."""
 
@@ -132,6 +146,7 @@ class _ItemIndex:
         terms = folded([item.text for item in items]).terms()
         self.items = _WeightedTerms(terms, space)
         self.answers = _WeightedTerms(folded([item.answer for item in items]).terms(), space)
+        self.lengths = terms.counts
         self.reach = (terms.counts + np.diff(self.answers.bounds)) * 5 // 4
         passages = cut_passages(terms)
         wanted = terms.counts[passages.owners] >= rules.min_terms
@@ -158,15 +173,31 @@ class _ItemIndex:
         has_next = np.diff(halves.owners, append=-1) == 0
         vectors[:-1] += vectors[1:] * has_next[:-1, None]
         firsts = np.flatnonzero(has_next | (np.diff(halves.owners, prepend=-1) != 0))
+        inventory = _Inventory(terms)
         step = max(1, COSINES // max(1, len(self.vectors)))
         for start in range(0, len(firsts), step):
             cosines = unit_rows(vectors[firsts[start : start + step]]) @ self.vectors.T
             close = np.flatnonzero(cosines >= self.rules.min_cosine)
             rows, passages = np.unravel_index(close, cosines.shape)
             windows = firsts[start + rows]
+            texts, items = halves.owners[windows], self.owners[passages]
             stops = halves.edges[windows + 1 + has_next[windows]]
-            found = halves.owners[windows], self.owners[passages], halves.edges[windows], stops
-            yield from zip(*(values.tolist() for values in (*found, cosines[rows, passages])))
+            found = texts, items, halves.edges[windows], stops, cosines[rows, passages]
+            for some in spans(self.lengths[items], COSINES):
+                hopeful = self._may_hold(inventory, texts[some], items[some])
+                yield from zip(*(values[some][hopeful].tolist() for values in found))
+
+    def _may_hold(self, inventory: _Inventory, texts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """False where a whole text has too few of the item's terms for any rule to be met."""
+        bounds = bounds_of(self.lengths[items])
+        pairs = owners_of(bounds)
+        places = np.arange(len(pairs)) + (self.items.bounds[items] - bounds[:-1])[pairs]
+        present = inventory.may_have(texts[pairs], self.items.hashes[places])
+        surplus = self.items.weights[places] * (present - self.rules.paraphrase_overlap)
+        hopeful = np.bincount(pairs, surplus) > -1e-9
+        so_far, run = bounds_of(present), self.rules.run_terms
+        hopeful[pairs[np.flatnonzero(so_far[run:] - so_far[:-run] == run)]] = True
+        return hopeful
 
     def _confirm(self, item: int, text: np.ndarray) -> Evidence | None:
         """The evidence, if it makes a leak. Terms that are absent rule most candidates out."""
@@ -205,7 +236,8 @@ def _search(
     items = _deal_items(benchmark, answer, rules.block_bytes)
     space = fit_latent_space(docs, items, rules.rank)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    fields = f"item_id {id_type}, cosine double, overlap double, answer_share double, longest_run long"
+    evidence = "overlap double, answer_share double, longest_run long"
+    fields = f"item_id {id_type}, cosine double, {evidence}"
     folder = new_folder(spark, "leaks")
     (last_block,) = items.agg(F.max("block")).first()
     for block in range((last_block or 0) + 1):
