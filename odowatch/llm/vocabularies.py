@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -22,13 +23,14 @@ from tokenizers import Tokenizer
 
 from odowatch.llm.arrays import bounds_of
 from odowatch.llm.tasks import byte_spans
-from odowatch.llm.words import Texts, cut_strings
+from odowatch.llm.words import Texts, cut_strings, hash_strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 * 2**20
 REMEMBERED_BYTES = 16 * 2**20
-# Every batch looks through all remembered pieces once, so batches should not be much smaller.
-ENCODING_BATCH_BYTES = 8 * 2**20
+PIECE_SLOTS = 2**22
+# Every batch copies the remembered ids once, so batches should not be much smaller.
+ENCODING_BATCH_BYTES = 4 * 2**20
 
 # How byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -59,23 +61,35 @@ def share_vocabulary(spark: SparkSession, name: str, folder: str | None = None)
 
 
 class PieceEncoder:
-    """Calls ``encode`` on each distinct piece once, for as long as there is room to remember it."""
+    """Calls ``encode`` only on the pieces that it does not remember, and once for each.
+
+    A piece's hash leads to an entry, whose text is then compared with the piece, so colliding
+    hashes cost time but never give wrong ids. What comes first stays, which favours common pieces.
+    """
 
     def __init__(self, encode: Callable[[list[str]], pa.Array]):
         self._encode = encode
-        self._known = pa.array([], pa.large_string())
-        self._ids = pa.array([], _ID_LISTS)
+        # Free slots lead to entry 0, which equals no piece.
+        self._entries = np.zeros(PIECE_SLOTS, np.int32)
+        self._known = pa.array([None], pa.large_string())
+        self._ids = pa.array([[]], _ID_LISTS)
 
     def __call__(self, pieces: pa.Array, bounds: np.ndarray) -> Tokens:
         """The tokens of the texts that consist of ``pieces[bounds[i]:bounds[i + 1]]``."""
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        new = coded.dictionary[len(self._known) :]
+        slots = hash_strings(pieces).view(np.int64) & (len(self._entries) - 1)
+        entries = self._entries.take(slots)
+        is_known = pc.equal(self._known.take(entries), pieces).fill_null(False)
+        missed = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False))
+        coded = pieces.take(missed).dictionary_encode()
+        entries[missed] = len(self._known) + coded.indices.to_numpy()
+        new = coded.dictionary
         encoded = [self._encode(new[span].to_pylist()) for span in byte_spans(new)]
         ids = pa.concat_arrays([self._ids, *encoded])
-        found = ids.take(coded.indices[len(self._known) :])
-        # Pieces stay in order of first sight, so it is the rare ones that find no room.
-        if coded.dictionary.nbytes <= REMEMBERED_BYTES:
-            self._known, self._ids = coded.dictionary, ids
+        if self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._known, self._ids = pa.concat_arrays([self._known, new]), ids
+            placed = missed[self._entries[slots[missed]] == 0]
+            self._entries[slots[placed]] = entries[placed]
+        found = ids.take(entries)
         return Tokens(found.flatten().to_numpy(), found.offsets.to_numpy()[bounds])
 
 

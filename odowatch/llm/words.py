@@ -143,6 +143,14 @@ def cut_strings(raw: bytes, edges: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(raw))
 
 
+def hash_strings(strings: pa.LargeStringArray) -> np.ndarray:
+    """A 64-bit hash of each whole string."""
+    _, offsets, data = strings.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    raw = b"".join([data or b"", b"\n"])
+    return Words(raw, edges[:-1], np.diff(edges), np.array([0, len(strings)])).hashes
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted, distinct values."""
     ordered = np.sort(values)

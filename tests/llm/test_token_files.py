@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +45,28 @@ def test_a_full_memory_changes_no_id(vocabulary, monkeypatch):
         assert encode([text]).ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_colliding_hashes_change_no_id(vocabulary, monkeypatch):
+    monkeypatch.setattr(vocabularies, "PIECE_SLOTS", 4)
+    content, tokenizer = vocabulary
+    encode, writer = vocabularies.text_model.__wrapped__(content), Writer(2)
+    for text in ["", *map(writer.text, (500, 500)), ""]:
+        assert encode([text]).ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_remembered_piece_is_not_encoded_again():
+    asked = []
+
+    def encode(pieces):
+        asked.extend(pieces)
+        return pa.array([list(piece.encode()) for piece in pieces], pa.large_list(pa.uint32()))
+
+    encoder = vocabularies.PieceEncoder(encode)
+    for pieces in [], ["a", "bc", "a"], ["bc", "", "d", "a"]:
+        tokens = encoder(pa.array(pieces, pa.large_string()), np.array([0, len(pieces)]))
+        assert tokens.ids.tolist() == list("".join(pieces).encode())
+    assert asked == ["a", "bc", "", "d"]
+
+
 def test_ranks_take_as_few_bytes_as_they_need():
     ranks = np.array([255, 256, 65_536, 2**32 - 1, 7], np.uint32)
     (control,), (data,) = token_format.encode(ranks, np.array([5]))
