@@ -5,9 +5,7 @@ from typing import Self
 
 import numpy as np
 
-# Sparse rows are padded to lanes of this many values, so that their products are dense ones.
-LANE = 16
-# The most numbers gathered for one dense product.
+# The most numbers gathered for one dense product, unless a single row needs more.
 GATHERED = 2**17
 
 # The increment and multipliers of the SplitMix64 generator.
@@ -35,6 +33,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in each of some ranges: the number of the range, and the position."""
+    bounds = bounds_of(lengths)
+    owners = owners_of(bounds)
+    return owners, np.arange(len(owners)) + np.repeat(starts - bounds[:-1], lengths)
+
+
 def spread(values: np.ndarray, bounds: np.ndarray, wider: np.ndarray) -> np.ndarray:
     """Move each run of ``values`` to the start of its place in ``wider``, and pad it with zeros."""
     lengths = np.diff(bounds)
@@ -112,15 +117,23 @@ class SparseRows:
         return type(self)(bounds, owners_of(self.bounds)[order], self.values[order])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        if not len(self.values):
-            return np.zeros((len(self), dense.shape[1]), dense.dtype)
-        lanes = bounds_of(np.maximum(1, -(-np.diff(self.bounds) // LANE)))
-        columns = spread(self.columns, self.bounds, lanes * LANE).reshape(-1, LANE)
-        values = spread(self.values.astype(dense.dtype), self.bounds, lanes * LANE)
-        values = values.reshape(-1, 1, LANE)
-        sums = np.empty((lanes[-1], dense.shape[1]), dense.dtype)
-        step = max(1, GATHERED // (LANE * dense.shape[1]))
-        for start in range(0, len(sums), step):
-            some = slice(start, start + step)
-            np.matmul(values[some], dense.take(columns[some], axis=0), out=sums[some, None])
-        return sums if len(sums) == len(self) else np.add.reduceat(sums, lanes[:-1])
+        """Rows of about one length are padded to that length, which makes their product dense."""
+        product = np.zeros((len(self), dense.shape[1]), dense.dtype)
+        lengths, values = np.diff(self.bounds), self.values.astype(dense.dtype, copy=False)
+        widths = _round_up(lengths)
+        for width in np.unique(widths[lengths > 0]):
+            rows, steps = np.flatnonzero(widths == width), np.arange(width)
+            places = self.bounds[rows, None] + steps
+            columns = self.columns.take(places, mode="clip")
+            padded = np.where(steps < lengths[rows, None], values.take(places, mode="clip"), 0)
+            count = max(1, GATHERED // (width * dense.shape[1]))
+            for start in range(0, len(rows), count):
+                some = slice(start, start + count)
+                product[rows[some]] = (padded[some, None] @ dense.take(columns[some], axis=0))[:, 0]
+        return product
+
+
+def _round_up(lengths: np.ndarray) -> np.ndarray:
+    """To a multiple of four with three significant bits at most."""
+    step = 1 << np.maximum(2, np.frexp(lengths)[1] - 3)
+    return -(-lengths // step) * step

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from odowatch.llm.arrays import bounds_of, owners_of, unit_rows
+from odowatch.llm.arrays import bounds_of, ranges, unit_rows
 from odowatch.llm.columns import attach, document_key, unused_name, with_fields
 from odowatch.llm.latent import PASSAGE_TERMS, LatentSpace, cut_passages, fit_latent_space
 from odowatch.llm.tasks import ROW_BYTES, spans, text_function
@@ -124,11 +124,11 @@ class _WeightedTerms:
 
 
 class _Inventory:
-    """Which texts of a batch have which terms. It may claim a term wrongly, but misses none."""
+    """Which of some texts have which terms. It may claim a term wrongly, but misses none."""
 
-    def __init__(self, terms: Words):
-        self._seen = np.zeros(2 ** (16 * len(terms.hashes)).bit_length(), bool)
-        self._seen[self._slots(terms.owners, terms.hashes)] = True
+    def __init__(self, texts: np.ndarray, hashes: np.ndarray):
+        self._seen = np.zeros(2 ** (16 * len(hashes)).bit_length(), bool)
+        self._seen[self._slots(texts, hashes)] = True
 
     def may_have(self, texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         return self._seen[self._slots(texts, hashes)]
@@ -137,6 +137,19 @@ class _Inventory:
         return (hashes.view(np.int64) + texts) & (len(self._seen) - 1)
 
 
+class _Candidates(NamedTuple):
+    """Items that texts may hold, each in the stretch of terms from ``firsts`` up to ``ends``."""
+
+    texts: np.ndarray
+    items: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    cosines: np.ndarray
+
+    def only(self, chosen: np.ndarray | slice) -> "_Candidates":
+        return _Candidates(*(values[chosen] for values in self))
+
+
 class _ItemIndex:
     """A block of the benchmark, ready to be searched for."""
 
@@ -157,41 +170,47 @@ class _ItemIndex:
         """For each text, its leaks, with the evidence of the first window that confirms each."""
         terms = folded(texts).terms()
         leaks = [{} for _ in texts]
-        for text, item, start, stop, cosine in self._candidates(terms):
+        for text, item, first, end, cosine in self._hopeful(terms):
             if item in leaks[text]:
                 continue
-            first = max(terms.bounds[text], start - self.reach[item])
-            last = min(terms.bounds[text + 1], stop + self.reach[item])
-            if evidence := self._confirm(item, terms.hashes[first:last]):
+            if evidence := self._confirm(item, terms.hashes[first:end]):
                 leaks[text][item] = (self.item_ids[item], min(cosine, 1.0), *evidence)
         return [list(found.values()) for found in leaks]
 
-    def _candidates(self, terms: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """Text, item, first term, end and cosine of every window that is close to a passage."""
+    def _candidates(self, terms: Words) -> Iterator[_Candidates]:
+        """The stretches around all windows that are close to a passage, in bounded lots."""
         halves = cut_passages(terms, PASSAGE_TERMS // 2)
         vectors = self.space.project(halves)
         has_next = np.diff(halves.owners, append=-1) == 0
         vectors[:-1] += vectors[1:] * has_next[:-1, None]
-        firsts = np.flatnonzero(has_next | (np.diff(halves.owners, prepend=-1) != 0))
-        inventory = _Inventory(terms)
+        openings = np.flatnonzero(has_next | (np.diff(halves.owners, prepend=-1) != 0))
         step = max(1, COSINES // max(1, len(self.vectors)))
-        for start in range(0, len(firsts), step):
-            cosines = unit_rows(vectors[firsts[start : start + step]]) @ self.vectors.T
+        for start in range(0, len(openings), step):
+            cosines = unit_rows(vectors[openings[start : start + step]]) @ self.vectors.T
             close = np.flatnonzero(cosines >= self.rules.min_cosine)
             rows, passages = np.unravel_index(close, cosines.shape)
-            windows = firsts[start + rows]
+            windows = openings[start + rows]
             texts, items = halves.owners[windows], self.owners[passages]
             stops = halves.edges[windows + 1 + has_next[windows]]
-            found = texts, items, halves.edges[windows], stops, cosines[rows, passages]
-            for some in spans(self.lengths[items], COSINES):
-                hopeful = self._may_hold(inventory, texts[some], items[some])
-                yield from zip(*(values[some][hopeful].tolist() for values in found))
+            firsts = np.maximum(terms.bounds[texts], halves.edges[windows] - self.reach[items])
+            ends = np.minimum(terms.bounds[texts + 1], stops + self.reach[items])
+            found = _Candidates(texts, items, firsts, ends, cosines[rows, passages])
+            yield from map(found.only, spans(self.lengths[items] + ends - firsts, COSINES))
+
+    def _hopeful(self, terms: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        """The candidates whose whole text, and then whose stretch, has enough of the item."""
+        of_texts = _Inventory(terms.owners, terms.hashes)
+        for found in self._candidates(terms):
+            found = found.only(self._may_hold(of_texts, found.texts, found.items))
+            if len(found.items):
+                stretches, places = ranges(found.firsts, found.ends - found.firsts)
+                nearby = _Inventory(stretches, terms.hashes[places])
+                found = found.only(self._may_hold(nearby, np.arange(len(found.items)), found.items))
+                yield from zip(*(values.tolist() for values in found))
 
     def _may_hold(self, inventory: _Inventory, texts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """False where a whole text has too few of the item's terms for any rule to be met."""
-        bounds = bounds_of(self.lengths[items])
-        pairs = owners_of(bounds)
-        places = np.arange(len(pairs)) + (self.items.bounds[items] - bounds[:-1])[pairs]
+        """False where a text has too few of the item's terms for any rule to be met."""
+        pairs, places = ranges(self.items.bounds[items], self.lengths[items])
         present = inventory.may_have(texts[pairs], self.items.hashes[places])
         surplus = self.items.weights[places] * (present - self.rules.paraphrase_overlap)
         hopeful = np.bincount(pairs, surplus) > -1e-9

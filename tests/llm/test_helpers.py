@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from odowatch.llm.arrays import SparseRows
+from odowatch.llm.arrays import SparseRows, ranges
 from odowatch.llm.columns import attach
 from odowatch.llm.tasks import spans, sum_arrays, text_function
 from odowatch.llm.words import Texts, folded
@@ -48,6 +48,18 @@ def test_sparse_products_equal_dense_ones(entries):
     assert np.allclose(sparse.transposed(70) @ left, dense.T @ left)
 
 
+def test_sparse_rows_of_every_length_are_multiplied_whole():
+    rows, columns = np.tril_indices(300, -1)
+    right = np.random.default_rng(0).random((300, 600))
+    product = SparseRows.counting(rows, columns, 300, 300) @ right
+    assert np.allclose(product, np.tri(300, k=-1) @ right)
+
+
+def test_ranges_may_overlap_or_be_empty():
+    owners, places = ranges(np.array([5, 9, 6]), np.array([3, 0, 2]))
+    assert (owners.tolist(), places.tolist()) == ([0, 0, 0, 2, 2], [5, 6, 7, 6, 7])
+
+
 def test_spans_are_bounded_and_leave_nothing_out():
     found = list(spans(np.array([3, 3, 50, 4, 6, 1]), 10))
     assert found == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
