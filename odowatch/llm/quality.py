@@ -5,12 +5,14 @@ their vectors. The sum over all pairs is half of (the square of the sum minus th
 squares), so a score takes time in proportion to the features that a document has.
 """
 
+import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from pyspark.sql.types import NumericType
 
 from odowatch.llm.arrays import SparseRows
 from odowatch.llm.columns import with_fields
-from odowatch.llm.tasks import text_function
+from odowatch.llm.tasks import Batches, map_batches, text_function
 from odowatch.llm.words import Texts, Words, distinct
-from odowatch.workspace import scratch_tables
+from odowatch.workspace import Store, scratch_tables
 
 WORD_BUCKETS = 2**15
 METADATA_BUCKETS = 2**10
@@ -47,7 +49,8 @@ class Training:
     """How the classifier is fitted.
 
     It learns from a repeatable random sample of the labelled documents: ``max_rows`` of them at
-    most, and no more than have ``max_bytes`` of features. Nothing else reaches one machine.
+    most, and no more than have ``max_bytes`` of features. One task holds that sample and returns
+    only the model.
     """
 
     max_rows: int = 20_000
@@ -106,23 +109,16 @@ def fit_quality(
     each other or match no document are ignored, and repeated rows count once. A model without any
     example scores every text 0.5.
     """
-    examples = _sample_examples(docs, labels, metadata, training)
-    rng = np.random.default_rng(training.seed)
-    parameters = np.zeros((HASHED + STATISTICS, 1 + training.factors), np.float32)
-    statistics = np.array([row.statistics for row in examples] or [np.zeros(STATISTICS)])
-    scale = np.maximum(statistics.std(axis=0), 0.01)
-    model = QualityModel(tuple(metadata), statistics.mean(axis=0), scale, np.zeros(1), parameters)
-    batches = []
-    count = -(-len(examples) // training.batch_rows)
-    for first in range(count):
-        rows = examples[first::count]
-        hashed = SparseRows.unpack([row.hashed for row in rows])
-        matrix = model.design(Features(hashed, statistics[first::count]))
-        batches.append((matrix, np.array([row.quality for row in rows])))
-    if batches:
-        parameters[:, 1:] = rng.normal(0, 0.05, parameters[:, 1:].shape)
-        _descend(model, batches, training)
-    return model
+    metadata = tuple(metadata)
+
+    def fit(batches: Batches) -> Batches:
+        examples = [example for batch in batches for example in batch.to_pylist()]
+        yield pa.record_batch({"model": [pickle.dumps(_fit(examples, metadata, training))]})
+
+    with scratch_tables(docs.sparkSession) as store:
+        sample = _sample_examples(docs, labels, metadata, training, store)
+        fitted = map_batches(sample.repartition(1), fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else _fit([], metadata, training)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -187,9 +183,9 @@ def _tags(docs: DataFrame, metadata: Sequence[str]) -> Column:
 
 
 def _sample_examples(
-    docs: DataFrame, labels: DataFrame, metadata: Sequence[str], training: Training
-) -> list:
-    """The features and ``quality`` of the bounded sample, in a repeatable random order."""
+    docs: DataFrame, labels: DataFrame, metadata: Sequence[str], training: Training, store: Store
+) -> DataFrame:
+    """The features and ``quality`` of the bounded sample, and a repeatable random ``ticket``."""
     chosen = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -208,15 +204,33 @@ def _sample_examples(
     texts = docs.select("doc_id", "text", _tags(docs, metadata).alias("tags"))
     described = with_fields(texts.join(F.broadcast(chosen), "doc_id"), packed("text", "tags"))
     ticket = F.xxhash64("doc_id", "text", "tags").alias("ticket")
-    with scratch_tables(docs.sparkSession) as store:
-        examples = store(described.select(ticket, "quality", "hashed", "statistics"))
-        sizes = examples.select("ticket", F.octet_length("hashed")).distinct().orderBy("ticket")
-        sizes = np.array(sizes.limit(training.max_rows).collect(), np.int64).reshape(-1, 2)
-        fitting = sizes[np.cumsum(sizes[:, 1]) <= training.max_bytes, 0]
-        if not len(fitting):
-            return []
-        sample = examples.where(F.col("ticket") <= int(fitting[-1])).dropDuplicates(["ticket"])
-        return sorted(sample.collect(), key=lambda row: row.ticket)
+    examples = store(described.select(ticket, "quality", "hashed", "statistics"))
+    sizes = examples.select("ticket", F.octet_length("hashed")).distinct().orderBy("ticket")
+    sizes = np.array(sizes.limit(training.max_rows).collect(), np.int64).reshape(-1, 2)
+    fitting = sizes[np.cumsum(sizes[:, 1]) <= training.max_bytes, 0]
+    fits = F.col("ticket") <= int(fitting[-1]) if len(fitting) else F.lit(False)
+    return examples.where(fits).dropDuplicates(["ticket"])
+
+
+def _fit(examples: list[dict], metadata: tuple[str, ...], training: Training) -> QualityModel:
+    """The model of a sample, whatever order it arrives in."""
+    examples = sorted(examples, key=lambda example: example["ticket"])
+    rng = np.random.default_rng(training.seed)
+    parameters = np.zeros((HASHED + STATISTICS, 1 + training.factors), np.float32)
+    statistics = np.array([row["statistics"] for row in examples] or [np.zeros(STATISTICS)])
+    scale = np.maximum(statistics.std(axis=0), 0.01)
+    model = QualityModel(metadata, statistics.mean(axis=0), scale, np.zeros(1), parameters)
+    batches = []
+    count = -(-len(examples) // training.batch_rows)
+    for first in range(count):
+        rows = examples[first::count]
+        hashed = SparseRows.unpack([row["hashed"] for row in rows])
+        matrix = model.design(Features(hashed, statistics[first::count]))
+        batches.append((matrix, np.array([row["quality"] for row in rows])))
+    if batches:
+        parameters[:, 1:] = rng.normal(0, 0.05, parameters[:, 1:].shape)
+        _descend(model, batches, training)
+    return model
 
 
 def _descend(

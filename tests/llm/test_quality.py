@@ -8,6 +8,7 @@ import pytest
 from odowatch.llm import quality
 from odowatch.llm.arrays import SparseRows
 from odowatch.llm.quality import QualityModel, Training, fit_quality, score_quality
+from odowatch.workspace import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     Writer,
@@ -60,10 +61,14 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     writer = Writer(3)
     docs = documents(spark, [(n, writer.text(50)) for n in range(200)])
     labels = table(spark, LABELS, [(n, n % 2) for n in range(400)])
-    sample = quality._sample_examples(docs, labels, (), Training(max_rows=30))
+
+    def sample_of(rows, training):
+        return sorted(quality._sample_examples(rows, labels, (), training, materialize).collect())
+
+    sample = sample_of(docs, Training(max_rows=30))
     assert len(sample) == 30
     doubled = docs.union(docs).repartition(5)
-    smaller = quality._sample_examples(doubled, labels, (), Training(max_rows=30, max_bytes=3000))
+    smaller = sample_of(doubled, Training(max_rows=30, max_bytes=3000))
     assert 0 < sum(len(row.hashed) for row in smaller) <= 3000
     assert smaller == sample[: len(smaller)]
 
