@@ -1,8 +1,9 @@
 """Finding benchmark items that have leaked into documents, word for word or reworded.
 
 Overlapping windows cover every document. A window whose vector in the latent space is close to a
-passage of an item makes that item a candidate. The text around the window is then aligned with the
-whole item, and searched for the item's answer.
+passage of an item makes that item a candidate. So does a window that shares a short phrase with the
+item, since the latent space blurs as the benchmark grows. The text around the window is then
+aligned with the whole item, and searched for the item's answer.
 """
 
 import math
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from odowatch.llm.arrays import bounds_of, ranges, unit_rows
+from odowatch.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, unit_rows
 from odowatch.llm.columns import attach, document_key, unused_name, with_fields
 from odowatch.llm.latent import PASSAGE_TERMS, LatentSpace, cut_passages, fit_latent_space
 from odowatch.llm.tasks import ROW_BYTES, spans, text_function
@@ -38,6 +39,9 @@ class LeakRules:
       nearby in any order, or
     - it repeats ``run_terms`` terms of the item in a row.
 
+    Every text that shares ``min_terms`` or ``run_terms`` terms in a row with an item is a
+    candidate, so no whole item or long quote is missed. Any other needs ``min_cosine``.
+
     Items of fewer than ``min_terms`` terms would match by chance and are not looked for. The
     benchmark is broadcast in blocks of ``block_bytes``, with a pass over the documents for each.
     """
@@ -126,17 +130,51 @@ class _WeightedTerms:
 class _Inventory:
     """Which of some texts have which terms. It may claim a term wrongly, but misses none."""
 
-    def __init__(self, texts: np.ndarray, hashes: np.ndarray):
+    def __init__(self, texts: np.ndarray | int, hashes: np.ndarray):
         self._seen = np.zeros(2 ** (16 * len(hashes)).bit_length(), bool)
         self._seen[self._slots(texts, hashes)] = True
 
-    def may_have(self, texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def may_have(self, texts: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
         return self._seen[self._slots(texts, hashes)]
 
-    def _slots(self, texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def _slots(self, texts: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
         return (hashes.view(np.int64) + texts) & (len(self._seen) - 1)
 
 
+class _Phrases:
+    """Every run of ``width`` terms in some items, with the passage in which it begins.
+
+    ``passages`` has the passage of each term, or -1 if its item is not looked for.
+    """
+
+    def __init__(self, terms: Words, passages: np.ndarray, width: int):
+        self._width = width
+        starts, hashes = self._hashed(terms)
+        wanted = np.flatnonzero(passages[starts] >= 0)
+        order = wanted[np.argsort(hashes[wanted])]
+        self._hashes, self.passages = hashes[order], passages[starts[order]]
+        self._known = _Inventory(0, self._hashes)
+
+    def find(self, terms: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where known phrases begin, and the start and length of their ranges of ``passages``."""
+        starts, hashes = self._hashed(terms)
+        likely = np.flatnonzero(self._known.may_have(0, hashes))
+        firsts = self._hashes.searchsorted(hashes[likely])
+        counts = self._hashes.searchsorted(hashes[likely], side="right") - firsts
+        known = counts > 0
+        return starts[likely[known]], firsts[known], counts[known]
+
+    def _hashed(self, terms: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of each run that lies within one text."""
+        last_owners = terms.owners[self._width - 1 :]
+        hashes = terms.hashes[: len(last_owners)].copy()
+        for step in range(1, self._width):
+            hashes *= GOLDEN
+            hashes += terms.hashes[step : step + len(hashes)]
+        starts = np.flatnonzero(terms.owners[: len(hashes)] == last_owners)
+        return starts, hashes[starts]
+
+
 class _Candidates(NamedTuple):
     """Items that texts may hold, each in the stretch of terms from ``firsts`` up to ``ends``."""
 
@@ -165,6 +203,9 @@ class _ItemIndex:
         wanted = terms.counts[passages.owners] >= rules.min_terms
         self.vectors = unit_rows(space.project(passages))[wanted]
         self.owners = passages.owners[wanted]
+        numbers = np.where(wanted, np.cumsum(wanted, dtype=np.int32) - 1, -1)
+        width = max(1, min(rules.min_terms, rules.run_terms))
+        self.phrases = _Phrases(terms, numbers[owners_of(passages.edges)], width)
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, its leaks, with the evidence of the first window that confirms each."""
@@ -178,17 +219,24 @@ class _ItemIndex:
         return [list(found.values()) for found in leaks]
 
     def _candidates(self, terms: Words) -> Iterator[_Candidates]:
-        """The stretches around all windows that are close to a passage, in bounded lots."""
+        """The stretches around all windows that are near a passage or quote it, in bounded lots."""
         halves = cut_passages(terms, PASSAGE_TERMS // 2)
         vectors = self.space.project(halves)
         has_next = np.diff(halves.owners, append=-1) == 0
         vectors[:-1] += vectors[1:] * has_next[:-1, None]
         openings = np.flatnonzero(has_next | (np.diff(halves.owners, prepend=-1) != 0))
+        places, entries, counts = self.phrases.find(terms)
+        quoting = halves.edges[openings].searchsorted(places, side="right") - 1
         step = max(1, COSINES // max(1, len(self.vectors)))
         for start in range(0, len(openings), step):
             cosines = unit_rows(vectors[openings[start : start + step]]) @ self.vectors.T
-            close = np.flatnonzero(cosines >= self.rules.min_cosine)
-            rows, passages = np.unravel_index(close, cosines.shape)
+            chosen = cosines >= self.rules.min_cosine
+            hits = np.arange(*quoting.searchsorted([start, start + step]))
+            for span in spans(counts[hits], COSINES):
+                some = hits[span]
+                quotes, listed = ranges(entries[some], counts[some])
+                chosen[quoting[some][quotes] - start, self.phrases.passages[listed]] = True
+            rows, passages = np.unravel_index(np.flatnonzero(chosen), cosines.shape)
             windows = openings[start + rows]
             texts, items = halves.owners[windows], self.owners[passages]
             stops = halves.edges[windows + 1 + has_next[windows]]

@@ -89,6 +89,32 @@ def test_a_leak_is_not_hidden_by_being_common_or_by_repeated_words(spark):
     assert rows_of(leaks.select("doc_id", "item_id")) == [(n, n // 300) for n in range(601)]
 
 
+def test_no_quote_or_short_item_is_lost_in_a_large_benchmark(spark):
+    writer = Writer(5)
+    items = [writer.words(5 + n % 8) for n in range(200)] + [writer.words(60) for _ in range(4800)]
+    quotes = items[:200] + [item[n % 48 :][:13] for n, item in enumerate(items[200:400])]
+    texts = [
+        " ".join([*writer.words(n % 70), *quote, *writer.words(n % 45)])
+        for n, quote in enumerate(quotes)
+    ]
+    benchmark = table(spark, BENCHMARK, [*enumerate(map(" ".join, items)), (-1, "an th")])
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    found = set(rows_of(leaks.select("doc_id", "item_id")))
+    assert [n for n in range(400) if (n, n) not in found] == []
+    assert all(item_id >= 0 for _, item_id in found)
+
+
+def test_a_shared_quote_leaks_every_item_that_has_it_whatever_the_cosine(spark):
+    writer = Writer(6)
+    quote = writer.words(13)
+    items = [" ".join([*writer.words(20 + n), *quote, *writer.words(40)]) for n in range(20)]
+    texts = [" ".join(words) for words in (quote, quote[:12], quote[12:], quote * 500)]
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, BENCHMARK, enumerate(items))
+    leaks = find_leaks(docs.coalesce(1), benchmark, rules=LeakRules(min_cosine=2))
+    expected = [(doc_id, item_id) for doc_id in (0, 3) for item_id in range(20)]
+    assert rows_of(leaks.select("doc_id", "item_id")) == expected
+
+
 def test_a_loose_paraphrase_needs_the_answer_and_a_long_quote_does_not(spark):
     # A made-up question, reworded once with its answer and once without.
     question = (
