@@ -8,14 +8,14 @@ whose own best guess is wrong, such as a short article beside a long unmarked si
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odowatch.llm.columns import attach, unused_name, with_fields
 from odowatch.llm.containers import Layout
 from odowatch.llm.tasks import text_function
 from odowatch.llm.urls import url_host
-from odowatch.workspace import materialize
+from odowatch.workspace import materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -23,13 +23,11 @@ class Election:
     """A path wins with ``min_votes`` votes. One that has the same text on ``template_pages``
     otherwise different pages, and other text on none, belongs to the host's template.
 
-    A host remembers its ``max_paths`` strongest paths of each kind. Pages that have none of the
-    winners are read by their own scores.
+    Pages that have none of the winners are read by their own scores.
     """
 
     min_votes: int = 2
     template_pages: int = 5
-    max_paths: int = 32
 
 
 def extract_main_text(pages: DataFrame, election: Election = Election()) -> DataFrame:
@@ -40,61 +38,90 @@ def extract_main_text(pages: DataFrame, election: Election = Election()) -> Data
     whose ``url`` has no host is judged alone. Repeated rows vote each, and get the same text.
     """
 
-    def extract(htmls: list[str], hosts: list[dict | None]) -> dict[str, list]:
-        return {"text": [_extract(html, **(paths or {})) for html, paths in zip(htmls, hosts)]}
+    def extract(htmls: list[str], lists: list[dict | None]) -> dict[str, list]:
+        return {"text": [_extract(html, **(paths or {})) for html, paths in zip(htmls, lists)]}
 
+    with scratch_tables(pages.sparkSession) as store:
+        ballots = store(_cast_ballots(pages))
+        elected = materialize(_paths_by_page(ballots, store(_elect_paths(ballots, election))))
     paths = unused_name(pages, "paths")
-    winners = materialize(elect_paths(pages, election))
-    informed = attach(pages, url_host(F.col("url")), winners, paths)
+    informed = attach(pages, _page_key(), elected, paths)
     text = text_function(pages.sparkSession, extract, "text string")("html", paths)
     return with_fields(informed, text).drop(paths)
 
 
-def elect_paths(pages: DataFrame, election: Election = Election()) -> DataFrame:
-    """Each ``host``'s ``paths``: the ``winners`` by votes and then by pages, and the ``template``.
+def _page_key() -> Column:
+    """Pages that share a key by chance only learn of more paths that their host has elected."""
+    return F.struct(url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("html_hash"))
 
-    Votes are added up within each task first, so a large host sends few rows.
-    """
+
+def _cast_ballots(pages: DataFrame) -> DataFrame:
+    """A row for each ``path`` of each ``page`` that has a host."""
     fields = "ballot array<struct<path long, vote long, digest long, page_digest long>>"
     ballot = text_function(pages.sparkSession, _fill_ballots, fields)("html")["ballot"]
+    return (
+        pages.select(_page_key().alias("page"), "html")
+        .where(F.col("page.host") != "")
+        .select("page", F.inline(ballot))
+    )
+
+
+def _elect_paths(ballots: DataFrame, election: Election) -> DataFrame:
+    """The ``standing`` of every path that wins on a host or belongs to its template.
+
+    Votes are added up within each task first, so a large host sends few rows.
+    """
     same_text = F.min("digest") == F.max("digest")
     pages_differ = F.min("page_digest") != F.max("page_digest")
     enough_pages = F.count("*") >= election.template_pages
-    standing = Window.partitionBy("host", "is_template").orderBy(
-        F.desc("votes"), F.desc("pages"), "path"
-    )
-    place = F.struct("place", "path")
-    winners = F.array_sort(F.collect_list(F.when(~F.col("is_template"), place)))["path"]
-    template = F.collect_list(F.when(F.col("is_template"), F.col("path")))
     return (
-        pages.select(url_host(F.col("url")).alias("host"), "html")
-        .where(F.col("host") != "")
-        .select("host", F.inline(ballot))
-        .groupBy("host", "path")
+        ballots.where(F.isnotnull("digest"))
+        .groupBy(F.col("page.host").alias("host"), "path")
         .agg(
             F.sum("vote").alias("votes"),
             F.count("*").alias("pages"),
             (same_text & pages_differ & enough_pages).alias("is_template"),
         )
         .where(F.col("is_template") | (F.col("votes") >= election.min_votes))
-        .withColumn("place", F.row_number().over(standing))
-        .where(F.col("place") <= election.max_paths)
-        .groupBy("host")
+        .select(
+            F.struct("host", "path").alias("key"),
+            F.struct("votes", "pages", "is_template").alias("standing"),
+        )
+    )
+
+
+def _paths_by_page(ballots: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each ``page``'s ``paths``: its ``winners`` by votes and then by pages, and its ``template``.
+
+    The lists hold only paths that the page has, so they do not grow with its host.
+    """
+    is_template = F.col("standing.is_template")
+    place = F.struct(-F.col("standing.votes"), -F.col("standing.pages"), "path")
+    winners = F.array_sort(F.collect_set(F.when(~is_template, place)))["path"]
+    template = F.collect_set(F.when(is_template, F.col("path")))
+    return (
+        attach(ballots, F.struct("page.host", "path"), standings, "standing")
+        .where(F.isnotnull("standing"))
+        .groupBy("page")
         .agg(F.struct(winners.alias("winners"), template.alias("template")).alias("paths"))
     )
 
 
 def _fill_ballots(htmls: list[str]) -> dict[str, list]:
-    """A line for each path with text. The whole page is no candidate, since every page has it."""
+    """A line for each path, with a digest if it has text.
+
+    The whole page is no candidate, since every page has it.
+    """
     ballots = []
     for layout in map(Layout, htmls):
         choice = layout.paths[layout.main_containers()[0]]
         digests = layout.digests()
-        page = digests.pop(layout.paths[0], None)
-        ballots.append([(path, int(path == choice), own, page) for path, own in digests.items()])
+        page = digests.get(layout.paths[0])
+        paths = set(layout.paths.values()) - {layout.paths[0]}
+        ballots.append([(path, int(path == choice), digests.get(path), page) for path in paths])
     return {"ballot": ballots}
 
 
 def _extract(html: str, winners: Sequence[int] = (), template: Sequence[int] = ()) -> str:
-    layout = Layout(html, template)
+    layout = Layout(html, set(template))
     return layout.text(layout.main_containers(winners))

@@ -92,6 +92,24 @@ def test_the_host_corrects_a_page_that_misleads_on_its_own(spark):
     assert [found[number]["text"] for number in range(12)] == articles
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_host_with_many_layouts_keeps_every_winner_and_template(spark):
+    writer = Writer(2)
+    rows, articles = [], []
+    for layout in range(50):
+        for length in (0, 5, 200, 200, 200, 200):
+            articles.append(writer.text(length))
+            notice = "<div class=k3>Our terms have changed.</div>" if length else ""
+            side = f"<div class=k1><p>{writer.text(60)}</div>"
+            html = f"{side}<div class=v{layout}><p>{articles[-1]}{notice}</div>"
+            rows.append((len(rows), "https://news.example/", f"<div class=w{layout}>{html}</div>"))
+    misleading = rows[1][2]
+    rows.append((-1, "https://other.example/", misleading))
+    found = by_id(extract_main_text(table(spark, PAGES, rows)), "page_id")
+    assert [n for n, article in enumerate(articles) if found[n]["text"] != article] == []
+    assert found[-1]["text"] == alone(misleading) != articles[1]
+
+
 def test_odd_rows_repeats_and_clashing_columns(spark):
     long = "word " * 400_000
     rows = [
