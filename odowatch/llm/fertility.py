@@ -28,6 +28,10 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 # Entropy is taken over stretches of this many tokens, so that it does not depend on the length.
 ENTROPY_TOKENS = 128
+# A group's distribution is described by this many evenly spaced quantiles of all its documents.
+QUANTILES = 401
+# Values more than this many spreads from their group's centre do not shape its band.
+CORE_SPREADS = 2
 # Letters of any other script count as "Other", and a text without letters as "None".
 SCRIPTS = (
     "Latin",
@@ -48,9 +52,11 @@ SCRIPTS = (
 
 @dataclass(frozen=True)
 class Band:
-    """A measure may lie ``below`` spreads under its group's median and ``above`` spreads over it.
+    """A measure may lie ``below`` spreads under its group's centre and ``above`` spreads over it.
 
-    The spread is the group's interquartile range, but no less than ``least_spread``.
+    The centre is the median of the group's densest half. The spread is the width of that half, but
+    no less than ``least_spread``. Unlike quartiles, they hold when a third of the group is junk.
+    Junk that nears half of its group can no longer be told from what is usual there.
     """
 
     measure: str
@@ -97,12 +103,12 @@ def apply_fertility_rules(
         measured.drop("text").withColumn("base_failed", (words < rules.min_words) | repetitive)
     )
     key = F.struct("language", "script")
-    banded = attach(measured, key, materialize(_quartiles(measured, key, rules)), "quartiles")
+    banded = attach(measured, key, materialize(_norms(measured, key, rules)), "norms")
     faults = [F.when(_is_outside(band), band.measure) for band in rules.bands]
     return (
         banded.withColumn("outside", F.array_compact(F.array(*faults).cast("array<string>")))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
-        .drop("quartiles", "language")
+        .drop("norms", "language")
     )
 
 
@@ -186,20 +192,41 @@ def _entropy(tokens: Tokens, vocabulary_size: int) -> np.ndarray:
     return np.clip((possible - lost) / np.maximum(1, possible), 0, 1)
 
 
-def _quartiles(measured: DataFrame, key: Column, rules: Rules) -> DataFrame:
-    """Each group's quartiles over all its documents. Rounding bounds what an aggregate holds."""
+def _norms(measured: DataFrame, key: Column, rules: Rules) -> DataFrame:
+    """Each group's `_norm` over all its documents. Rounding bounds what an aggregate holds."""
     names = [band.measure for band in rules.bands]
-    quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in names]
+    shares = F.lit(np.linspace(0, 1, QUANTILES))
+    quantiles = [F.percentile(F.round(name, 3), shares).alias(name) for name in names]
+    norm = F.udf(_norm, "centre double, spread double")
+    norms = [norm(b.measure, F.lit(float(b.least_spread))).alias(b.measure) for b in rules.bands]
     return (
         measured.where(~F.col("base_failed"))
         .select(key.alias("key"), "word_chars", *names)
         .distinct()
         .groupBy("key")
-        .agg(F.struct(F.count("*").alias("documents"), *quartiles).alias("quartiles"))
+        .agg(F.count("*").alias("documents"), *quantiles)
+        .select("key", F.struct("documents", *norms).alias("norms"))
     )
 
 
+def _norm(quantiles: list[float], least_spread: float) -> tuple[float, float]:
+    """The centre and spread of the densest half, found anew until no far values are left.
+
+    Far values count towards the size of a half, and so would widen it although they lie outside.
+    """
+    values = np.array(quantiles)
+    while True:
+        half = len(values) // 2
+        widths = values[half:] - values[: len(values) - half]
+        first = widths.argmin()
+        centre, spread = values[first + half // 2], max(widths[first], least_spread)
+        near = np.abs(values - centre) <= CORE_SPREADS * spread
+        if near.all():
+            return float(centre), float(spread)
+        values = values[near]
+
+
 def _is_outside(band: Band) -> Column:
-    lower, median, upper = (F.col("quartiles")[band.measure][place] for place in range(3))
-    spreads = (F.col(band.measure) - median) / F.greatest(upper - lower, F.lit(band.least_spread))
+    norm = F.col("norms")[band.measure]
+    spreads = (F.col(band.measure) - norm["centre"]) / norm["spread"]
     return ~spreads.between(-band.below, band.above)

@@ -73,3 +73,16 @@ def test_each_language_and_script_has_its_own_bands(spark):
     assert "token_entropy" in found[-3]["outside"]
     assert all(found[doc_id]["base_failed"] for doc_id in (-4, -5, None))
     assert result.count() == len(rows)
+
+
+def test_a_third_of_distinct_junk_does_not_widen_the_bands(spark):
+    writer = Writer(3)
+    # Made-up junk, different in every row: random strings in one group and lists in the other.
+    noise = [" ".join(writer.random.randbytes(4).hex() for _ in range(150)) for _ in range(50)]
+    listings = [" | ".join(writer.words(150)) for _ in range(50)]
+    rows = [(n, writer.text(150), "en" if n % 2 else None) for n in range(200)]
+    rows += [(-1, text, "en") for text in noise] + [(-2, text, None) for text in listings]
+    rows += [(200, writer.text(150), "alone")]
+    result = apply_fertility_rules(documents(spark, rows).coalesce(2), "lang")
+    assert result.where("base_failed").isEmpty()
+    assert rows_of(result.where("kept").select("doc_id")) == [(n,) for n in range(201)]
