@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odowatch.functions.clock import hours_between
-from odowatch.functions.counts import sum_if
 from odowatch.functions.curves import SLACK_KM, reachable_km
 from odowatch.functions.flags import is_good, is_missing
 from odowatch.functions.literals import number_array
-from odowatch.operators.skew import join_lookup
+from odowatch.operators.skew import join_hot_apart, join_lookup
 from odowatch.plans.logs import dated
 from odowatch.workspace import checkpoint, materialize
 
@@ -51,49 +50,31 @@ def measure_days(logs: DataFrame) -> DataFrame:
     km = F.when(is_good(), F.col("physical_odometer_km"))
     app_km = F.when(is_good("odometer_km"), F.col("odometer_km"))
     reading = F.when(is_good(), F.struct(created, km.alias("km")))
-    ranges = {"at": created, "km": km, "gap": km - app_km, "reading": reading}
-    per_type = (
-        dated(logs)
-        .groupBy(*_DAY, "event_type")
-        .agg(
-            F.count("*").alias("logs"),
-            F.count(km).alias("readings"),
-            F.max(F.when(created > received, hours_between(received, created))).alias("ahead"),
-            F.count_if(is_missing()).alias("missing"),
-            *(F.min(value).alias(f"least_{name}") for name, value in ranges.items()),
-            *(F.max(value).alias(f"most_{name}") for name, value in ranges.items()),
-        )
-    )
-    fleet = dated(logs).groupBy("event_type").count()
-    surprise = -F.log(F.col("count") / fleet.agg(F.sum("count")).scalar())
-    surprises = materialize(fleet.select("event_type", surprise.alias("surprise")))
-
-    def spread(name: str) -> Column:
-        return F.coalesce(F.max(f"most_{name}") - F.min(f"least_{name}"), F.lit(0.0))
 
-    of_type, of_day = F.col("logs").cast("double"), F.sum("logs").cast("double")
-    same_type = F.sum(of_type * (of_type - 1))
-    span_hours = hours_between(F.min("least_at"), F.max("most_at"))
-    fall = F.min("least_reading")["km"] - F.max("most_reading")["km"]
-    drives = sum_if(F.col("event_type").isin(*DRIVING_TYPES), F.col("readings")).cast("double")
-    is_stuck = (F.sum("readings") > 1) & (spread("km") == 0)
-    driven = F.least(spread("km"), reachable_km(span_hours)) + SLACK_KM
-    return (
-        join_lookup(per_type, surprises, ["event_type"])
+    def spread(value: Column) -> Column:
+        return F.coalesce(F.max(value) - F.min(value), F.lit(0.0))
+
+    of_day = F.count("*").cast("double")
+    span_hours = hours_between(F.min(created), F.max(created))
+    ahead = F.max(F.when(created > received, hours_between(received, created)))
+    fall = F.min(reading)["km"] - F.max(reading)["km"]
+    drives = F.count(F.when(F.col("event_type").isin(*DRIVING_TYPES), km)).cast("double")
+    is_stuck = (F.count(km) > 1) & (spread(km) == 0)
+    driven = F.least(spread(km), reachable_km(span_hours)) + SLACK_KM
+    times_and_readings = (
+        dated(logs)
         .groupBy(*_DAY)
         .agg(
-            of_day.alias("volume"),
-            (F.sum(of_type * F.col("surprise")) / of_day).alias("rare_types"),
-            (same_type / (of_day * of_day - same_type)).alias("repetition"),
             F.when(of_day >= 3, span_hours).alias("span_hours"),
-            F.coalesce(F.max("ahead"), F.lit(0.0)).alias("clock_ahead"),
-            (F.sum("missing") / of_day).alias("missing_readings"),
-            (spread("km") / reachable_km(span_hours)).alias("excess_distance"),
+            F.coalesce(ahead, F.lit(0.0)).alias("clock_ahead"),
+            (F.count_if(is_missing()) / of_day).alias("missing_readings"),
+            (spread(km) / reachable_km(span_hours)).alias("excess_distance"),
             F.greatest(fall, F.lit(0.0)).alias("backward_km"),
             F.when(is_stuck, drives).otherwise(0.0).alias("stuck_drives"),
-            (spread("gap") / driven).alias("miscount"),
+            (spread(km - app_km) / driven).alias("miscount"),
         )
     )
+    return _measure_types(dated(logs)).join(times_and_readings, list(_DAY))
 
 
 def score_days(logs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -127,6 +108,25 @@ def score_days(logs: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
+def _measure_types(logs: DataFrame) -> DataFrame:
+    """The signals of each day's mix of types. Types are free text, but most logs share a few."""
+    fleet = logs.groupBy("event_type").count()
+    share = F.col("count") / fleet.agg(F.sum("count")).scalar()
+    shares = materialize(fleet.select("event_type", share.alias("share")))
+    per_type = logs.groupBy(*_DAY, "event_type").count()
+    of_type, of_day = F.col("count").cast("double"), F.sum("count").cast("double")
+    same_type = F.sum(of_type * (of_type - 1))
+    return (
+        join_hot_apart(per_type, shares, ["event_type"], "share")
+        .groupBy(*_DAY)
+        .agg(
+            of_day.alias("volume"),
+            (F.sum(of_type * -F.log("share")) / of_day).alias("rare_types"),
+            (same_type / (of_day * of_day - same_type)).alias("repetition"),
+        )
+    )
+
+
 def _step(signal: str) -> Column:
     bounded = F.when(F.col(signal) > 1e300, 1e300).otherwise(F.col(signal))
     return F.floor(STEPS_PER_E_FOLD * F.log1p(bounded / (STEPS_PER_E_FOLD * FINEST_STEP)))

@@ -36,6 +36,20 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_hot_apart(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], share: str
+) -> DataFrame:
+    """A left `join_lookup` to a stored ``lookup`` that has each key's ``share`` of all rows.
+
+    Adaptive execution splits only partitions far above the median, and so misses many hot keys at
+    once. Here the entries of the hot keys, always fewer than `HOT_KEY_SHARES`, are broadcast, and
+    only the rows of the other keys are shuffled. ``rows`` is computed twice.
+    """
+    hot = F.broadcast(lookup.where(F.col(share) > 1 / HOT_KEY_SHARES))
+    others = join_lookup(rows, hot, keys, "anti")
+    return join_lookup(rows, hot, keys, "inner").union(join_lookup(others, lookup, keys))
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk_rows: int = 10_000) -> DataFrame:
     """Each row as often as its column ``times`` says. Many repeats are shared among tasks."""
     count = F.col(times)

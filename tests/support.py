@@ -164,6 +164,19 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(count, rows.schema), counter
 
 
+def shuffled_bytes(result: DataFrame) -> Iterator[list[int]]:
+    """Compute ``result``, and give the size of every partition of each of its shuffles."""
+    result.collect()
+    pending = [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            yield list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += map(node.children().apply, range(node.children().size()))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in settings}

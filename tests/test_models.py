@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from odowatch.defaults import EXCEPTION_RISK_CUTOFF, ODOMETER_ESTIMATE_CUTOFF, RUN_DATE
 from odowatch.functions.flags import is_good
 from odowatch.models import attribution, queries
-from odowatch.models.anomalies import score_days
+from odowatch.models.anomalies import measure_days, score_days
 from odowatch.models.attribution import attribute_logs, shared_profiles
 from odowatch.models.estimate import estimate_readings
 from odowatch.models.risk import exception_risk, inactivity_risk
@@ -18,7 +18,7 @@ from odowatch.plans.logs import flag_logs, read_logs
 from odowatch.plans.sql import DATED, IDENTIFIED, LOG_VALUES
 from odowatch.sources.schemas import HISTORY, LOG_COLUMNS
 from odowatch.sources.tables import ParquetSource
-from tests.support import assert_same, flagged, frame, log, rows_of, run_sql
+from tests.support import assert_same, flagged, frame, log, rows_of, run_sql, shuffled_bytes
 
 # The part of each model's result that does not depend on what it learned.
 GIVEN_COLUMNS = {
@@ -175,6 +175,17 @@ def test_planted_defects_score_highest(spark, small_dir):
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_days_of_a_common_type_do_not_meet_in_one_task(spark):
+    history = [log(user_id, "2024-01-10", user_id) for user_id in range(19_999)]
+    days = measure_days(flagged(spark, [*history, log(0, "2024-01-10", 5, "Rare")]))
+    large = [sizes for sizes in shuffled_bytes(days) if sum(sizes) > 50_000]
+    assert large and all(max(sizes) < sum(sizes) / 2 for sizes in large)
+    common, rare = np.log(20_000 / 19_999), np.log(20_000)
+    surprises = [surprise for _, surprise in rows_of(days.select("user_id", "rare_types"))]
+    assert surprises == pytest.approx([(common + rare) / 2] + [common] * 19_998)
+
+
 def test_the_shared_profile_does_not_fill_the_top(spark, medium_dir):
     scored = queries.anomalous_user_days(spark, medium_dir)
     assert scored.where("is_shared").count() >= 40

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from odowatch.operators.components import connected_components
 from odowatch.operators.numbering import with_row_index, with_running_total
 from odowatch.operators.quantiles import group_medians, quantile, rank_values
-from odowatch.operators.skew import hot_keys, join_lookup, repeat_rows
+from odowatch.operators.skew import hot_keys, join_hot_apart, join_lookup, repeat_rows
 from odowatch.operators.timeline import slice_rows, with_neighbours
 from tests.support import rows_of
 
@@ -107,3 +107,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     for node, component in rows_of(connected_components(table)):
         members[component].append(node)
     assert sorted(members.values()) == [sorted(ring), list(chain), list(star)]
+
+
+@pytest.mark.parametrize("null_share", [0.4, 1e-6])
+def test_joining_hot_keys_apart_keeps_every_row_once(spark, null_share):
+    rows = spark.createDataFrame([(None,), (1,), (1,), (2,), (2,), (3,)], "key long")
+    shares = [(None, null_share), (1, 0.5), (2, 1e-6)]
+    lookup = spark.createDataFrame(shares, "key long, share double")
+    expected = [(None, null_share), (1, 0.5), (1, 0.5), (2, 1e-6), (2, 1e-6), (3, None)]
+    assert rows_of(join_hot_apart(rows, lookup, ["key"], "share")) == expected
