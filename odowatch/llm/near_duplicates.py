@@ -96,7 +96,9 @@ def _find_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         spokes = store(_link_to_centres(candidates, sets, similarity))
         unsettled = store(_unsettled(candidates, spokes))
         contenders = store(_contenders(unsettled, sets, similarity))
-        links = _link_rest(contenders, sets, similarity).union(spokes.select("node", "centre.node"))
+        # A task that both compared and united would start a second Python worker, which then stays.
+        rest = store(_link_rest(contenders, sets, similarity))
+        links = rest.union(spokes.select("node", "centre.node"))
         return materialize(_name_groups(sketches, find_roots(links, store)))
 
 

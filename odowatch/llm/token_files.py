@@ -134,6 +134,8 @@ def _code_ranks(encoded: DataFrame, id_type: np.dtype, ids_by_rank: np.ndarray)
     """Replace ``ids`` with ``control`` and ``data`` bytes, before the sort has to move them."""
 
     def code(batches: Batches) -> Batches:
+        # All texts are encoded by now, and the worker would hold on to the tokenizer for good.
+        text_model.cache_clear()
         ranks = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
         ranks[ids_by_rank] = np.arange(len(ids_by_rank))
         for rows in (batch[span] for batch in batches for span in byte_spans(batch["ids"])):

@@ -1,6 +1,7 @@
 """Word hashing, sparse products and batch plumbing against plain Python."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from odowatch.llm.arrays import SparseRows, ranges
 from odowatch.llm.columns import attach
-from odowatch.llm.tasks import spans, sum_arrays, text_function
+from odowatch.llm.tasks import map_batches, spans, sum_arrays, text_function
 from odowatch.llm.words import Texts, folded
 from tests.llm.corpus import table, words_of
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 any_example = settings(deadline=None, database=None)
 
@@ -71,6 +72,22 @@ def test_arrays_are_summed_over_all_tasks(spark):
     assert counts.tolist() == [334, 333, 333]
 
 
+@pytest.mark.parametrize(
+    "own_settings, limit",
+    [({}, 4 * 2**20), ({"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}, 2**20)],
+)
+def test_long_texts_reach_python_in_small_batches(spark, own_settings, limit):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    texts = spark.range(300, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x')")
+    with session_settings(spark, own_settings):
+        counts, sizes = zip(*rows_of(map_batches(texts, measure, "rows long, size long")))
+    assert sum(counts) == 300
+    assert max(sizes) < limit
+
+
 def test_broken_utf8_is_replaced(spark):
     # The bytes are invalid on purpose.
     broken = spark.range(1).selectExpr("string(X'61FF62') AS text")

@@ -104,3 +104,18 @@ def test_one_row_of_each_group_stays(spark):
     expected = [(1, None), (2, ""), rows[1], *sorted([(7, second), (7, third)])]
     assert rows_of(kept.select("doc_id", "text")) == expected
     assert kept.columns == docs.columns and keeps_clashing(kept, "leads", "node", "document")
+
+
+def test_uniting_links_needs_no_second_python_worker(spark, monkeypatch):
+    plans = []
+
+    def recording(links, store):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return find_roots(links, store)
+
+    monkeypatch.setattr(near_duplicates, "find_roots", recording)
+    texts = ["a b c", "A B C", "d"]
+    docs = documents(spark, enumerate(texts))
+    assert rows_of(group_near_duplicates(docs)) == brute_force(texts, 5)
+    (plan,) = plans
+    assert "Arrow" not in plan
